@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a lookup only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or under this many rows are shipped to every task; larger ones are
+# joined by shuffle, where adaptive execution can still split skewed partitions.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs a (cheap) job over the lookup itself, never over the fact side,
+    so the broadcast size is proven rather than guessed from file statistics.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
