@@ -182,3 +182,17 @@ def annotate_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
 
 def rank_transactions(spark: SparkSession, base: str, key: str = "value", direction: str = "desc") -> DataFrame:
     return analytics.rank_transactions(mart(spark, base), key, direction)
+
+
+# Default directory search text: a word common in company and fund names.
+DEFAULT_DIRECTORY_SEARCH = "group"
+
+
+def search_directory(spark: SparkSession, base: str, text: str | None = DEFAULT_DIRECTORY_SEARCH) -> DataFrame:
+    from formledger.operators import directory, trades
+
+    stocks = trades.stock_directory(
+        catalog.read_table(spark, base, catalog.CONSTITUENT), catalog.read_table(spark, base, catalog.PRICE_BAR)
+    )
+    insiders = analytics.insider_directory(mart(spark, base), owners(spark, base))
+    return directory.search_directory(directory.combined_directory(stocks, insiders), text)

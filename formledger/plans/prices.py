@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger import catalog
-from formledger.operators import analytics, indicators, trades
+from formledger.operators import analytics, bar_store, indicators, trades, upkeep
 from formledger.plans.filings import mart, owners
+from formledger.session import ensure_checkpoint_dir, work_dir
+from formledger.sources import tables
 
 # Default window of the windowed indicator refresh: the last full calendar year of bars.
 DEFAULT_WINDOW = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
@@ -96,3 +98,33 @@ def align_to_trading_day(spark: SparkSession, base: str) -> DataFrame:
 
 def prices_around_trade(spark: SparkSession, base: str, months: int = 2) -> DataFrame:
     return trades.prices_around_trade(mart(spark, base), bars(spark, base), months)
+
+
+# Default split of the bar table into a stored part and an incoming batch.
+DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def upsert_price_bars(spark: SparkSession, base: str, cutoff=DEFAULT_CUTOFF, target: str | None = None) -> DataFrame:
+    """Store bars loaded before ``cutoff``, then merge the bars loaded at or after it.
+
+    Only the year partitions the batch touches are rewritten; the result has one
+    row per (symbol, date), the last loaded one.
+    """
+    ensure_checkpoint_dir(spark)
+    target = target or work_dir(spark, "upsert_price_bars")
+    all_bars = bars(spark, base).select(*bar_store.RAW_COLUMNS)
+    stored = all_bars.filter(F.col("loaded_at") < F.lit(cutoff))
+    batch = all_bars.filter(F.col("loaded_at") >= F.lit(cutoff))
+    path = f"{target}/raw"
+    first = bar_store.merge_raw(None, stored)
+    tables.write_table(first, path, partition_by=["year"])
+    tables.rewrite_partitions(bar_store.merge_raw(spark.read.parquet(path), batch), path, ["year"])
+    return spark.read.parquet(path).select(*bar_store.RAW_COLUMNS)
+
+
+def refresh_price_signals(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Compute indicators and signals for all bars and upsert them into the bar store at ``target``."""
+    ensure_checkpoint_dir(spark)
+    target = target or work_dir(spark, "price_signals")
+    bar_store.apply_batch(spark, target, bars(spark, base))
+    return bar_store.read_signals(spark, target)
