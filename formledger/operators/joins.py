@@ -18,3 +18,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_if_bounded(lookups: list[DataFrame], source: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """Broadcast lookups derived from ``source`` by projection, filtering or grouping.
+
+    Such a lookup never has more rows than its source, so one row count of the
+    source (a cheap scan) bounds them all; above the bound they join by shuffle.
+    """
+    n = source.limit(max_rows + 1).count()
+    return [F.broadcast(df) if n <= max_rows else df for df in lookups]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formledger.functions import digits_to_long, parse_sec_date, strip_ws, upper_trim
 from formledger.operators.dedupe import dedupe_latest
 from formledger.operators.dims import dim_company
-from formledger.operators.joins import broadcast_if_small
+from formledger.operators.joins import broadcast_if_bounded
 from formledger.operators.rollups import line_rollup, mart_owner_rollup
 
 # Columns of the published mart, in order.
@@ -106,13 +106,11 @@ def match_universe(fact: DataFrame, constituents: DataFrame) -> DataFrame:
     same answer with hash joins. The lookups are bounded by the index size and are
     broadcast after a row-count check.
     """
-    by_symbol, by_cik = company_lookups(constituents)
+    by_symbol, by_cik = broadcast_if_bounded(list(company_lookups(constituents)), constituents)
     keyed = fact.withColumn("__sym", upper_trim(F.col("issuertradingsymbol"))).withColumn(
         "__cik", digits_to_long(F.col("issuercik"))
     )
-    joined = keyed.join(broadcast_if_small(by_symbol), "__sym", "left").join(
-        broadcast_if_small(by_cik), "__cik", "left"
-    )
+    joined = keyed.join(by_symbol, "__sym", "left").join(by_cik, "__cik", "left")
     hit = F.coalesce(F.col("__sym_hit"), F.lit(False))
     matched = joined.filter(hit | F.col("symbol_by_cik").isNotNull()).select(
         *fact.columns,
