@@ -482,3 +482,22 @@ def rank_transactions(mart: DataFrame, key: str = "value", direction: str = "des
         (F.col("shares_acquired") + F.col("shares_disposed")).alias("shares"),
         expr.alias("sort_value") if not is_text else F.lower(expr).alias("sort_value"),
     ).orderBy(sort_col, F.col("accession_number"))
+
+
+CLUSTER_KEYS = {
+    "ticker": "symbol_norm",
+    "insiders": "insiders",
+    "first_trade": "first_trade",
+    "value": "value",
+    "return": "return_pct",
+    "last_filing": "last_filing",
+}
+
+
+def rank_clusters(clusters: DataFrame, key: str = "value", direction: str = "desc") -> DataFrame:
+    """Order clusters (with returns) by a display column; missing values go last either way."""
+    if key not in CLUSTER_KEYS or direction not in ("asc", "desc"):
+        raise ValueError(f"sort by one of {sorted(CLUSTER_KEYS)} with direction asc or desc")
+    col = F.col(CLUSTER_KEYS[key])
+    order = col.asc_nulls_last() if direction == "asc" else col.desc_nulls_last()
+    return clusters.orderBy(order, "symbol_norm", "week")

@@ -128,3 +128,15 @@ def refresh_price_signals(spark: SparkSession, base: str, target: str | None = N
     target = target or work_dir(spark, "price_signals")
     bar_store.apply_batch(spark, target, bars(spark, base))
     return bar_store.read_signals(spark, target)
+
+
+def rank_clusters(spark: SparkSession, base: str, key: str = "return", direction: str = "asc") -> DataFrame:
+    """Buy clusters with their return against the latest close, ordered for display."""
+    m = mart(spark, base)
+    clusters = analytics.insider_clusters(m, owners(spark, base), "buy", limit=None)
+    returns = trades.cluster_returns(clusters, bars(spark, base)).select("symbol_norm", "week", "last_close", "return_pct", "below_cost")
+    ranked = analytics.rank_clusters(clusters.join(returns, ["symbol_norm", "week"], "left"), key, direction)
+    return ranked.select(
+        "symbol_norm", "week", "filings", "insiders", "first_trade", "last_trade", "last_filing", "value",
+        "implied_price", "last_close", "return_pct", "below_cost",
+    )
