@@ -95,10 +95,13 @@ def insider_clusters(
     Money and owner counts are aggregated separately and then joined, so a joint
     filing's value is counted once, never once per owner. Both aggregations are
     keyed on (symbol, week) and combine map-side, so a hot issuer never gathers its
-    raw rows in one task.
+    raw rows in one task. Insiders come from the mart's per-filing ``owner_ciks``
+    when it has them (no second pass over the owner table); a mart without them is
+    joined to ``owners`` on the accession.
     """
     if not 1 <= min_filings <= 1000:
         raise ValueError("min_filings out of range")
+    has_ciks = "owner_ciks" in mart.columns
     filings = side_filings(mart, side, start, end).filter(F.col("symbol_norm").isNotNull()).select(
         "accession_number",
         "symbol_norm",
@@ -107,6 +110,7 @@ def insider_clusters(
         "filing_date",
         side_value(side).alias("value"),
         side_shares(side).alias("shares"),
+        *(["owner_ciks"] if has_ciks else []),
     )
     money = filings.groupBy("symbol_norm", "week").agg(
         F.count_distinct("accession_number").cast("long").alias("filings"),
@@ -121,10 +125,14 @@ def insider_clusters(
         money = money.filter(F.col("value") >= min_value)
     if max_value is not None:
         money = money.filter(F.col("value") < max_value)
+    if has_ciks:
+        owner_rows = filings.select("symbol_norm", "week", F.explode("owner_ciks").alias("owner_cik"))
+    else:
+        owner_rows = filings.select("accession_number", "symbol_norm", "week").join(
+            owner_keys(owners).filter(F.col("owner_cik").isNotNull()), "accession_number"
+        )
     insiders = (
-        filings.select("accession_number", "symbol_norm", "week")
-        .join(owner_keys(owners).filter(F.col("owner_cik").isNotNull()), "accession_number")
-        .groupBy("symbol_norm", "week")
+        owner_rows.groupBy("symbol_norm", "week")
         .agg(F.count_distinct("owner_cik").cast("long").alias("insiders"))
         .filter(F.col("insiders") >= 2)
     )
@@ -375,28 +383,41 @@ WORD_CFO = r"(?i)\bCFO\b|chief financial"
 
 
 def annotate_clusters(clusters: DataFrame, mart: DataFrame, owners: DataFrame, side: str, as_of) -> DataFrame:
-    """Window length, days since the last filing and CEO / CFO participation per cluster."""
+    """Window length, days since the last filing and CEO / CFO participation per cluster.
+
+    A cluster has a CEO (CFO) when any owner title or role of its filings holds the
+    word or the spelled-out title. The mart carries each filing's titles and roles
+    as joined lists, which the patterns read directly; the separators are not word
+    characters, so a match never spans two titles. A mart without those lists is
+    joined to ``owners`` instead.
+    """
     as_of_col = _date(as_of)
     members = (
         side_filings(mart, side)
-        .select("accession_number", "symbol_norm", F.trunc("trans_date", "week").alias("week"))
+        .withColumn("week", F.trunc("trans_date", "week"))
         .join(clusters.select("symbol_norm", "week"), ["symbol_norm", "week"], "left_semi")
     )
-    flags = (
-        owners.select(
-            strip_ws(F.col("accession_number")).alias("accession_number"),
-            F.coalesce(F.col("rptowner_title").rlike(WORD_CEO), F.lit(False)).alias("t_ceo"),
-            F.coalesce(F.col("rptowner_relationship").rlike(WORD_CEO), F.lit(False)).alias("r_ceo"),
-            F.coalesce(F.col("rptowner_title").rlike(WORD_CFO), F.lit(False)).alias("t_cfo"),
-            F.coalesce(F.col("rptowner_relationship").rlike(WORD_CFO), F.lit(False)).alias("r_cfo"),
-        )
-        .join(members, "accession_number")
-        .groupBy("symbol_norm", "week")
-        .agg(
-            F.max(F.col("t_ceo") | F.col("r_ceo")).alias("has_ceo"),
-            F.max(F.col("t_cfo") | F.col("r_cfo")).alias("has_cfo"),
+
+    def mentions(pattern: str, *cols: str) -> Column:
+        hit = F.lit(False)
+        for c in cols:
+            hit = hit | F.coalesce(F.col(c).rlike(pattern), F.lit(False))
+        return hit
+
+    if {"owner_titles", "owner_roles"} <= set(mart.columns):
+        tagged = members.select(
+            "symbol_norm",
+            "week",
+            mentions(WORD_CEO, "owner_titles", "owner_roles").alias("ceo"),
+            mentions(WORD_CFO, "owner_titles", "owner_roles").alias("cfo"),
         )
-    )
+    else:
+        tagged = owners.select(
+            strip_ws(F.col("accession_number")).alias("accession_number"),
+            mentions(WORD_CEO, "rptowner_title", "rptowner_relationship").alias("ceo"),
+            mentions(WORD_CFO, "rptowner_title", "rptowner_relationship").alias("cfo"),
+        ).join(members.select("accession_number", "symbol_norm", "week"), "accession_number")
+    flags = tagged.groupBy("symbol_norm", "week").agg(F.max("ceo").alias("has_ceo"), F.max("cfo").alias("has_cfo"))
     return clusters.join(flags, ["symbol_norm", "week"], "left").select(
         "symbol_norm",
         "week",

@@ -73,6 +73,7 @@ def filing_fact(submissions: DataFrame, lines: DataFrame, owners: DataFrame) ->
         F.coalesce("holdings_value_disposed", zero).alias("non_deriv_value_disposed"),
         F.coalesce("shares_owned", zero).alias("shares_owned"),
         F.coalesce("owner_count", F.lit(0).cast("long")).alias("owner_count"),
+        "owner_ciks",
         "owner_names",
         "owner_titles",
         "owner_roles",

@@ -87,16 +87,22 @@ def filing_owner_rollup(owners: DataFrame) -> DataFrame:
 
 
 def mart_owner_rollup(owners: DataFrame) -> DataFrame:
-    """Owner rollup keyed on the trimmed accession, counting owners by numeric CIK."""
+    """Owner rollup keyed on the trimmed accession, counting owners by numeric CIK.
+
+    ``owner_ciks`` keeps the filing's sorted distinct numeric owner CIKs, so queries
+    that count insiders across filings (clusters) explode it instead of joining the
+    owner table again. Its size is bounded by the owners of one filing.
+    """
     title = F.nullif(strip_ws(F.col("rptowner_title")), F.lit(""))
     role = executive_role(F.col("rptowner_title"), F.col("rptowner_relationship"))
     return (
         owners.withColumn("accession_number", strip_ws(F.col("accession_number")))
         .groupBy("accession_number")
         .agg(
-            F.count_distinct(digits_to_long(F.col("rptownercik"))).cast("long").alias("owner_count"),
+            F.array_sort(F.collect_set(digits_to_long(F.col("rptownercik")))).alias("owner_ciks"),
             _sorted_join(F.col("rptownername"), " | ").alias("owner_names"),
             _sorted_join(title, " | ").alias("owner_titles"),
             _sorted_join(role, ", ").alias("owner_roles"),
         )
+        .withColumn("owner_count", F.size("owner_ciks").cast("long"))
     )

@@ -173,10 +173,12 @@ def transaction_metrics(spark: SparkSession, base: str) -> DataFrame:
     return analytics.transaction_metrics(mart(spark, base))
 
 
-def annotate_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def annotate_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, limit: int | None = 50) -> DataFrame:
+    """Annotate the buy clusters that ``insider_clusters`` reports (its top ``limit``
+    by value; ``limit=None`` annotates every cluster)."""
     m = mart(spark, base)
     o = owners(spark, base)
-    clusters = analytics.insider_clusters(m, o, "buy", limit=None)
+    clusters = analytics.insider_clusters(m, o, "buy", limit=limit)
     return analytics.annotate_clusters(clusters, m, o, "buy", as_of)
 
 
