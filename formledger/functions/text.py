@@ -10,9 +10,18 @@ TRUE_WORDS = ["1", "true", "y", "yes"]
 FALSE_WORDS = ["0", "false", "n", "no"]
 
 
+# The whitespace characters that are trimmed: space, tab, line feed, vertical tab,
+# form feed and carriage return (the regular-expression class ``\s``).
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
-    """Trim all leading and trailing whitespace (``trim`` alone leaves tabs)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Trim all leading and trailing whitespace (``trim`` alone leaves tabs).
+
+    A character-set ``btrim`` rather than a regular expression: it runs on every
+    join key, and is several times cheaper per value.
+    """
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column) -> Column:
