@@ -1,10 +1,12 @@
 """Daily bar cleaning, moving averages, MACD and entry signals.
 
-Every indicator is computed per symbol in date order. One symbol's history is a
-few thousand bars at most (one per trading day), so the per-symbol work fits a
-task; the bars are hash-partitioned by symbol once and every later step (the
-latest-row pick, the grouped EMA pass and the window frames) reuses that
-partitioning instead of shuffling again.
+Every indicator is computed per symbol in date order. Re-sent copies of a bar are
+first collapsed by an aggregate on (symbol, date) that combines map-side, so even
+a symbol with a flood of copies reaches the per-symbol steps as one row per
+trading day. Those de-duplicated bars are then hash-partitioned by symbol once,
+and the grouped EMA pass and the window frames reuse that partitioning. One
+symbol's history is a few thousand bars at most, so the per-symbol work fits a
+task.
 """
 
 from __future__ import annotations
@@ -50,10 +52,16 @@ def by_symbol(bars: DataFrame) -> DataFrame:
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
-    """One row per (symbol, date): the row loaded last; NaN and infinities become NULL."""
-    latest = by_symbol(bars).groupBy("symbol", "date").agg(
-        F.max_by(F.struct(*PRICE_COLUMNS, "volume", "loaded_at"), "loaded_at").alias("b")
+    """One row per (symbol, date): the row loaded last; NaN and infinities become NULL.
+
+    Copies combine map-side before the shuffle on (symbol, date); the result is
+    then partitioned by symbol for the per-symbol steps. Rows tied on ``loaded_at``
+    are ranked by their values, so the pick never depends on row order.
+    """
+    latest = bars.groupBy("symbol", "date").agg(
+        F.max(F.struct("loaded_at", *PRICE_COLUMNS, "volume")).alias("b")
     )
+    latest = by_symbol(latest)
     return latest.select(
         "symbol",
         "date",
