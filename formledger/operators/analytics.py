@@ -173,8 +173,10 @@ def cluster_breakdown(mart: DataFrame, owners: DataFrame, side: str, ticker: str
         strip_ws(F.col("rptownername")).alias("owner_name"),
         F.coalesce(title, relationship_role(clean_relationship(F.col("rptowner_relationship")))).alias("role"),
     )
-    # The slice is one cluster: a handful of filings, so it is broadcast.
-    per_owner = owner_rows.join(F.broadcast(slice_), "accession_number").groupBy(
+    # The slice is one issuer-week, usually a handful of filings; adaptive execution
+    # broadcasts it once its real size is known, and shuffles it when a hot issuer
+    # makes it large.
+    per_owner = owner_rows.join(slice_, "accession_number").groupBy(
         "accession_number", "owner_cik"
     ).agg(
         F.min("owner_name").alias("owner_name"),

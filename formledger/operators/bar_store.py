@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger.operators import indicators
+from formledger.operators.joins import broadcast_if_small
 from formledger.operators.upkeep import upsert
 from formledger.sources import tables
 
@@ -32,6 +33,7 @@ def merge_raw(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     incoming = batch.select(*RAW_COLUMNS)
     if stored is None:
         return _with_year(upsert(incoming.limit(0), incoming, KEYS, "loaded_at"))
+    # Distinct calendar years of the batch: a handful of rows by construction.
     years = incoming.select(F.year("date").cast("long").alias("year")).distinct()
     scope = stored.join(F.broadcast(years), "year", "left_semi").select(*RAW_COLUMNS)
     return _with_year(upsert(scope, incoming, KEYS, "loaded_at"))
@@ -44,11 +46,12 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
     stored_raw = tables.read_or_none(spark, raw_path)
     tables.rewrite_partitions(merge_raw(stored_raw, batch), raw_path, ["year"])
 
-    first_changed = batch.groupBy("symbol").agg(F.min("date").alias("first_changed"))
-    history = spark.read.parquet(raw_path).join(F.broadcast(first_changed.select("symbol")), "symbol", "left_semi")
+    # One row per symbol the batch touches; broadcast only behind a row-count check.
+    first_changed = broadcast_if_small(batch.groupBy("symbol").agg(F.min("date").alias("first_changed")))
+    history = spark.read.parquet(raw_path).join(first_changed.select("symbol"), "symbol", "left_semi")
     fresh = (
         indicators.with_signals(indicators.with_macd(indicators.latest_bars(history)))
-        .join(F.broadcast(first_changed), "symbol")
+        .join(first_changed, "symbol")
         .filter(F.col("date") >= F.col("first_changed"))
     )
     fresh = _with_year(fresh).checkpoint(eager=True)

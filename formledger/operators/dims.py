@@ -109,11 +109,13 @@ def dim_company(constituents: DataFrame) -> DataFrame:
 def line_facts(lines: DataFrame) -> DataFrame:
     """Distinct whole line rows projected to typed per-line measures.
 
-    The shuffle for the whole-row ``distinct`` is keyed on the trimmed accession,
-    so the per-filing rollups that follow reuse it instead of shuffling again.
+    The whole-row ``distinct`` combines copies map-side and shuffles on the whole
+    row, so neither a flood of copies nor a filing with very many lines lands in
+    one task. The per-filing rollups that follow aggregate partially before their
+    own shuffle on the accession, which then carries about one row per filing.
     """
     keyed = lines.withColumn("__acc", strip_ws(F.col("accession_number")))
-    distinct_rows = keyed.repartition("__acc").distinct()
+    distinct_rows = keyed.distinct()
     return distinct_rows.select(
         F.col("__acc").alias("accession_number"),
         upper_trim(F.col("trans_code")).alias("code"),
