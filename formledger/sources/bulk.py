@@ -25,6 +25,9 @@ MEMBERS = {"form_submission": "SUBMISSION.tsv", "form_owner": "REPORTINGOWNER.ts
 # One field has two spellings across archive vintages.
 FIELD_ALIASES = {"FORM3_HOLDING_REPORTED": "FORM3_HOLDINGS_REPORTED"}
 
+# Lines handed to Spark per Arrow batch while an archive member is read.
+LINES_PER_BATCH = 50_000
+
 LINE_SCHEMA = T.StructType(
     [T.StructField("source", T.StringType()), T.StructField("line", T.StringType())]
 )
@@ -76,10 +79,18 @@ def _unzip(member: str):
                     raise ValueError(f"corrupt archive {path}") from exc
                 if member not in archive.namelist():
                     continue  # a missing member yields no rows for this archive
-                text = archive.read(member).decode("utf-8", errors="replace")
-                out = text.splitlines()
-                for i in range(0, len(out), 50_000):
-                    yield pd.DataFrame({"source": path, "line": out[i : i + 50_000]})
+                # Stream the member line by line (bad UTF-8 replaced), so a task
+                # holds one batch of lines, never the whole extract.
+                with archive.open(member) as raw:
+                    text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline=None)
+                    chunk: list[str] = []
+                    for line in text:
+                        chunk.append(line.rstrip("\n"))
+                        if len(chunk) == LINES_PER_BATCH:
+                            yield pd.DataFrame({"source": path, "line": chunk})
+                            chunk = []
+                    if chunk:
+                        yield pd.DataFrame({"source": path, "line": chunk})
 
     return run
 

@@ -30,6 +30,29 @@ def test_bulk_archive_round_trip(spark, tmp_path):
     assert bulk.read_bulk_archives(spark, str(tmp_path), "form_owner", ["accession_number"]).count() == 0
 
 
+def test_bulk_archive_with_crlf_lines_and_a_corrupt_archive(spark, tmp_path):
+    # Made-up archive with Windows line endings.
+    tsv = "ACCESSION_NUMBER\tISSUERTRADINGSYMBOL\r\nx1\tAAA\r\nx2\tBBB\r\n".encode()
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("SUBMISSION.tsv", tsv)
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "2023q4_form345.zip").write_bytes(buf.getvalue())
+    got = {r.accession_number: r.issuertradingsymbol
+           for r in bulk.read_bulk_archives(spark, str(good), "form_submission", SUB_COLS).collect()}
+    assert got == {"x1": "AAA", "x2": "BBB"}
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "2024q1_form345.zip").write_bytes(b"not a zip archive")
+    try:
+        bulk.read_bulk_archives(spark, str(bad), "form_submission", SUB_COLS).count()
+    except Exception as exc:
+        assert "corrupt archive" in str(exc)
+    else:
+        raise AssertionError("a corrupt archive must fail the load")
+
+
 def test_tsv_files_each_use_their_own_header(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("ACCESSION_NUMBER\tISSUERTRADINGSYMBOL\nx1\tAAA\n")
     (tmp_path / "b.tsv").write_text("ISSUERTRADINGSYMBOL\tACCESSION_NUMBER\nBBB\tx2\n")
