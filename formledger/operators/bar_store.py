@@ -39,8 +39,14 @@ def merge_raw(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return _with_year(upsert(scope, incoming, KEYS, "loaded_at"))
 
 
-def apply_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
-    """Merge a batch of raw bars and refresh the signals of the symbols it touches."""
+def apply_batch(spark: SparkSession, store: str, batch: DataFrame, history_days: int | None = None) -> None:
+    """Merge a batch of raw bars and refresh the signals of the symbols it touches.
+
+    Signals are recomputed from each touched symbol's first changed date on. With
+    ``history_days`` the indicators start from that many calendar days before it
+    (the EMA then depends on that start); without it, from the symbol's whole
+    stored history, so the store always equals a recomputation over everything.
+    """
     raw_path, sig_path = f"{store}/raw", f"{store}/signals"
     batch = batch.select(*RAW_COLUMNS).checkpoint(eager=True)
     stored_raw = tables.read_or_none(spark, raw_path)
@@ -48,7 +54,12 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
 
     # One row per symbol the batch touches; broadcast only behind a row-count check.
     first_changed = broadcast_if_small(batch.groupBy("symbol").agg(F.min("date").alias("first_changed")))
-    history = spark.read.parquet(raw_path).join(first_changed.select("symbol"), "symbol", "left_semi")
+    stored_bars = spark.read.parquet(raw_path)
+    if history_days is None:
+        history = stored_bars.join(first_changed, "symbol", "left_semi")
+    else:
+        start = F.date_sub("first_changed", history_days)
+        history = stored_bars.join(first_changed, "symbol").filter(F.col("date") >= start).drop("first_changed")
     fresh = (
         indicators.with_signals(indicators.with_macd(indicators.latest_bars(history)))
         .join(first_changed, "symbol")

@@ -123,10 +123,14 @@ def upsert_price_bars(spark: SparkSession, base: str, cutoff=DEFAULT_CUTOFF, tar
 
 
 def refresh_price_signals(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Compute indicators and signals for all bars and upsert them into the bar store at ``target``."""
+    """Compute indicators and signals for all bars and upsert them into the bar store at ``target``.
+
+    Each symbol is recomputed from 420 calendar days before its first changed bar;
+    over a fresh store that is the symbol's whole history.
+    """
     ensure_checkpoint_dir(spark)
     target = target or work_dir(spark, "price_signals")
-    bar_store.apply_batch(spark, target, bars(spark, base))
+    bar_store.apply_batch(spark, target, bars(spark, base), history_days=indicators.HISTORY_DAYS)
     return bar_store.read_signals(spark, target)
 
 
