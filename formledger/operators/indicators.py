@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formledger.functions import finite_or_null
+from formledger.functions import finite_or_null, strip_ws
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 SMA_BARS = 200
@@ -189,12 +189,12 @@ def latest_close(bars: DataFrame) -> DataFrame:
 
 def vendor_symbol(c: Column) -> Column:
     """Index spelling to price-vendor spelling (``BRK.B`` -> ``BRK-B``)."""
-    return F.regexp_replace(F.upper(F.regexp_replace(c, r"^\s+|\s+$", "")), r"\.", "-")
+    return F.translate(F.upper(strip_ws(c)), ".", "-")
 
 
 def index_symbol(c: Column) -> Column:
     """Price-vendor spelling back to index spelling (``BRK-B`` -> ``BRK.B``)."""
-    return F.regexp_replace(F.upper(F.regexp_replace(c, r"^\s+|\s+$", "")), "-", ".")
+    return F.translate(F.upper(strip_ws(c)), "-", ".")
 
 
 def price_series(bars: DataFrame, ticker_vendor: Column | str) -> DataFrame:

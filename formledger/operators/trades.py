@@ -116,7 +116,7 @@ def symbol_universe(constituents: DataFrame) -> DataFrame:
         constituents.select(s.alias("symbol"))
         .filter(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
         .distinct()
-        .select("symbol", F.regexp_replace("symbol", r"\.", "-").alias("vendor_symbol"))
+        .select("symbol", F.translate("symbol", ".", "-").alias("vendor_symbol"))
     )
 
 
