@@ -165,7 +165,19 @@ def cluster_breakdown(mart: DataFrame, owners: DataFrame, side: str, ticker: str
         (F.col("symbol_norm") == F.lit(ticker.strip().upper()))
         & (F.col("trans_date") >= week_start)
         & (F.col("trans_date") < F.date_add(week_start, 7))
-    ).select("accession_number", "trans_date", side_value(side).alias("amount"))
+    )
+    return breakdown_rows(slice_, owners, side)
+
+
+def breakdown_rows(slice_: DataFrame, owners: DataFrame, side: str) -> DataFrame:
+    """One row per filing of ``slice_`` and distinct owner CIK: trimmed name, role
+    (trimmed title, else the relationship's role type), trade date and side value.
+
+    The slice is one issuer-week, usually a handful of filings; adaptive execution
+    broadcasts it once its real size is known, and shuffles it when a hot issuer
+    makes it large.
+    """
+    sel = slice_.select("accession_number", "trans_date", side_value(side).alias("amount"))
     title = F.nullif(strip_ws(F.col("rptowner_title")), F.lit(""))
     owner_rows = owners.select(
         strip_ws(F.col("accession_number")).alias("accession_number"),
@@ -173,12 +185,7 @@ def cluster_breakdown(mart: DataFrame, owners: DataFrame, side: str, ticker: str
         strip_ws(F.col("rptownername")).alias("owner_name"),
         F.coalesce(title, relationship_role(clean_relationship(F.col("rptowner_relationship")))).alias("role"),
     )
-    # The slice is one issuer-week, usually a handful of filings; adaptive execution
-    # broadcasts it once its real size is known, and shuffles it when a hot issuer
-    # makes it large.
-    per_owner = owner_rows.join(slice_, "accession_number").groupBy(
-        "accession_number", "owner_cik"
-    ).agg(
+    per_owner = owner_rows.join(sel, "accession_number").groupBy("accession_number", "owner_cik").agg(
         F.min("owner_name").alias("owner_name"),
         F.min("role").alias("role"),
         F.first("trans_date").alias("trans_date"),

@@ -47,40 +47,15 @@ def cluster_breakdown(spark: SparkSession, base: str, side: str = "buy", ticker:
     m = mart(spark, base)
     o = owners(spark, base)
     if ticker is None or week is None:
+        # Resolve the default cluster inside the plan: join its key (one row) instead of collecting it.
         top = analytics.insider_clusters(m, o, side, limit=1).select("symbol_norm", "week")
-        # Resolve the default cluster inside the plan: join its key instead of collecting it.
         slice_ = analytics.side_filings(m, side).withColumn("week", F.trunc("trans_date", "week")).join(
             F.broadcast(top), ["symbol_norm", "week"], "left_semi"
         )
-        return _breakdown_rows(slice_, o, side)
+        return analytics.breakdown_rows(slice_, o, side)
     return analytics.cluster_breakdown(m, o, side, ticker, week)
 
 
-def _breakdown_rows(slice_: DataFrame, o: DataFrame, side: str) -> DataFrame:
-    from formledger.functions import strip_ws
-    from formledger.operators.dims import clean_relationship, relationship_role
-
-    sel = slice_.select("accession_number", "trans_date", analytics.side_value(side).alias("amount"))
-    title = F.nullif(strip_ws(F.col("rptowner_title")), F.lit(""))
-    rows = o.select(
-        strip_ws(F.col("accession_number")).alias("accession_number"),
-        F.col("rptownercik").alias("owner_cik"),
-        strip_ws(F.col("rptownername")).alias("owner_name"),
-        F.coalesce(title, relationship_role(clean_relationship(F.col("rptowner_relationship")))).alias("role"),
-    )
-    return (
-        rows.join(sel, "accession_number")
-        .groupBy("accession_number", "owner_cik")
-        .agg(
-            F.min("owner_name").alias("owner_name"),
-            F.min("role").alias("role"),
-            F.first("trans_date").alias("trans_date"),
-            F.first("amount").alias("amount"),
-        )
-        .orderBy("trans_date", "owner_name", "accession_number", "owner_cik")
-    )
-
-
 def market_summary(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     return analytics.market_summary(mart(spark, base), start, end)
 
