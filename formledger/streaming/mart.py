@@ -48,6 +48,7 @@ def refresh_batch(spark: SparkSession, touched: DataFrame, landing: dict[str, st
     mart_path = f"{target}/mart"
     stored = tables.read_or_none(spark, mart_path)
     touched = touched.filter(F.col("accession_number").isNotNull()).distinct().checkpoint(eager=True)
+    rewritten_years = None  # None: the whole mart was rebuilt
     if stored is None or _constituents_changed(spark, constituents, target):
         tables.rewrite_table(_rebuild(spark, landing, constituents, None), mart_path, ["trans_year"])
         tables.rewrite_table(dim_company(constituents), f"{target}/constituents_seen")
@@ -55,7 +56,9 @@ def refresh_batch(spark: SparkSession, touched: DataFrame, landing: dict[str, st
         fresh = _rebuild(spark, landing, constituents, touched).checkpoint(eager=True)
         keys = broadcast_if_small(touched)
         old_years = stored.join(keys, "accession_number", "left_semi").select("trans_year")
-        years = old_years.unionByName(fresh.select("trans_year")).distinct()
+        # Materialised before the mart files are replaced; a handful of calendar years.
+        years = old_years.unionByName(fresh.select("trans_year")).distinct().checkpoint(eager=True)
+        rewritten_years = [r.trans_year for r in years.collect()]
         kept = stored.join(F.broadcast(years), ["trans_year"], "left_semi").join(keys, "accession_number", "left_anti")
         new_part = kept.unionByName(fresh.select(*stored.columns)).checkpoint(eager=True)
         emptied = years.join(new_part.select("trans_year").distinct(), ["trans_year"], "left_anti")
@@ -66,6 +69,13 @@ def refresh_batch(spark: SparkSession, touched: DataFrame, landing: dict[str, st
             rest = stored.join(F.broadcast(years), ["trans_year"], "left_anti")
             tables.rewrite_table(rest.unionByName(new_part), mart_path, ["trans_year"])
     written = spark.read.parquet(mart_path)
+    if rewritten_years is not None:
+        # A touched filing can only be duplicated inside the year partitions this
+        # batch rewrote (its old and its new year), so only those are checked.
+        in_years = F.col("trans_year").isin([y for y in rewritten_years if y is not None])
+        if None in rewritten_years:
+            in_years = in_years | F.col("trans_year").isNull()
+        written = written.filter(in_years)
     quality.enforce(
         quality.report(
             [
