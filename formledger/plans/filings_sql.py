@@ -148,6 +148,31 @@ SELECT symbol_norm, week, filings, insiders, first_trade, last_trade, value, sha
 """
 )
 
+
+# CEO / CFO participation, checked on each raw owner row of a cluster's filings.
+_CEO = "regexp_matches(o.rptowner_title, '\\bceo\\b|chief executive', 'i')"
+_CFO = "regexp_matches(o.rptowner_title, '\\bcfo\\b|chief financial', 'i')"
+
+ANNOTATE_CLUSTERS_SQL = (
+    clusters_sql()
+    + f""",
+members AS (SELECT s.accession_number, s.symbol_norm, s.week FROM side s JOIN clusters c USING (symbol_norm, week)),
+flags AS (
+  SELECT m.symbol_norm, m.week,
+    bool_or(coalesce({_CEO}, false)
+      OR {executive_role('o.rptowner_title', 'o.rptowner_relationship')} = 'CEO') AS has_ceo,
+    bool_or(coalesce({_CFO}, false)
+      OR {executive_role('o.rptowner_title', 'o.rptowner_relationship')} = 'CFO') AS has_cfo
+  FROM members m JOIN form_owner o ON {strip_ws('o.accession_number')} = m.accession_number
+  GROUP BY 1, 2
+)
+SELECT c.symbol_norm, c.week, CAST(greatest(c.last_trade - c.first_trade + 1, 1) AS BIGINT) AS window_days,
+  CAST(greatest(DATE '2026-01-01' - c.last_filing, 0) AS BIGINT) AS days_since_filing,
+  coalesce(f.has_ceo, false) AS has_ceo, coalesce(f.has_cfo, false) AS has_cfo
+FROM clusters c LEFT JOIN flags f USING (symbol_norm, week)
+"""
+)
+
 MARKET_SUMMARY_SQL = f"""
 WITH {MART_CTES},
 t AS (

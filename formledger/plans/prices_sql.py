@@ -6,7 +6,7 @@ tests instead, since they are a recurrence.
 
 from __future__ import annotations
 
-from formledger.plans.filings_sql import MART_CTES
+from formledger.plans.filings_sql import MART_CTES, clusters_sql
 from formledger.plans.sql_text import strip_ws, upper_trim
 
 LATEST_BARS_CTE = """
@@ -125,3 +125,15 @@ FROM mart m JOIN ibars b ON b.symbol = m.symbol_norm
   AND b.date BETWEEN CAST(m.trans_date - INTERVAL 2 MONTH AS DATE) AND CAST(m.trans_date + INTERVAL 2 MONTH AS DATE)
 WHERE m.trans_date IS NOT NULL
 """
+
+CLUSTER_RETURNS_SQL = (
+    clusters_sql(limit=None)
+    + f""",
+{LATEST_BARS_CTE.strip()},
+closes AS (SELECT symbol, arg_max(close, date) AS last_close FROM bars WHERE close IS NOT NULL GROUP BY symbol)
+SELECT c.symbol_norm, c.week, c.implied_price, l.last_close,
+  (l.last_close - c.implied_price) / c.implied_price * 100 AS return_pct,
+  coalesce(c.implied_price > 0 AND l.last_close < c.implied_price - 1e-9, false) AS below_cost
+FROM clusters c LEFT JOIN closes l ON replace({upper_trim('c.symbol_norm')}, '.', '-') = l.symbol
+"""
+)
