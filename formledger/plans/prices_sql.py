@@ -1,7 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the price jobs that need no recursion.
+"""Reference SQL (DuckDB dialect) for the price jobs.
 
-The EMA-based columns are checked against a direct pandas computation in the
-tests instead, since they are a recurrence.
+The EMA behind MACD is a recurrence; here it is a recursive common table
+expression stepping through each symbol's bars in date order, an independent
+statement of the rule the Spark job computes in one grouped pass.
 """
 
 from __future__ import annotations
@@ -137,3 +138,104 @@ SELECT c.symbol_norm, c.week, c.implied_price, l.last_close,
 FROM clusters c LEFT JOIN closes l ON replace({upper_trim('c.symbol_norm')}, '.', '-') = l.symbol
 """
 )
+
+# EMA smoothing factors 2 / (span + 1) of the MACD line (12, 26) and its signal (9).
+ALPHA_FAST, ALPHA_SLOW, ALPHA_SIGNAL = "(2.0 / 13)", "(2.0 / 27)", "(2.0 / 10)"
+
+
+def _ema_next(alpha: str, prev: str) -> str:
+    """The next EMA value: seeded by the first close, carried over a missing close,
+    and after ``e.g`` missing bars weighted by w = (1 - alpha) ^ (g + 1)."""
+    w = f"pow(1 - {alpha}, e.g + 1)"
+    return (
+        f"CASE WHEN e.{prev} IS NULL THEN s.close WHEN s.close IS NULL THEN e.{prev} "
+        f"ELSE ({w} * e.{prev} + {alpha} * s.close) / ({w} + {alpha}) END"
+    )
+
+
+def signal_ctes(scope: str = "TRUE") -> str:
+    """Common table expressions computing, per bar of ``bars`` matching ``scope``, the
+    200-bar SMA, MACD(12, 26, 9) as a recursion over each symbol's bars in date
+    order, the trend, the MACD cross and the entry signal."""
+    fast, slow = _ema_next(ALPHA_FAST, "e12"), _ema_next(ALPHA_SLOW, "e26")
+    line = f"(({fast}) - ({slow}))"
+    return f"""
+{LATEST_BARS_CTE.strip()},
+seq AS (
+  SELECT symbol, date, open, high, low, close, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn
+  FROM bars WHERE {scope}
+),
+ema AS (
+  SELECT symbol, rn, close AS e12, close AS e26, 0 AS g, CASE WHEN close IS NOT NULL THEN CAST(0 AS DOUBLE) END AS sig
+  FROM seq WHERE rn = 1
+  UNION ALL
+  SELECT s.symbol, s.rn, {fast}, {slow},
+    CASE WHEN e.e12 IS NOT NULL AND s.close IS NULL THEN e.g + 1 ELSE 0 END,
+    CASE WHEN e.sig IS NULL THEN {line}
+      ELSE (1 - {ALPHA_SIGNAL}) * e.sig + {ALPHA_SIGNAL} * {line} END
+  FROM ema e JOIN seq s ON s.symbol = e.symbol AND s.rn = e.rn + 1
+),
+ind AS (
+  SELECT q.symbol, q.date, q.open, q.high, q.low, q.close, e.e12 - e.e26 AS macd, e.sig AS macd_signal,
+    e.e12 - e.e26 - e.sig AS macd_hist,
+    CASE WHEN count(q.close) OVER w200 = 200 THEN avg(q.close) OVER w200 END AS sma200
+  FROM seq q JOIN ema e USING (symbol, rn)
+  WINDOW w200 AS (PARTITION BY q.symbol ORDER BY q.date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+),
+flags AS (
+  SELECT *, coalesce(open > sma200 AND close > sma200, false) AS up,
+    coalesce(open < sma200 AND close < sma200, false) AS dn,
+    lag(macd) OVER wo AS prev_macd, lag(macd_signal) OVER wo AS prev_sig,
+    count(macd_hist) OVER w3 AS n3, min(macd_hist) OVER w3 AS min3, max(macd_hist) OVER w3 AS max3
+  FROM ind
+  WINDOW wo AS (PARTITION BY symbol ORDER BY date),
+    w3 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+),
+signals AS (
+  SELECT *,
+    CAST(CASE WHEN count(*) FILTER (WHERE up) OVER w4 = 4 THEN 1
+              WHEN count(*) FILTER (WHERE dn) OVER w4 = 4 THEN -1 ELSE 0 END AS BIGINT) AS trend,
+    CAST(CASE WHEN prev_macd <= prev_sig AND macd > macd_signal AND macd < 0 AND macd_signal < 0
+                AND n3 = 3 AND min3 < -4e-6 THEN 1
+              WHEN prev_macd >= prev_sig AND macd < macd_signal AND macd > 0 AND macd_signal > 0
+                AND n3 = 3 AND max3 > 4e-6 THEN -1 ELSE 0 END AS BIGINT) AS crossing
+  FROM flags WINDOW w4 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+),
+entries AS (
+  SELECT *, CAST(CASE WHEN trend = crossing AND trend <> 0 THEN trend ELSE 0 END AS BIGINT) AS pre_signal
+  FROM signals
+)
+"""
+
+
+MACD_SQL = f"""
+WITH RECURSIVE {signal_ctes()}
+SELECT symbol, date, macd, macd_signal, macd_hist FROM entries
+"""
+
+MACD_CROSS_SIGNAL_SQL = f"""
+WITH RECURSIVE {signal_ctes()}
+SELECT symbol, date, crossing AS "cross" FROM entries
+"""
+
+ENTRY_SIGNALS_SQL = f"""
+WITH RECURSIVE {signal_ctes()}
+SELECT symbol, date, pre_signal FROM entries WHERE open IS NOT NULL OR close IS NOT NULL
+"""
+
+# The default window of the windowed refresh: calendar 2025, with 420 days of history before it.
+REFRESH_INDICATOR_WINDOW_SQL = f"""
+WITH RECURSIVE {signal_ctes("date BETWEEN DATE '2025-01-01' - INTERVAL 420 DAY AND DATE '2025-12-31'")}
+SELECT symbol, date, close, sma200, macd, macd_signal, macd_hist, pre_signal FROM entries
+WHERE (open IS NOT NULL OR close IS NOT NULL) AND date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+"""
+
+# The default chart: the lowest constituent symbol in its vendor spelling.
+_FIRST_VENDOR_SYMBOL = f"""(SELECT min(replace({upper_trim('symbol')}, '.', '-')) FROM constituent
+  WHERE {upper_trim('symbol')} <> '')"""
+
+PRICE_SERIES_SQL = f"""
+WITH RECURSIVE {signal_ctes(f"symbol = {_FIRST_VENDOR_SYMBOL}")}
+SELECT date, coalesce(open, 0) AS open, coalesce(high, 0) AS high, coalesce(low, 0) AS low,
+  coalesce(close, 0) AS close, sma200, macd, macd_signal, macd_hist FROM entries
+"""
