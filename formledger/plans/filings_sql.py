@@ -365,3 +365,74 @@ SELECT accession_number, CAST(count(DISTINCT rptownercik) AS BIGINT) AS owner_co
     ORDER BY {executive_role('rptowner_title', 'rptowner_relationship')}), '') AS roles
 FROM form_owner GROUP BY accession_number
 """
+
+
+# The breakdown of the top buy cluster: each of its filings with each distinct owner CIK.
+CLUSTER_BREAKDOWN_SQL = (
+    clusters_sql(limit=1)
+    + f""",
+slice AS (SELECT s.accession_number, s.trans_date, s.value AS amount FROM side s JOIN clusters c USING (symbol_norm, week)),
+o AS (
+  SELECT {strip_ws('accession_number')} AS accession_number, rptownercik AS owner_cik,
+    {strip_ws('rptownername')} AS owner_name,
+    coalesce(NULLIF({strip_ws('rptowner_title')}, ''), {relationship_role(clean_relationship('rptowner_relationship'))})
+      AS role
+  FROM form_owner
+)
+SELECT o.accession_number, o.owner_cik, min(o.owner_name) AS owner_name, min(o.role) AS role,
+  any_value(s.trans_date) AS trans_date, any_value(s.amount) AS amount
+FROM o JOIN slice s USING (accession_number) GROUP BY 1, 2
+"""
+)
+
+_MART_OWNER_LISTS = f"""
+own AS (
+  SELECT {strip_ws('accession_number')} AS accession_number,
+    NULLIF(string_agg(DISTINCT rptownername, ' | ' ORDER BY rptownername), '') AS owner_names,
+    NULLIF(string_agg(DISTINCT {executive_role('rptowner_title', 'rptowner_relationship')}, ', '
+      ORDER BY {executive_role('rptowner_title', 'rptowner_relationship')}), '') AS owner_roles
+  FROM form_owner GROUP BY 1
+)
+"""
+
+# Mart filings with their display columns, ranked by notional (largest first).
+RANK_TRANSACTIONS_SQL = f"""
+WITH {MART_CTES}, {_MART_OWNER_LISTS.strip()}
+SELECT accession_number, symbol_norm, owner_names, owner_roles, trans_date, filing_date, transaction_type,
+  est_acquire_value + est_dispose_value AS notional, shares_acquired + shares_disposed AS shares,
+  est_acquire_value + est_dispose_value AS sort_value
+FROM mart LEFT JOIN own USING (accession_number)
+ORDER BY sort_value DESC NULLS LAST, accession_number
+"""
+
+# The default directory search: entries whose text holds GROUP, stocks first, at most 25.
+SEARCH_DIRECTORY_SQL = f"""
+WITH {MART_CTES},
+uo AS (SELECT * FROM form_owner WHERE {strip_ws('accession_number')} IN (SELECT accession_number FROM mart)),
+names AS (
+  SELECT upper({strip_ws('rptownername')}) AS name_upper, min({strip_ws('rptownername')}) AS name
+  FROM uo WHERE {strip_ws('rptownername')} <> '' GROUP BY 1
+),
+details AS (
+  SELECT upper({strip_ws('rptownername')}) AS name_upper, min(rptownercik) AS cik,
+    min(CASE WHEN {strip_ws('rptowner_relationship')} <> '' THEN rptowner_relationship END) AS role,
+    min(NULLIF({strip_ws('rptowner_title')}, '')) AS title
+  FROM uo WHERE {strip_ws('rptownername')} <> '' AND {strip_ws('rptownercik')} <> '' GROUP BY 1
+),
+insiders AS (
+  SELECT n.name_upper, n.name, d.cik, d.role, d.title FROM names n LEFT JOIN details d USING (name_upper)
+  ORDER BY n.name_upper LIMIT 25000
+),
+stocks AS (
+  SELECT {upper_trim('symbol')} AS ticker, min({strip_ws('security')}) AS company,
+    min({strip_ws('gics_sector')}) AS sector
+  FROM constituent WHERE {upper_trim('symbol')} <> '' GROUP BY 1
+),
+entries AS (
+  SELECT 0 AS kind_order, 'stock' AS kind, ticker AS key, company AS label,
+    upper(concat_ws(' ', ticker, company, sector)) AS haystack FROM stocks
+  UNION ALL
+  SELECT 1, 'insider', name_upper, name, upper(concat_ws(' ', name, role, title, cik)) FROM insiders
+)
+SELECT kind, key, label FROM entries WHERE contains(haystack, 'GROUP') ORDER BY kind_order, key LIMIT 25
+"""

@@ -239,3 +239,31 @@ WITH RECURSIVE {signal_ctes(f"symbol = {_FIRST_VENDOR_SYMBOL}")}
 SELECT date, coalesce(open, 0) AS open, coalesce(high, 0) AS high, coalesce(low, 0) AS low,
   coalesce(close, 0) AS close, sma200, macd, macd_signal, macd_hist FROM entries
 """
+
+REFRESH_PRICE_SIGNALS_SQL = f"""
+WITH RECURSIVE {signal_ctes()}
+SELECT symbol, date, close, sma200, macd, macd_signal, macd_hist, pre_signal FROM entries
+WHERE open IS NOT NULL OR close IS NOT NULL
+"""
+
+UPSERT_PRICE_BARS_SQL = """
+WITH l AS (
+  SELECT symbol, date, arg_max({'open': open, 'high': high, 'low': low, 'close': close, 'volume': volume},
+    loaded_at) AS b, max(loaded_at) AS loaded_at
+  FROM price_bar GROUP BY symbol, date
+)
+SELECT symbol, date, b.open AS open, b.high AS high, b.low AS low, b.close AS close, b.volume AS volume, loaded_at
+FROM l
+"""
+
+RANK_CLUSTERS_SQL = (
+    clusters_sql(limit=None)
+    + f""",
+{LATEST_BARS_CTE.strip()},
+closes AS (SELECT symbol, arg_max(close, date) AS last_close FROM bars WHERE close IS NOT NULL GROUP BY symbol)
+SELECT c.symbol_norm, c.week, c.filings, c.insiders, c.first_trade, c.last_trade, c.last_filing, c.value,
+  c.implied_price, l.last_close, (l.last_close - c.implied_price) / c.implied_price * 100 AS return_pct,
+  coalesce(c.implied_price > 0 AND l.last_close < c.implied_price - 1e-9, false) AS below_cost
+FROM clusters c LEFT JOIN closes l ON replace({upper_trim('c.symbol_norm')}, '.', '-') = l.symbol
+"""
+)
