@@ -209,3 +209,33 @@ SELECT 'form_submission' AS "table", CAST(count(*) AS BIGINT) AS rows FROM form_
 UNION ALL SELECT 'form_owner', CAST(count(*) AS BIGINT) FROM form_owner
 UNION ALL SELECT 'form_line', CAST(count(*) AS BIGINT) FROM form_line
 """
+
+# The configured checks: NULL keys, negative numbers, and accessions repeated after
+# one submission is kept per accession (in the dimension and in the filing fact).
+QUALITY_REPORT_SQL = f"""
+WITH dim AS (
+  SELECT accession_number FROM (
+    SELECT accession_number, row_number() OVER (PARTITION BY accession_number ORDER BY coalesce(year, -1) DESC) AS rn
+    FROM form_submission) WHERE rn = 1
+),
+fact AS (
+  SELECT DISTINCT {strip_ws('accession_number')} AS accession_number FROM form_submission
+  WHERE {strip_ws('accession_number')} <> ''
+),
+c AS (
+  SELECT 1 AS pos, 'sub_acc_not_null' AS "check", count(*) FILTER (WHERE accession_number IS NULL) AS failures
+    FROM form_submission
+  UNION ALL SELECT 2, 'owner_cik_not_null', count(*) FILTER (WHERE rptownercik IS NULL) FROM form_owner
+  UNION ALL SELECT 3, 'line_key_not_null', count(*) FILTER (WHERE nonderiv_trans_sk IS NULL) FROM form_line
+  UNION ALL SELECT 4, 'line_shares_non_negative', count(*) FILTER (WHERE {parse_number('trans_shares')} < 0)
+    FROM form_line
+  UNION ALL SELECT 5, 'line_price_non_negative', count(*) FILTER (WHERE {parse_number('trans_pricepershare')} < 0)
+    FROM form_line
+  UNION ALL SELECT 6, 'dim_acc_unique', (SELECT count(*) FROM (
+    SELECT accession_number FROM dim WHERE accession_number IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 7, 'fact_acc_unique', (SELECT count(*) FROM (
+    SELECT accession_number FROM fact GROUP BY 1 HAVING count(*) > 1))
+)
+SELECT "check", CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status, CAST(failures AS BIGINT) AS failures
+FROM c ORDER BY pos
+"""
