@@ -278,9 +278,11 @@ def transactions_page(
         rows = rows.filter(F.lower(F.col("issuer_gics_sector")) == F.lit(sector.lower()))
     rows = filter_value_band(rows, notional(), min_value, max_value)
     total = rows.agg(F.count(F.lit(1)).alias("n")).scalar()
+    # Trade date with missing dates last; then filing date ascending, missing first
+    # (the usual ascending order); the accession makes the order total.
     order = [
         F.col("trans_date").asc_nulls_last(),
-        F.col("filing_date").asc_nulls_last(),
+        F.col("filing_date").asc_nulls_first(),
         F.col("accession_number").asc_nulls_last(),
     ]
     head = rows.orderBy(*order).limit(page * size).select(

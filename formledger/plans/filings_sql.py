@@ -211,7 +211,7 @@ TRANSACTIONS_PAGE_SQL = f"""
 WITH {MART_CTES},
 rows_ AS (SELECT * FROM mart WHERE transaction_type IS NOT NULL),
 numbered AS (
-  SELECT row_number() OVER (ORDER BY trans_date NULLS LAST, filing_date NULLS LAST, accession_number) AS row_num, *
+  SELECT row_number() OVER (ORDER BY trans_date NULLS LAST, filing_date NULLS FIRST, accession_number) AS row_num, *
   FROM rows_
 )
 SELECT CAST(row_num AS BIGINT) AS row_num, accession_number, symbol_norm, trans_date, filing_date, transaction_type,
