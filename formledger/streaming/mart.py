@@ -1,9 +1,24 @@
-"""Keep the filing mart current as raw filing rows land, rebuilding only touched filings."""
+"""Keep the filing mart current as raw filing rows land, rebuilding only touched filings.
+
+One stream carries the new rows of all three raw filing tables, each packed with
+its table name and trimmed accession. Every micro-batch
+
+1. stores its rows under its own epoch folder and records which accessions it
+   saw (both overwritten on replay, so a replayed batch changes nothing);
+2. looks the touched accessions up in that index, reads only the epoch folders
+   holding their rows (partition pruning), and rebuilds their mart rows;
+3. replaces those rows in the stored mart, rewriting only the year partitions
+   involved, and checks the rewritten partitions.
+
+A change of the constituent list rebuilds the whole mart from every stored epoch.
+No watermark is used: a late filing simply touches its accession again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formledger import catalog
 from formledger.functions import strip_ws
@@ -15,23 +30,34 @@ from formledger.session import ensure_checkpoint_dir
 from formledger.sources import tables
 
 
-def _touched_stream(spark: SparkSession, landing: dict[str, str]) -> DataFrame:
-    streams = []
+def _landed_stream(spark: SparkSession, landing: dict[str, str]) -> tuple[DataFrame, dict[str, T.StructType]]:
+    """New rows of the three tables as (table, trimmed accession, row as JSON), with each table's schema."""
+    schemas, streams = {}, []
     for name in catalog.FILING_TABLES:
         schema = spark.read.parquet(landing[name]).schema
+        schemas[name] = schema
         s = spark.readStream.schema(schema).parquet(landing[name])
-        streams.append(s.select(strip_ws(F.col("accession_number")).alias("accession_number")))
-    return streams[0].unionByName(streams[1]).unionByName(streams[2])
+        streams.append(
+            s.select(
+                F.lit(name).alias("tbl"),
+                strip_ws(F.col("accession_number")).alias("accession_number"),
+                F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()])).alias("row"),
+            )
+        )
+    return streams[0].unionByName(streams[1]).unionByName(streams[2]), schemas
 
 
-def _rebuild(spark: SparkSession, landing: dict[str, str], constituents: DataFrame, touched: DataFrame | None) -> DataFrame:
-    raw = {n: spark.read.parquet(landing[n]) for n in catalog.FILING_TABLES}
-    if touched is not None:
-        keys = broadcast_if_small(touched)
-        raw = {
-            n: df.join(keys, strip_ws(df["accession_number"]) == keys["accession_number"], "left_semi")
-            for n, df in raw.items()
-        }
+def _unpack(rows: DataFrame, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+    """Stored packed rows back to the three raw tables under their own schemas."""
+    out = {}
+    for name, schema in schemas.items():
+        r = rows.filter(F.col("tbl") == name).select(F.from_json("row", schema).alias("r"))
+        out[name] = r.select("r.*")
+    return out
+
+
+def _rebuild(rows: DataFrame, schemas: dict[str, T.StructType], constituents: DataFrame) -> DataFrame:
+    raw = _unpack(rows, schemas)
     return build_mart(raw[catalog.SUBMISSION], raw[catalog.OWNER], raw[catalog.LINE], constituents)
 
 
@@ -43,18 +69,41 @@ def _constituents_changed(spark: SparkSession, constituents: DataFrame, target:
     return not (current.exceptAll(seen).isEmpty() and seen.exceptAll(current).isEmpty())
 
 
-def refresh_batch(spark: SparkSession, touched: DataFrame, landing: dict[str, str], constituents: DataFrame, target: str) -> None:
-    """Replace the mart rows of the touched accessions (all rows when constituents changed)."""
-    mart_path = f"{target}/mart"
+def refresh_batch(
+    spark: SparkSession, batch: DataFrame, epoch: int, schemas: dict[str, T.StructType], constituents: DataFrame, target: str
+) -> None:
+    """Store one micro-batch of raw rows and replace the mart rows of the accessions it touches."""
+    mart_path, rows_path, index_path = f"{target}/mart", f"{target}/rows", f"{target}/accessions"
+    batch.write.mode("overwrite").parquet(f"{rows_path}/epoch={epoch}")
+    touched = (
+        spark.read.parquet(f"{rows_path}/epoch={epoch}")
+        .select("accession_number")
+        .filter(F.col("accession_number").isNotNull())
+        .distinct()
+    )
+    touched.write.mode("overwrite").parquet(f"{index_path}/epoch={epoch}")
+    touched = spark.read.parquet(f"{index_path}/epoch={epoch}").select("accession_number")
+
     stored = tables.read_or_none(spark, mart_path)
-    touched = touched.filter(F.col("accession_number").isNotNull()).distinct().checkpoint(eager=True)
     rewritten_years = None  # None: the whole mart was rebuilt
     if stored is None or _constituents_changed(spark, constituents, target):
-        tables.rewrite_table(_rebuild(spark, landing, constituents, None), mart_path, ["trans_year"])
+        every_row = spark.read.parquet(rows_path).filter(F.col("epoch") <= epoch)
+        tables.rewrite_table(_rebuild(every_row, schemas, constituents), mart_path, ["trans_year"])
         tables.rewrite_table(dim_company(constituents), f"{target}/constituents_seen")
     else:
-        fresh = _rebuild(spark, landing, constituents, touched).checkpoint(eager=True)
         keys = broadcast_if_small(touched)
+        # The epochs holding any row of a touched accession: a short list of integers.
+        epochs = [
+            r.epoch
+            for r in spark.read.parquet(index_path)
+            .filter(F.col("epoch") <= epoch)
+            .join(keys, "accession_number", "left_semi")
+            .select("epoch")
+            .distinct()
+            .collect()
+        ]
+        rows = spark.read.parquet(rows_path).filter(F.col("epoch").isin(epochs)).join(keys, "accession_number", "left_semi")
+        fresh = _rebuild(rows, schemas, constituents).checkpoint(eager=True)
         old_years = stored.join(keys, "accession_number", "left_semi").select("trans_year")
         # Materialised before the mart files are replaced; a handful of calendar years.
         years = old_years.unionByName(fresh.select("trans_year")).distinct().checkpoint(eager=True)
@@ -91,9 +140,9 @@ def stream_mart_refresh(
 ) -> DataFrame:
     """Run the refresh over everything landed so far and return the stored mart."""
     ensure_checkpoint_dir(spark)
+    stream, schemas = _landed_stream(spark, landing)
     query = (
-        _touched_stream(spark, landing)
-        .writeStream.foreachBatch(lambda df, epoch: refresh_batch(spark, df, landing, constituents, target))
+        stream.writeStream.foreachBatch(lambda df, epoch: refresh_batch(spark, df, epoch, schemas, constituents, target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

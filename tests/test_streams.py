@@ -66,3 +66,24 @@ def test_price_stream_with_restart_equals_full_refresh(spark, small_dir, tmp_pat
     streamed = stream_price_signals(spark, f"{root}/landing", f"{root}/store", f"{root}/checkpoint")
     full = prices.price_signals(spark, small_dir)
     _same(streamed, full, ["symbol", "date"], tol_cols=("close", "sma200", "macd", "macd_signal", "macd_hist"))
+
+
+def test_mart_stream_joins_rows_of_one_filing_across_batches(spark, small_dir, tmp_path):
+    # Submissions land first, their owners and lines in a later batch, then some lines again.
+    root = str(tmp_path)
+    landing = {n: f"{root}/landing/{n}" for n in catalog.FILING_TABLES}
+    raw = {n: catalog.read_table(spark, small_dir, n) for n in catalog.FILING_TABLES}
+    constituents = catalog.read_table(spark, small_dir, catalog.CONSTITUENT)
+    raw[catalog.SUBMISSION].write.parquet(landing[catalog.SUBMISSION])
+    raw[catalog.OWNER].limit(0).write.parquet(landing[catalog.OWNER])
+    raw[catalog.LINE].limit(0).write.parquet(landing[catalog.LINE])
+    args = (spark, landing, constituents, f"{root}/store", f"{root}/checkpoint")
+    first = stream_mart_refresh(*args)
+    assert first.filter(F.col("line_count") > 0).count() == 0
+    raw[catalog.OWNER].write.mode("append").parquet(landing[catalog.OWNER])
+    raw[catalog.LINE].write.mode("append").parquet(landing[catalog.LINE])
+    stream_mart_refresh(*args)
+    raw[catalog.LINE].limit(50).write.mode("append").parquet(landing[catalog.LINE])
+    streamed = stream_mart_refresh(*args)
+    batch = filings.filing_mart(spark, small_dir)
+    _same(streamed.select(*batch.columns), batch, ["accession_number"])
