@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from formledger import catalog
@@ -11,6 +13,9 @@ from formledger.streaming.mart import stream_mart_refresh
 from formledger.streaming.prices import stream_price_signals
 
 
+MART_DOUBLES = ("shares_acquired", "shares_disposed", "est_acquire_value", "est_dispose_value")
+
+
 def _same(a, b, keys, tol_cols=()):
     assert a.count() == b.count()
     cols = [c for c in a.columns if c not in keys]
@@ -18,14 +23,18 @@ def _same(a, b, keys, tol_cols=()):
     bad = F.lit(False)
     for c in cols:
         if c in tol_cols:
-            bad = bad | ~F.equal_null(F.col(f"a.{c}").isNull(), F.col(f"b.{c}").isNull())
-            bad = bad | (F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) > 1e-9)
+            # Sums of doubles depend on row order, so compare them to a relative tolerance.
+            x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
+            bad = bad | ~F.equal_null(x.isNull(), y.isNull())
+            bad = bad | (F.abs(x - y) > 1e-9 * F.greatest(F.lit(1.0), F.abs(x), F.abs(y)))
         else:
             bad = bad | ~F.equal_null(F.col(f"a.{c}"), F.col(f"b.{c}"))
     assert diff.filter(bad).count() == 0
 
 
-def test_filing_stream_with_restart_equals_batch_ingest(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_filing_stream_with_restart_equals_batch_ingest(spark, request, folder, tmp_path):
+    small_dir = request.getfixturevalue(folder)
     root = str(tmp_path)
     docs = catalog.read_table(spark, small_dir, catalog.FILING_TEXT)
     index_lines = catalog.read_table(spark, small_dir, catalog.INDEX_LINE)
@@ -41,7 +50,9 @@ def test_filing_stream_with_restart_equals_batch_ingest(spark, small_dir, tmp_pa
     _same(streamed, batch, ["accession_number"])
 
 
-def test_mart_stream_with_restart_equals_batch_mart(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_mart_stream_with_restart_equals_batch_mart(spark, request, folder, tmp_path):
+    small_dir = request.getfixturevalue(folder)
     root = str(tmp_path)
     landing = {n: f"{root}/landing/{n}" for n in catalog.FILING_TABLES}
     raw = {n: catalog.read_table(spark, small_dir, n) for n in catalog.FILING_TABLES}
@@ -53,7 +64,7 @@ def test_mart_stream_with_restart_equals_batch_mart(spark, small_dir, tmp_path):
         df.filter(F.col("year").isNull()).write.mode("append").parquet(landing[n])
     streamed = stream_mart_refresh(spark, landing, constituents, f"{root}/store", f"{root}/checkpoint")
     batch = filings.filing_mart(spark, small_dir)
-    _same(streamed.select(*batch.columns), batch, ["accession_number"])
+    _same(streamed.select(*batch.columns), batch, ["accession_number"], tol_cols=MART_DOUBLES)
 
 
 def test_price_stream_with_restart_equals_full_refresh(spark, small_dir, tmp_path):
@@ -86,4 +97,4 @@ def test_mart_stream_joins_rows_of_one_filing_across_batches(spark, small_dir, t
     raw[catalog.LINE].limit(50).write.mode("append").parquet(landing[catalog.LINE])
     streamed = stream_mart_refresh(*args)
     batch = filings.filing_mart(spark, small_dir)
-    _same(streamed.select(*batch.columns), batch, ["accession_number"])
+    _same(streamed.select(*batch.columns), batch, ["accession_number"], tol_cols=MART_DOUBLES)
