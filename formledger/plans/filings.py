@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger import catalog
-from formledger.operators import analytics, dims, rollups
+from formledger.operators import analytics, dims, directory, rollups, trades
 from formledger.operators.mart import build_mart, publish_columns, universe_owners
 
 # The day the dashboard-style queries are evaluated on when no ``as_of`` is given:
@@ -166,8 +166,6 @@ DEFAULT_DIRECTORY_SEARCH = "group"
 
 
 def search_directory(spark: SparkSession, base: str, text: str | None = DEFAULT_DIRECTORY_SEARCH) -> DataFrame:
-    from formledger.operators import directory, trades
-
     stocks = trades.stock_directory(
         catalog.read_table(spark, base, catalog.CONSTITUENT), catalog.read_table(spark, base, catalog.PRICE_BAR)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formledger import catalog
 from formledger.functions import clean_text, digits_to_long, normalize_flag, parse_sec_date, upper_trim
 from formledger.operators import dims, lines, quality, upkeep
-from formledger.operators.mart import MART_COLUMNS, build_mart, universe_owners
+from formledger.operators.mart import MART_COLUMNS, build_mart, filing_fact, universe_owners
 from formledger.session import work_dir
 from formledger.sources import tables
 
@@ -56,8 +56,6 @@ def quality_report(spark: SparkSession, base: str, fail_on_error: bool = False)
     raw = _raw(spark, base)
     subs, owners, line_rows = raw[catalog.SUBMISSION], raw[catalog.OWNER], raw[catalog.LINE]
     dim = dims.dim_submission(subs)
-    from formledger.operators.mart import filing_fact
-
     fact = filing_fact(subs, line_rows, owners)
     parts = [
         quality.null_counts(subs, {"sub_acc_not_null": "accession_number"}),
