@@ -10,12 +10,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formledger.llm import language_id, piece_encoding, quality, token_counts, token_store, toxicity
+from formledger.llm import (
+    decontamination,
+    hamming_index,
+    jaccard_join,
+    language_id,
+    piece_encoding,
+    quality,
+    token_counts,
+    token_store,
+    toxicity,
+    url_filter,
+)
 from formledger.llm.tables import map_batches, read_table, remainder
 from formledger.session import work_dir
 
 
-def _tokenizer(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
     """A file of the folder that ``TOKENIZER_DIR`` names, read here and sent to the tasks."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
@@ -50,7 +61,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Each document's SentencePiece ids and the text that they decode to."""
     docs = read_table(spark, base, "documents", "doc_id", "text")
-    model = _tokenizer("piece_bpe_32k.model")
+    model = tokenizer_file("piece_bpe_32k.model")
     encoded = docs.select("doc_id", piece_encoding.encode_pieces(spark, F.col("text"), model).alias("ids"))
     return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", piece_encoding.decode_pieces(spark, F.col("ids"), model).alias("text"))
 
@@ -58,7 +69,7 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds 2,048 tokens."""
     docs = read_table(spark, base, "documents", "doc_id", "text")
-    counts = token_counts.count_tokens(docs, _tokenizer("word_bpe_49k.json").decode())
+    counts = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json").decode())
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
 
 
@@ -66,7 +77,7 @@ def stored_documents(spark: SparkSession, base: str) -> DataFrame:
     """Write every document's token ids to a store, read it back, and describe what it holds."""
     docs = read_table(spark, base, "documents", "doc_id", "text")
     path = work_dir(spark, "tokens")
-    token_store.write_tokens(docs, _tokenizer("word_bpe_49k.json").decode(), f"{path}/store", end_id=2)
+    token_store.write_tokens(docs, tokenizer_file("word_bpe_49k.json").decode(), f"{path}/store", end_id=2)
 
     def make():
         return lambda batch: {
@@ -77,3 +88,42 @@ def stored_documents(spark: SparkSession, base: str) -> DataFrame:
         }
 
     return map_batches(token_store.read_documents(spark, f"{path}/store"), "doc_id long, start long, n_tokens long, ids_crc32 long", make)
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's component of near copies: three-word shingles, nine tenths in common."""
+    return jaccard_join.shingle_components(read_table(spark, base, "documents", "doc_id", "text"), width=3, percent=90)
+
+
+#: Hosts and paths to keep or drop before the list of hosts is asked.
+RULES = [
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to keep each web page, by its url."""
+    return url_filter.judge_urls(read_table(spark, base, "pages", "page_id", "url"), RULES, url_filter.unwanted_host(F.col("host")))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    return hamming_index.nearest(read_table(spark, base, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document stands in the benchmark: runs of ten words in common."""
+    docs, items = (read_table(spark, base, t, c, "text") for t, c in (("documents", "doc_id"), ("benchmark", "item_id")))
+    found = decontamination.find_contamination(docs, items)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

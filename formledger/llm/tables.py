@@ -29,7 +29,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def map_batches(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], dict | None]]) -> DataFrame:
     """Turn each Arrow batch into columns. ``make`` runs once a task and returns the
     function for its batches; that returns the values by column name, or None for no rows."""
-    names = [f.split()[0] for f in schema.split(", ")]
+    names = [f.split()[0] for f in schema.split(", ")]  # fields are parted by a comma and a space
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = make()
