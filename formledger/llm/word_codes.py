@@ -51,25 +51,30 @@ class WordCodes(dict):
         self._pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if word >= _OLD_SCRIPTS_END or max(word) >= _OLD_SCRIPTS_END:
+        if not word.isascii() and max(word) >= _OLD_SCRIPTS_END:
             code = self._whole(word)
+        elif word.isalpha():
+            return self._piece(word, self)
+        elif word[-1] in ".," and word[:-1].isalpha():
+            code = self._piece(word[:-1], self) + self._piece(word[-1], self)
         else:
-            code = b"".join([self._piece(p) for p in self._pattern.findall(word)])
+            code = b"".join([self._piece(p, self._pieces) for p in self._pattern.findall(word)])
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = code
         return code
 
-    def _piece(self, piece: str) -> bytes:
-        code = self._pieces.get(piece)
+    def _piece(self, piece: str, known: dict[str, bytes]) -> bytes:
+        """The ids of a pre-token, which ``known`` remembers."""
+        code = known.get(piece)
         if code is None:
             text = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self._letters)
             code = array(self.dtype.char, [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
             if len(piece) <= CACHED_LENGTH:
-                if len(self._pieces) >= CACHED_WORDS:
-                    self._pieces.clear()
-                self._pieces[piece] = code
+                if len(known) >= CACHED_WORDS:
+                    known.clear()
+                known[piece] = code
         return code
 
     def _whole(self, text: str) -> bytes:
