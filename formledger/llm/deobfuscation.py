@@ -30,6 +30,7 @@ for _i in range(26):
 
 _SIGNS = re.escape("".join(STANDS_FOR))
 _DISGUISED = re.compile(rf"[{_SIGNS}]+[^\W\d_]|[^\W\d_][0-9@$|+]|([^\W\d_])\1\1| |(?<=\w)[.*_-](?=\w)")
+_LAST_LETTER = re.compile(r"[^\W\d_]([$@+])$")
 _APART = re.compile(r" \w \w(?: \w)+(?= )")
 
 
@@ -98,6 +99,9 @@ def apart_letters(text: str) -> list[str]:
 def restored(token: str, costs: list) -> str:
     """The likeliest reading of a lower-case token or of a run of letters apart.
 
-    Marks around it go. A token whose lattice has a single path is returned as it stands."""
+    Marks around it go, but a single sign at its end may stand for a letter. A token whose
+    lattice has a single path is returned as it stands."""
+    last = _LAST_LETTER.search(token)
     token = token.lstrip(".,;:!?'\"()[]{}<>#%&*-_|=/\\~^+").rstrip(".,;:!?'\"()[]{}<>#%&*-_|=/\\~^+$@")
+    token += last[1] if last and token else ""
     return likeliest(token, costs) if _DISGUISED.search(token) and not token.isdigit() else token

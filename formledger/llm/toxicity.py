@@ -68,21 +68,24 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.offset + self.weights[list(signs)].sum(), -30, 30))))
 
 
-def _fit(rows: list[tuple[list[int], int]], size: int) -> tuple[np.ndarray, float]:
-    """Weights and offset of a regularised logistic regression on sets of signs."""
+def _fit(rows: list[tuple[list[int], int]], size: int, steps: int = 600, rate: float = 0.05) -> tuple[np.ndarray, float]:
+    """Weights and offset of a slightly regularised logistic regression on sets of signs, with Adam."""
     if not rows:
         return np.zeros(size), 0.0
-    has, label = np.zeros((len(rows), size), dtype=np.float32), np.array([r[1] for r in rows], dtype=np.float32)
-    for i, (signs, _) in enumerate(rows):
-        has[i, signs] = 1
-    weights, offset = np.zeros(size), float(np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)))
-    velocity, speed = np.zeros(size), 0.0
-    for _ in range(400):
-        error = 1 / (1 + np.exp(-np.clip(has @ weights + offset, -30, 30))) - label
-        velocity = 0.9 * velocity - 0.5 * (has.T @ error / np.sqrt(len(rows)) / 10 + 0.002 * weights)
-        speed = 0.9 * speed - 0.5 * error.mean()
-        weights, offset = weights + velocity, offset + speed
-    return weights, offset
+    label = np.array([r[1] for r in rows], dtype=float)
+    # Every row has one more sign, whose weight is the offset.
+    row = np.repeat(np.arange(len(rows)), [len(signs) + 1 for signs, _ in rows])
+    sign = np.concatenate([[*signs, size] for signs, _ in rows]).astype(np.int64)
+    penalty = np.append(np.full(size, 1e-4), 0)
+    weights, first, second = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
+    weights[size] = np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5))
+    for step in range(1, steps + 1):
+        error = (1 / (1 + np.exp(-np.clip(np.bincount(row, weights[sign]), -30, 30))) - label) / len(rows)
+        slope = np.bincount(sign, error[row], size + 1) + penalty * weights
+        first += 0.1 * (slope - first)
+        second += 0.001 * (slope**2 - second)
+        weights -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    return weights[:size], float(weights[size])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, corpus: DataFrame, documents: int = LEARNED_DOCUMENTS) -> ToxicityModel:
