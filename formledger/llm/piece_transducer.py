@@ -17,18 +17,59 @@ import functools
 import re
 from array import array
 
+import ahocorasick
 import numpy as np
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
-#: Text units that a worker remembers, and the longest it remembers; a full cache starts anew.
-CACHED_UNITS = 500_000
+#: Text units and pairs of pieces that a worker remembers; a full cache starts anew.
+CACHED_UNITS, CACHED_PAIRS = 150_000, 200_000
+#: The longest unit that it remembers.
 CACHED_LENGTH = 64
 
 _MODEL = sentencepiece_model_pb2.ModelProto
 _PIECE = _MODEL.SentencePiece
 
 
+class _Arcs(dict):
+    """For each beginning of a piece, the pieces that it begins with, longest first; then
+    byte fallback, as an empty piece, if its first character is no piece."""
+
+    def __init__(self, pieces: dict[str, int]):
+        super().__init__()
+        self._pieces = pieces
+
+    def __missing__(self, start: str) -> list[str]:
+        found = [start[:n] for n in range(len(start), 0, -1) if start[:n] in self._pieces]
+        self[start] = found if start[:1] in self._pieces else [*found, ""]
+        return self[start]
+
+
+class _Apart(dict):
+    """Whether the arc for a piece after another costs nothing, rather than infinitely much."""
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__()
+        self._scores = scores
+
+    def _merged(self, text: str) -> list[str]:
+        """The pieces of a short text by byte-pair merging: best score first, then leftmost."""
+        parts = list(text)
+        while True:
+            joins = [(-self._scores[j], k) for k, j in enumerate(map("".join, zip(parts, parts[1:]))) if j in self._scores]
+            if not joins:
+                return parts
+            _, k = min(joins)
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= CACHED_PAIRS:
+            self.clear()
+        # Nothing merges with bytes.
+        self[pair] = known = not pair[1] or self._merged("".join(pair)) == [p for p in pair if p]
+        return known
+
+
 class PieceTransducer(dict):
     """Ids, as 32-bit integers, of each unit of text seen so far.
 
@@ -47,59 +88,46 @@ class PieceTransducer(dict):
         self._pieces = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == _PIECE.NORMAL}
         if any(MARK in p.lstrip(MARK) or "\n" in p for p in self._pieces):
             raise ValueError("only models whose pieces stay inside a word are supported")
-        self._scores = {p.piece: p.score for p in spec.pieces if p.type == _PIECE.NORMAL}
+        self._arcs = _Arcs(self._pieces)
+        self._apart = _Apart({p.piece: p.score for p in spec.pieces if p.type == _PIECE.NORMAL})
         self._bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == _PIECE.BYTE}
         self._longest = max(map(len, self._pieces))
+        self._trie = ahocorasick.Automaton()
+        for piece in self._pieces:
+            self._trie.add_word(piece, None)
         self._units = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
-        self._apart: dict[tuple[str, str], bool] = {}
         written = {i: p.encode().replace(MARK.encode(), b" ") for p, i in self._pieces.items()}
         written |= {i: bytes([b]) for b, i in self._bytes.items()}
         self._written = [written.get(i, b"") for i in range(len(spec.pieces))]
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text by byte-pair merging: best score first, then leftmost."""
-        parts = list(text)
-        while True:
-            joins = [(-self._scores[j], k) for k, j in enumerate(map("".join, zip(parts, parts[1:]))) if j in self._scores]
-            if not joins:
-                return parts
-            _, k = min(joins)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-
-    def _stay_apart(self, last: str, piece: str) -> bool:
-        """Whether the arc for ``piece`` after ``last`` costs nothing, rather than infinitely much."""
-        if len(self._apart) >= CACHED_UNITS:
-            self._apart.clear()
-        known = self._merged(last + piece) == ([last, piece] if last else [piece])
-        self._apart[last, piece] = known
-        return known
-
     def __missing__(self, unit: str) -> bytes:
         """The shortest path through one unit.
 
-        Merging a text has one result, so only one arc of finite cost leads to each place:
-        the first one found is the best, and byte fallback is needed only where no piece fits."""
-        apart, pieces = self._apart, self._pieces
-        lasts, begins = [""], [0]  # the piece that ends at each place, and where it began
-        for end in range(1, len(unit) + 1):
-            for start in range(max(0, end - self._longest), end):
-                piece = unit[start:end]
-                if piece in pieces:
-                    last = lasts[start]
-                    known = apart.get((last, piece))
-                    if self._stay_apart(last, piece) if known is None else known:
-                        break
+        Merging a text has one result, so only one path of finite cost leads to each place.
+        The search follows the longest arc first, returns from places that lead nowhere and
+        doesn't enter them again. Byte fallback is needed only where no piece fits."""
+        apart, arcs, longest, begun = self._apart, self._arcs, self._longest, self._trie.longest_prefix
+        path, closed, at = [""], set(), 0
+        ahead = unit[:longest]
+        open_arcs = [iter(arcs[ahead[: begun(ahead)]])]
+        while at < len(unit):
+            for piece in open_arcs[-1]:
+                end = at + (len(piece) or 1)
+                if end not in closed and apart[path[-1], piece]:
+                    path.append(piece)
+                    at = end
+                    ahead = unit[at : at + longest]
+                    open_arcs.append(iter(arcs[ahead[: begun(ahead)]]))
+                    break
             else:
-                start, piece = end - 1, ""  # nothing merges with bytes
-            lasts.append(piece)
-            begins.append(start)
+                closed.add(at)
+                open_arcs.pop()
+                at -= len(path.pop()) or 1
         ids: list[int] = []
-        end = len(unit)
-        while end:
-            start, piece = begins[end], lasts[end]
-            ids += [pieces[piece]] if piece else [self._bytes[b] for b in reversed(unit[start:end].encode())]
-            end = start
-        ids.reverse()
+        at = 0
+        for piece in path[1:]:
+            ids += [self._pieces[piece]] if piece else [self._bytes[b] for b in unit[at].encode()]
+            at += len(piece) or 1
         code = array("i", ids).tobytes()
         if len(unit) <= CACHED_LENGTH:
             if len(self) >= CACHED_UNITS:

@@ -23,7 +23,7 @@ LEARNED_DOCUMENTS = 10_000
 #: Telling words that the classifier keeps, and toxic documents that must have each.
 TELLING, LEAST_SEEN = 600, 4
 #: Tokens that a task remembers; when full, the cache starts anew.
-_CACHED = 400_000
+_CACHED = 100_000
 
 
 def word_signs(word: str) -> list[str]:
