@@ -38,9 +38,8 @@ def clean_text(c: Column) -> Column:
 
 
 def digits_to_long(c: Column) -> Column:
-    """Keep the digits of an identifier and read them as an integer; NULL if none."""
-    digits = F.regexp_replace(c, r"[^0-9]", "")
-    return F.when(F.length(digits).between(1, 18), digits.cast("long"))
+    """Keep the digits of an identifier and read them as an integer; NULL if none or too large."""
+    return F.regexp_replace(c, r"[^0-9]", "").try_cast("long")
 
 
 def normalize_flag(c: Column) -> Column:

@@ -171,7 +171,8 @@ def cluster_breakdown(mart: DataFrame, owners: DataFrame, side: str, ticker: str
 
 
 def breakdown_rows(slice_: DataFrame, owners: DataFrame, side: str) -> DataFrame:
-    """One row per filing of ``slice_`` and distinct owner CIK: trimmed name, role
+    """One row per filing of ``slice_`` and distinct owner CIK, compared as a number and
+    returned in its smallest stored spelling: trimmed name, role
     (trimmed title, else the relationship's role type), trade date and side value.
 
     The slice is one issuer-week, usually a handful of filings; adaptive execution
@@ -186,7 +187,9 @@ def breakdown_rows(slice_: DataFrame, owners: DataFrame, side: str) -> DataFrame
         strip_ws(F.col("rptownername")).alias("owner_name"),
         F.coalesce(title, relationship_role(clean_relationship(F.col("rptowner_relationship")))).alias("role"),
     )
-    per_owner = owner_rows.join(sel, "accession_number").groupBy("accession_number", "owner_cik").agg(
+    same_owner = F.coalesce(digits_to_long(F.col("owner_cik")).cast("string"), "owner_cik")
+    per_owner = owner_rows.join(sel, "accession_number").groupBy("accession_number", same_owner.alias("owner")).agg(
+        F.min("owner_cik").alias("owner_cik"),
         F.min("owner_name").alias("owner_name"),
         F.min("role").alias("role"),
         F.first("trans_date").alias("trans_date"),
@@ -453,8 +456,9 @@ def distinct_owners(owners: DataFrame) -> DataFrame:
 INSIDER_DIRECTORY_CAP = 25_000
 
 
-def insider_directory(mart: DataFrame, owners: DataFrame, cap: int = INSIDER_DIRECTORY_CAP) -> DataFrame:
-    """Insiders named in mart filings with one CIK, role and title each, by upper-cased name."""
+def insider_directory(mart: DataFrame, owners: DataFrame, cap: int | None = INSIDER_DIRECTORY_CAP) -> DataFrame:
+    """Insiders named in mart filings with one CIK, role and title each, by upper-cased name;
+    without a ``cap``, all of them."""
     uo = universe_owners(owners, mart)
     name = strip_ws(F.col("rptownername"))
     names = (
@@ -474,7 +478,7 @@ def insider_directory(mart: DataFrame, owners: DataFrame, cap: int = INSIDER_DIR
         )
     )
     out = names.join(details, "name_upper", "left").select("name_upper", "name", "cik", "role", "title")
-    return out.orderBy("name_upper").limit(cap)
+    return out if cap is None else out.orderBy("name_upper").limit(cap)
 
 
 # Sort keys of the transaction table: column expression and whether it is text.

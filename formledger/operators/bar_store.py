@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger.operators import indicators
-from formledger.operators.joins import broadcast_if_small
 from formledger.operators.upkeep import upsert
 from formledger.sources import tables
 
@@ -53,7 +52,7 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, history_days:
     tables.rewrite_partitions(merge_raw(stored_raw, batch), raw_path, ["year"])
 
     # One row per symbol the batch touches; broadcast only behind a row-count check.
-    first_changed = broadcast_if_small(batch.groupBy("symbol").agg(F.min("date").alias("first_changed")))
+    first_changed = batch.groupBy("symbol").agg(F.min("date").alias("first_changed"))
     stored_bars = spark.read.parquet(raw_path)
     if history_days is None:
         history = stored_bars.join(first_changed, "symbol", "left_semi")
@@ -61,7 +60,7 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, history_days:
         start = F.date_sub("first_changed", history_days)
         history = stored_bars.join(first_changed, "symbol").filter(F.col("date") >= start).drop("first_changed")
     fresh = (
-        indicators.with_signals(indicators.with_macd(indicators.latest_bars(history)))
+        indicators.indicators(history)
         .join(first_changed, "symbol")
         .filter(F.col("date") >= F.col("first_changed"))
     )

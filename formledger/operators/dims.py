@@ -54,7 +54,8 @@ def relationship_role(relationship: Column) -> Column:
 
 
 def clean_relationship(relationship: Column) -> Column:
-    return F.coalesce(F.nullif(strip_ws(relationship), F.lit("")), F.lit("Unknown"))
+    """The relationship as stored, or ``Unknown`` if it is blank."""
+    return F.when(strip_ws(relationship) != "", relationship).otherwise(F.lit("Unknown"))
 
 
 def owner_roles(owners: DataFrame) -> DataFrame:

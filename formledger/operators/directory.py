@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESULT_CAP = 25
-NO_TERM_CAP = 8
-
 
 def combined_directory(stocks: DataFrame, insiders: DataFrame) -> DataFrame:
     """Stocks (by ticker) then insiders (by upper name), with the text each is searched on."""
@@ -28,8 +25,9 @@ def combined_directory(stocks: DataFrame, insiders: DataFrame) -> DataFrame:
     return s.unionByName(i)
 
 
-def search_directory(directory: DataFrame, text: str | None) -> DataFrame:
-    """Entries containing any upper-cased term; the first 25 in directory order, or 8 with no terms."""
+def search_directory(directory: DataFrame, text: str | None, limit: int | None = None) -> DataFrame:
+    """Entries containing any upper-cased term, or every entry without terms, in directory
+    order; ``limit`` keeps only the first ones."""
     terms = [t.upper() for t in (text or "").split() if t.strip()]
     rows = directory
     if terms:
@@ -37,5 +35,5 @@ def search_directory(directory: DataFrame, text: str | None) -> DataFrame:
         for t in terms:
             hit = hit | F.col("haystack").contains(F.lit(t))
         rows = rows.filter(hit)
-    cap = RESULT_CAP if terms else NO_TERM_CAP
-    return rows.orderBy("kind_order", "key").limit(cap).select("kind", "key", "label")
+    found = rows.orderBy("kind_order", "key")
+    return (found if limit is None else found.limit(limit)).select("kind", "key", "label")

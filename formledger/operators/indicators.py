@@ -3,8 +3,8 @@
 Every indicator is computed per symbol in date order. Re-sent copies of a bar are
 first collapsed by an aggregate on (symbol, date) that combines map-side, so even
 a symbol with a flood of copies reaches the per-symbol steps as one row per
-trading day. Those de-duplicated bars are then hash-partitioned by symbol once,
-and the grouped EMA pass and the window frames reuse that partitioning. One
+trading day. The window frames then partition those de-duplicated bars by symbol,
+and the grouped EMA pass reuses that partitioning. One
 symbol's history is a few thousand bars at most, so the per-symbol work fits a
 task.
 """
@@ -30,38 +30,15 @@ CROSS_BARS = 3
 CROSS_EPS = 4e-6
 HISTORY_DAYS = 420
 
-INDICATOR_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("macd", T.DoubleType()),
-        T.StructField("macd_signal", T.DoubleType()),
-        T.StructField("macd_hist", T.DoubleType()),
-    ]
-)
-
-
-def by_symbol(bars: DataFrame) -> DataFrame:
-    """Hash-partition bars by symbol so every per-symbol step shares one shuffle."""
-    return bars.repartition("symbol")
-
-
 def latest_bars(bars: DataFrame) -> DataFrame:
     """One row per (symbol, date): the row loaded last; NaN and infinities become NULL.
 
-    Copies combine map-side before the shuffle on (symbol, date); the result is
-    then partitioned by symbol for the per-symbol steps. Rows tied on ``loaded_at``
+    Copies combine map-side before the shuffle on (symbol, date). Rows tied on ``loaded_at``
     are ranked by their values, so the pick never depends on row order.
     """
     latest = bars.groupBy("symbol", "date").agg(
         F.max(F.struct("loaded_at", *PRICE_COLUMNS, "volume")).alias("b")
     )
-    latest = by_symbol(latest)
     return latest.select(
         "symbol",
         "date",
@@ -95,8 +72,12 @@ def _macd_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     slow = close.ewm(span=EMA_SLOW, adjust=False).mean()
     line = fast - slow
     signal = line.ewm(span=EMA_SIGNAL, adjust=False).mean()
-    pdf = pdf.assign(macd=line, macd_signal=signal, macd_hist=line - signal)
-    return pdf[[f.name for f in INDICATOR_SCHEMA.fields]]
+    hist = line - signal
+    # A cross needs the bar before it and a full window of histogram values with a clear dip or peak.
+    before, last = hist.shift(), hist.rolling(CROSS_BARS, min_periods=CROSS_BARS)
+    up = (before <= 0) & (line > signal) & (line < 0) & (signal < 0) & (last.min() < -CROSS_EPS)
+    down = (before >= 0) & (line < signal) & (line > 0) & (signal > 0) & (last.max() > CROSS_EPS)
+    return pdf.assign(macd=line, macd_signal=signal, macd_hist=hist, cross=up.astype("int64") - down.astype("int64"))
 
 
 # The grouped pandas function travels to executors by value, so executors need
@@ -105,60 +86,45 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def with_macd(latest: DataFrame) -> DataFrame:
-    """MACD(12, 26, 9) per symbol in one grouped pass over each symbol's bars."""
-    cols = [f.name for f in INDICATOR_SCHEMA.fields if f.name not in ("macd", "macd_signal", "macd_hist")]
-    out = latest.select(*cols).groupBy("symbol").applyInPandas(_macd_frame, INDICATOR_SCHEMA)
-    return out.select(
-        *cols, *[finite_or_null(F.col(c)).alias(c) for c in ("macd", "macd_signal", "macd_hist")]
-    )
+    """Add MACD(12, 26, 9) and its ``cross`` signal, in one grouped pass over each symbol's bars."""
+    latest = latest.drop("loaded_at")
+    found = "macd double, macd_signal double, macd_hist double, cross long"
+    schema = T.StructType([*latest.schema.fields, *T.StructType.fromDDL(found).fields])
+    out = latest.groupBy("symbol").applyInPandas(_macd_frame, schema)
+    return out.withColumns({c: finite_or_null(F.col(c)) for c in ("macd", "macd_signal", "macd_hist")})
 
 
 def _w(lo: int) -> Window:
     return Window.partitionBy("symbol").orderBy("date").rowsBetween(lo, 0)
 
 
-def with_signals(bars: DataFrame) -> DataFrame:
-    """Add sma200, trend, cross and pre_signal to bars that already carry MACD columns."""
-    order = Window.partitionBy("symbol").orderBy("date")
-    sma_frame = _w(1 - SMA_BARS)
-    out = bars.withColumn(
+def with_trend(latest: DataFrame) -> DataFrame:
+    """Add the 200-bar average ``sma200`` and whether open and close kept to one side of it."""
+    sma_frame, trend_frame = _w(1 - SMA_BARS), _w(1 - TREND_BARS)
+    out = latest.withColumn(
         "sma200",
         F.when(F.count("close").over(sma_frame) == SMA_BARS, F.avg("close").over(sma_frame)),
     )
     above = F.coalesce((F.col("open") > F.col("sma200")) & (F.col("close") > F.col("sma200")), F.lit(False))
     below = F.coalesce((F.col("open") < F.col("sma200")) & (F.col("close") < F.col("sma200")), F.lit(False))
-    trend_frame = _w(1 - TREND_BARS)
-    hist_frame = _w(1 - CROSS_BARS)
-    out = out.withColumn(
+    return out.withColumn(
         "trend",
         F.when(F.count_if(above).over(trend_frame) == TREND_BARS, F.lit(1))
         .when(F.count_if(below).over(trend_frame) == TREND_BARS, F.lit(-1))
         .otherwise(F.lit(0))
         .cast("long"),
     )
-    prev_line = F.lag("macd").over(order)
-    prev_sig = F.lag("macd_signal").over(order)
-    full = F.count("macd_hist").over(hist_frame) == CROSS_BARS
-    line, sig = F.col("macd"), F.col("macd_signal")
-    up = (prev_line <= prev_sig) & (line > sig) & (line < 0) & (sig < 0) & full & (
-        F.min("macd_hist").over(hist_frame) < -CROSS_EPS
-    )
-    down = (prev_line >= prev_sig) & (line < sig) & (line > 0) & (sig > 0) & full & (
-        F.max("macd_hist").over(hist_frame) > CROSS_EPS
-    )
-    out = out.withColumn(
-        "cross",
-        F.when(F.coalesce(up, F.lit(False)), F.lit(1)).when(F.coalesce(down, F.lit(False)), F.lit(-1)).otherwise(F.lit(0)).cast("long"),
-    )
-    return out.withColumn(
-        "pre_signal",
-        F.when((F.col("trend") == F.col("cross")) & (F.col("trend") != 0), F.col("trend")).otherwise(F.lit(0)).cast("long"),
-    )
 
 
 def indicators(bars: DataFrame) -> DataFrame:
-    """All indicators over raw bars: latest row per bar, MACD, SMA200 and the signals."""
-    return with_signals(with_macd(latest_bars(bars)))
+    """All indicators over raw bars: latest row per bar, SMA200, MACD and the signals.
+
+    The window functions come first: the grouped pass then finds the bars already
+    partitioned by symbol, so they are shuffled on it once."""
+    return with_macd(with_trend(latest_bars(bars))).withColumn(
+        "pre_signal",
+        F.when((F.col("trend") == F.col("cross")) & (F.col("trend") != 0), F.col("trend")).otherwise(F.lit(0)).cast("long"),
+    )
 
 
 SIGNAL_COLUMNS = ["symbol", "date", "close", "sma200", "macd", "macd_signal", "macd_hist", "pre_signal"]

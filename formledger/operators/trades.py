@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from formledger.functions import strip_ws, upper_trim
 from formledger.operators.indicators import clean_price_bars, index_symbol, latest_close, vendor_symbol
-from formledger.operators.joins import broadcast_if_small
 
 
 def implied_trade_price(mart: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def transaction_returns(mart: DataFrame, bars: DataFrame) -> DataFrame:
     """Each filing's implied price against its symbol's latest close, in percent."""
     closes = latest_close(bars).select(F.col("symbol").alias("__vendor"), "last_close")
     priced = implied_trade_price(mart).withColumn("__vendor", vendor_symbol(F.col("symbol_norm")))
-    joined = priced.join(broadcast_if_small(closes), "__vendor", "left")
+    joined = priced.join(closes, "__vendor", "left")
     ret = F.when(F.col("price") != 0, (F.col("last_close") - F.col("price")) / F.col("price") * 100)
     return joined.select("accession_number", "price", "last_close", ret.alias("return_pct"))
 
@@ -29,7 +28,7 @@ def cluster_returns(clusters: DataFrame, bars: DataFrame, below_cost_only: bool
     """Each cluster's implied price against the latest close; optionally only those below cost."""
     closes = latest_close(bars).select(F.col("symbol").alias("__vendor"), "last_close")
     keyed = clusters.withColumn("__vendor", vendor_symbol(F.col("symbol_norm")))
-    joined = keyed.join(broadcast_if_small(closes), "__vendor", "left")
+    joined = keyed.join(closes, "__vendor", "left")
     ip = F.col("implied_price")
     out = joined.select(
         "symbol_norm",
@@ -77,7 +76,7 @@ def align_to_trading_day(mart: DataFrame, bars: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.max_by("close", "date").alias("last_close"),
     )
-    t = _trades(mart).join(broadcast_if_small(ends), "symbol")
+    t = _trades(mart).join(ends, "symbol")
     t = t.join(days, ["symbol", "trans_date"], "left")
     early = F.col("trans_date") <= F.col("first_date")
     late = F.col("trans_date") > F.col("last_date")

@@ -148,9 +148,8 @@ def transaction_metrics(spark: SparkSession, base: str) -> DataFrame:
     return analytics.transaction_metrics(mart(spark, base))
 
 
-def annotate_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, limit: int | None = 50) -> DataFrame:
-    """Annotate the buy clusters that ``insider_clusters`` reports (its top ``limit``
-    by value; ``limit=None`` annotates every cluster)."""
+def annotate_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, limit: int | None = None) -> DataFrame:
+    """Annotate every buy cluster, or only the ``limit`` largest by value."""
     m = mart(spark, base)
     o = owners(spark, base)
     clusters = analytics.insider_clusters(m, o, "buy", limit=limit)
@@ -165,9 +164,12 @@ def rank_transactions(spark: SparkSession, base: str, key: str = "value", direct
 DEFAULT_DIRECTORY_SEARCH = "group"
 
 
-def search_directory(spark: SparkSession, base: str, text: str | None = DEFAULT_DIRECTORY_SEARCH) -> DataFrame:
+def search_directory(
+    spark: SparkSession, base: str, text: str | None = DEFAULT_DIRECTORY_SEARCH, limit: int | None = None
+) -> DataFrame:
+    """Stocks and insiders that the text names; the whole directory is searched."""
     stocks = trades.stock_directory(
         catalog.read_table(spark, base, catalog.CONSTITUENT), catalog.read_table(spark, base, catalog.PRICE_BAR)
     )
-    insiders = analytics.insider_directory(mart(spark, base), owners(spark, base))
-    return directory.search_directory(directory.combined_directory(stocks, insiders), text)
+    insiders = analytics.insider_directory(mart(spark, base), owners(spark, base), cap=None)
+    return directory.search_directory(directory.combined_directory(stocks, insiders), text, limit)

@@ -154,7 +154,7 @@ _CEO = "regexp_matches(o.rptowner_title, '\\bceo\\b|chief executive', 'i')"
 _CFO = "regexp_matches(o.rptowner_title, '\\bcfo\\b|chief financial', 'i')"
 
 ANNOTATE_CLUSTERS_SQL = (
-    clusters_sql()
+    clusters_sql(limit=None)
     + f""",
 members AS (SELECT s.accession_number, s.symbol_norm, s.week FROM side s JOIN clusters c USING (symbol_norm, week)),
 flags AS (
@@ -421,7 +421,6 @@ details AS (
 ),
 insiders AS (
   SELECT n.name_upper, n.name, d.cik, d.role, d.title FROM names n LEFT JOIN details d USING (name_upper)
-  ORDER BY n.name_upper LIMIT 25000
 ),
 stocks AS (
   SELECT {upper_trim('symbol')} AS ticker, min({strip_ws('security')}) AS company,
@@ -434,5 +433,5 @@ entries AS (
   UNION ALL
   SELECT 1, 'insider', name_upper, name, upper(concat_ws(' ', name, role, title, cik)) FROM insiders
 )
-SELECT kind, key, label FROM entries WHERE contains(haystack, 'GROUP') ORDER BY kind_order, key LIMIT 25
+SELECT kind, key, label FROM entries WHERE contains(haystack, 'GROUP') ORDER BY kind_order, key
 """

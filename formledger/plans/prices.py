@@ -11,7 +11,7 @@ from formledger import catalog
 from formledger.operators import analytics, bar_store, indicators, trades, upkeep
 from formledger.plans.filings import mart, owners
 from formledger.session import ensure_checkpoint_dir, work_dir
-from formledger.sources import tables
+from formledger.sources import reference_files, tables
 
 # Default window of the windowed indicator refresh: the last full calendar year of bars.
 DEFAULT_WINDOW = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
@@ -30,7 +30,7 @@ def latest_close(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sma200(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.indicators(bars(spark, base)).select("symbol", "date", "sma200")
+    return indicators.with_trend(indicators.latest_bars(bars(spark, base))).select("symbol", "date", "sma200")
 
 
 def macd(spark: SparkSession, base: str) -> DataFrame:
@@ -40,11 +40,11 @@ def macd(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trend_signal(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.indicators(bars(spark, base)).select("symbol", "date", "trend")
+    return indicators.with_trend(indicators.latest_bars(bars(spark, base))).select("symbol", "date", "trend")
 
 
 def macd_cross_signal(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.indicators(bars(spark, base)).select("symbol", "date", "cross")
+    return indicators.with_macd(indicators.latest_bars(bars(spark, base))).select("symbol", "date", "cross")
 
 
 def entry_signals(spark: SparkSession, base: str) -> DataFrame:
@@ -144,3 +144,14 @@ def rank_clusters(spark: SparkSession, base: str, key: str = "return", direction
         "symbol_norm", "week", "filings", "insiders", "first_trade", "last_trade", "last_filing", "value",
         "implied_price", "last_close", "return_pct", "below_cost",
     )
+
+
+def read_price_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Bars of all staged bar files, with the file that sent each."""
+    return reference_files.staged_price_bars(spark.read.parquet(catalog.table_path(base, "bar_file")))
+
+
+def unpivot_price_panel(spark: SparkSession, base: str) -> DataFrame:
+    """The vendor's wide price panel as one row per constituent and date."""
+    panel = spark.read.parquet(catalog.table_path(base, "price_panel"))
+    return reference_files.panel_price_bars(panel, catalog.read_table(spark, base, catalog.CONSTITUENT))

@@ -86,7 +86,8 @@ def dedupe_latest(spark: SparkSession, base: str, target: str | None = None) ->
 def load_bulk(spark: SparkSession, bulk: dict[str, DataFrame], target: str) -> DataFrame:
     """Load archive rows into the raw tables under ``target``: one row per key, latest
     archive year first, NULL keys rejected. Existing rows at ``target`` take part in
-    the de-duplication, so rerunning a load changes nothing."""
+    the de-duplication, so rerunning a load changes nothing. The counts are those of this
+    load's own rows, whatever the target held before."""
     parts = []
     for name, keys in upkeep.FILING_KEYS.items():
         rows_in = bulk[name]
@@ -95,7 +96,7 @@ def load_bulk(spark: SparkSession, bulk: dict[str, DataFrame], target: str) -> D
         combined = rows_in if existing is None else existing.unionByName(rows_in.select(*existing.columns))
         kept, _rejected = upkeep.keyed_dedupe(combined, keys)
         tables.rewrite_table(kept, path)
-        parts.append(upkeep.load_counts(name, rows_in, spark.read.parquet(path)))
+        parts.append(upkeep.load_counts(name, rows_in, upkeep.keyed_dedupe(rows_in, keys)[0]))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

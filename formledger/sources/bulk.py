@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formledger.operators.joins import broadcast_if_small
 
 HEADER_START = "ACCESSION_NUMBER"
 # Members of the archive that are loaded, by raw table.
@@ -45,7 +44,7 @@ def parse_tsv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     names = F.transform("names", lambda n: F.upper(F.coalesce(n, F.lit(""))))
     body = lines.filter(~is_header & (F.regexp_replace("line", r"[\r\s]", "") != ""))
-    rows = body.join(broadcast_if_small(headers), "source").select(
+    rows = body.join(headers, "source").select(
         "source", names.alias("names"), F.split(F.regexp_replace("line", r"\r$", ""), "\t", -1).alias("fields")
     )
     rows = rows.filter(F.size("fields") == F.size("names")).select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formledger.functions import finite_or_null, strip_ws
+from formledger.functions import finite_or_null, strip_ws, upper_trim
 
 CONSTITUENT_COLUMNS = [
     "symbol", "security", "gics_sector", "gics_sub_industry", "headquarters_location", "date_added", "cik", "founded",
@@ -77,6 +77,33 @@ def read_price_bars(spark: SparkSession, path: str) -> DataFrame:
                      F.col("_metadata.file_modification_time").alias("loaded_at"))
 
 
+STAGED_BAR = (
+    "symbol string, date date, year bigint, open double, high double, low double, close double, volume bigint, "
+    "SMA200 double, pre_signal bigint, MACD_12_26_9 double, MACDs_12_26_9 double, MACDh_12_26_9 double"
+)
+
+
+def staged_price_bars(files: DataFrame) -> DataFrame:
+    """Every bar of staged JSON-lines files (file_name, modified_at, text), with its file's name and time.
+
+    The types are fixed, so a column that is null in a whole file keeps its type; absent fields are null."""
+    lines = files.select("file_name", "modified_at", F.explode(F.split("text", "\n")).alias("line"))
+    bars = lines.filter(strip_ws(F.col("line")) != "").withColumn("bar", F.from_json("line", STAGED_BAR))
+    return bars.select("bar.*", F.col("file_name").alias("source_file"), "modified_at")
+
+
+def panel_price_bars(panel: DataFrame, constituents: DataFrame) -> DataFrame:
+    """One row per constituent and date of a vendor's panel (bar_date, and quotes as a list of structs).
+
+    Vendors write class shares with a hyphen, the index with a dot. NaN and infinite values become null."""
+    symbol = upper_trim(F.col("symbol"))
+    symbols = constituents.select(symbol.alias("symbol")).filter(F.col("symbol") != "").distinct()
+    quotes = panel.select(F.col("bar_date").alias("date"), F.explode("quotes").alias("q"))
+    found = quotes.join(symbols, F.col("q.ticker") == F.translate("symbol", ".", "-"))
+    value = {f.lower(): finite_or_null(F.col(f"q.{f}")) for f in PANEL_FIELDS}
+    return found.select("symbol", "date", *[v.cast("bigint" if k == "volume" else "double").alias(k) for k, v in value.items()])
+
+
 PANEL_FIELDS = ["Open", "High", "Low", "Close", "Volume"]
 
 

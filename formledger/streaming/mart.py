@@ -24,7 +24,6 @@ from formledger import catalog
 from formledger.functions import strip_ws
 from formledger.operators import quality
 from formledger.operators.dims import dim_company
-from formledger.operators.joins import broadcast_if_small
 from formledger.operators.mart import MART_COLUMNS, build_mart
 from formledger.session import ensure_checkpoint_dir
 from formledger.sources import tables
@@ -69,6 +68,12 @@ def _constituents_changed(spark: SparkSession, constituents: DataFrame, target:
     return not (current.exceptAll(seen).isEmpty() and seen.exceptAll(current).isEmpty())
 
 
+def _rebuild_mart(rows: DataFrame, schemas: dict[str, T.StructType], constituents: DataFrame, target: str) -> None:
+    """Write the whole mart anew, then note the constituents that it was built for."""
+    tables.rewrite_table(_rebuild(rows, schemas, constituents), f"{target}/mart", ["trans_year"])
+    tables.rewrite_table(dim_company(constituents), f"{target}/constituents_seen")
+
+
 def refresh_batch(
     spark: SparkSession, batch: DataFrame, epoch: int, schemas: dict[str, T.StructType], constituents: DataFrame, target: str
 ) -> None:
@@ -87,11 +92,9 @@ def refresh_batch(
     stored = tables.read_or_none(spark, mart_path)
     rewritten_years = None  # None: the whole mart was rebuilt
     if stored is None or _constituents_changed(spark, constituents, target):
-        every_row = spark.read.parquet(rows_path).filter(F.col("epoch") <= epoch)
-        tables.rewrite_table(_rebuild(every_row, schemas, constituents), mart_path, ["trans_year"])
-        tables.rewrite_table(dim_company(constituents), f"{target}/constituents_seen")
+        _rebuild_mart(spark.read.parquet(rows_path).filter(F.col("epoch") <= epoch), schemas, constituents, target)
     else:
-        keys = broadcast_if_small(touched)
+        keys = touched
         # The epochs holding any row of a touched accession: a short list of integers.
         epochs = [
             r.epoch
@@ -138,7 +141,9 @@ def refresh_batch(
 def stream_mart_refresh(
     spark: SparkSession, landing: dict[str, str], constituents: DataFrame, target: str, checkpoint: str
 ) -> DataFrame:
-    """Run the refresh over everything landed so far and return the stored mart."""
+    """Run the refresh over everything landed so far and return the stored mart.
+
+    Changed constituents rebuild the mart even if no new rows have landed."""
     ensure_checkpoint_dir(spark)
     stream, schemas = _landed_stream(spark, landing)
     query = (
@@ -148,4 +153,6 @@ def stream_mart_refresh(
         .start()
     )
     query.awaitTermination()
+    if tables.exists(spark, f"{target}/rows") and _constituents_changed(spark, constituents, target):
+        _rebuild_mart(spark.read.parquet(f"{target}/rows"), schemas, constituents, target)
     return spark.read.parquet(f"{target}/mart").select(*MART_COLUMNS)
