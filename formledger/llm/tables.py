@@ -62,3 +62,24 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) ->
     known = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     found = known.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label"))
     return found.select("text", F.col("label").cast("int").alias("label"))
+
+
+def different_labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """(text, label) of up to ``rows`` different labelled texts, each once however many documents have it.
+
+    Otherwise a text with many copies would outweigh all others in a classifier that counts
+    documents. A text takes the label that most of its documents have, or 1 if as many have
+    either. As in ``labelled_texts``, one text is used for each id, and the choice is the same in every run."""
+    named = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
+    known = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.col("text").isNotNull())
+    chosen = (
+        known.groupBy("doc_id")
+        .agg(F.min("text_hash").alias("text_hash"))
+        .join(named, "doc_id")
+        .groupBy("text_hash")
+        .agg((F.avg("label") >= 0.5).cast("int").alias("label"))
+        .orderBy("text_hash")
+        .limit(rows)
+    )
+    found = known.join(F.broadcast(chosen), "text_hash").groupBy("text_hash").agg(F.min("text").alias("text"), F.max("label").alias("label"))
+    return found.select("text", "label")

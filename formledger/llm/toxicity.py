@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formledger.llm.deobfuscation import apart_letters, character_costs, restored
-from formledger.llm.tables import labelled_texts, map_batches, stored
+from formledger.llm.tables import different_labelled_texts, map_batches, stored
 
-#: Labelled documents that the classifier is fitted on.
+#: Different labelled texts that the classifier is fitted on.
 LEARNED_DOCUMENTS = 10_000
-#: Telling words that the classifier keeps, and toxic documents that must have each.
+#: Telling words that the classifier keeps, and different toxic texts that must have each.
 TELLING, LEAST_SEEN = 600, 4
 #: Tokens that a task remembers; when full, the cache starts anew.
 _CACHED = 100_000
@@ -89,11 +89,11 @@ def _fit(rows: list[tuple[list[int], int]], size: int, steps: int = 600, rate: f
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, corpus: DataFrame, documents: int = LEARNED_DOCUMENTS) -> ToxicityModel:
-    """Fit on up to ``documents`` of the labelled ``docs`` (doc_id, text); ``labels`` has doc_id, toxic.
+    """Fit on up to ``documents`` different texts of the labelled ``docs`` (doc_id, text); ``labels`` has doc_id, toxic.
 
     The character model that restores words is learned from every text of ``corpus`` (text)."""
     costs = character_costs(corpus).tolist()
-    known = stored(labelled_texts(docs, labels, "toxic", documents), "toxicity")
+    known = stored(different_labelled_texts(docs, labels, "toxic", documents), "toxicity")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signs = _Signs(None, costs)

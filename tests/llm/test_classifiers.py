@@ -1,6 +1,7 @@
 """Language, toxicity and quality of held-out documents, and of odd ones."""
 
 import os
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,21 @@ def test_small_and_odd_rows(spark):
         assert all((of[i] >= 0.5) == (i in high) for i in [*range(1, 40), *range(100, 140)])
 
 
+def test_copies_of_a_long_toxic_text(spark):
+    """Made-up rows: a third are copies of one toxic text, whose many ordinary words no other text has."""
+    ordinary = " ".join(map("".join, product(("bo", "ka", "mi", "ru", "te", "lo", "sha", "ven", "dor"), repeat=3)))
+    copied = f"{ordinary} scoundrel"
+    good = [f"The boat number {i} of the {('miller', 'painter')[i % 2]} passes the old bridge." for i in range(60)]
+    bad = [f"The boat number {i} of the {('nitwit', 'scoundrel')[i % 2]} passes the old bridge." for i in range(20)]
+    docs = documents(spark, list(enumerate([*good, *bad, *[copied] * 40])))
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(120)], "doc_id long, toxic int")
+    # The last copy is labelled wrongly; most of them decide.
+    labels = labels.withColumn("toxic", F.when(F.col("doc_id") == 119, 0).otherwise(F.col("toxic")))
+    score = toxicity_score(F.col("text"), learn_toxicity(docs, labels, docs))
+    found = {r["doc_id"]: r["found"] for r in docs.select("doc_id", score.alias("found")).collect()}
+    assert [i for i in range(120) if (found[i] >= 0.5) != (i >= 60)] == []
+
+
 def test_without_labels_or_documents(spark):
     docs, labels = small(spark)
     for table, known in ((docs, labels.limit(0)), (no_documents(spark), labels)):
