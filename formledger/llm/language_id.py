@@ -77,9 +77,11 @@ def learn_profiles(docs: DataFrame, texts: int = LEARNED_TEXTS) -> Profiles:
     """Learn from ``docs`` (text, lang). Rows without text or language are left out.
 
     Of each language, about ``texts`` different texts are read, chosen by their hash, so that
-    neither a very common language nor a text with many copies costs more than others."""
+    neither a very common language nor a text with many copies costs more than others. A
+    language with no more than ``texts`` different ones is learned from all of them."""
     known = docs.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    different = known.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not sizes:
         return Profiles([], np.empty(0, np.int64), np.empty((0, 0), np.int64))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, texts / n)))

@@ -104,3 +104,14 @@ def test_languages_of_odd_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
     nothing = learn_profiles(spark.createDataFrame([], "text string, lang string"))
     assert documents(spark, [(1, "text")]).select(identify_language(F.col("text"), nothing).alias("f")).first()["f"]["lang_pred"] == "und"
+
+
+def test_language_with_few_texts_and_many_copies(spark):
+    """A language whose rows are nearly all copies is still learned from all of its texts."""
+    german = [f"das haus {i} und der garten der stadt" for i in range(20)]
+    rows = [("the house and the garden of the town", "en")] + [(t, "de") for t in german]
+    copies = spark.range(400_000).select(F.lit(german[0]).alias("text"), F.lit("de").alias("lang"))
+    once = learn_profiles(spark.createDataFrame(rows, "text string, lang string"))
+    found = learn_profiles(spark.createDataFrame(rows, "text string, lang string").unionByName(copies))
+    assert found.languages == once.languages == ["de", "en"]
+    assert found.codes.tolist() == once.codes.tolist() and found.ranks.tolist() == once.ranks.tolist()
