@@ -23,6 +23,9 @@ from formledger.llm.tables import stored
 BITS, SUBSTRING = 128, 8
 #: Vectors that the rotations are learned from.
 LEARNED_VECTORS = 20_000
+#: The least radius searched without a given one, the share of true neighbours that it must
+#: hold among the learned vectors, and the queries that this is measured on.
+LEAST_RADIUS, HELD, PROBES = 60, 0.99, 500
 #: Rows and queries that one task compares at a time.
 ROWS, QUERIES = 16_384, 4_096
 
@@ -72,6 +75,20 @@ def learn_codes(vectors: np.ndarray, longest: float, rounds: int = 30) -> Coder:
     return Coder(longest, mean, np.concatenate(found, axis=1)[:, :BITS])
 
 
+def learn_radius(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, coder: Coder, k: int) -> int:
+    """The radius that holds nearly all of the ``k`` true neighbours that queries have among the vectors.
+
+    Where vectors share a strong direction, the codes of true neighbours differ in more bits.
+    In a larger table neighbours are closer, so a radius learned from a sample is wide enough."""
+    codes, apart = coder.rows(vectors).view(np.uint64), [np.empty(0, int)]
+    for query_id, query, code in zip(query_ids, queries, coder.queries(queries).view(np.uint64)):
+        others = np.flatnonzero(ids != query_id)
+        best = others[np.argsort(-(vectors[others] @ query))[:k]]
+        apart.append(np.bitwise_count(codes[best] ^ code).sum(axis=1))
+    apart = np.concatenate(apart)
+    return max(LEAST_RADIUS, int(np.ceil(np.quantile(apart, HELD)))) if len(apart) else LEAST_RADIUS
+
+
 def _lookup(codes: np.ndarray, radius: int) -> np.ndarray:
     """For each substring and value, a bitmap of the rows whose substring is near enough to it."""
     substrings, near = codes.shape[1], radius // codes.shape[1]
@@ -114,13 +131,14 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(flat), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, radius: int = 60) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, radius: int | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found for each query, ties to the smaller id.
 
     ``vectors`` has vec_id and embedding; ``is_query`` chooses the queries among its rows. Vectors
     that are null or zero, or hold a null or a number that isn't finite, take no part, nor do those
     of another length than most. Of several vectors with one id, the smallest counts. Other columns are
-    ignored. Rows and queries are compared in blocks of fixed size."""
+    ignored. Rows and queries are compared in blocks of fixed size. Without ``radius``, one is
+    learned from the vectors."""
     usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("embedding", lambda x: x != 0)
     known = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable)
     lengths = known.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -131,7 +149,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, radius: int = 60)
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     n, n_queries, longest = known.agg(F.count("*"), F.count(F.when(is_query, 1)), F.sqrt(F.max(square))).first()
     sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(LEARNED_VECTORS).collect()
-    coder = learn_codes(np.array([r["embedding"] for r in sample], dtype=float), longest)
+    learned = np.array([r["embedding"] for r in sample], dtype=float)
+    coder = learn_codes(learned, longest)
+    if radius is None:
+        probes = known.where(is_query).orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).collect()
+        queried = np.array([r["embedding"] for r in probes], dtype=float).reshape(-1, learned.shape[1])
+        radius = learn_radius(np.array([r["vec_id"] for r in sample]), learned, np.array([r["vec_id"] for r in probes]), queried, coder, k)
 
     def split(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         block = F.pmod(F.xxhash64(F.lit(own), "vec_id"), F.lit(blocks)).cast("int")

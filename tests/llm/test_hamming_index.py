@@ -35,6 +35,20 @@ def test_recall_and_scores(spark):
     assert total == 150 * 20 and kept / total >= 0.9
 
 
+def test_recall_with_a_strong_common_direction(spark):
+    rng = np.random.default_rng(6)
+    own = rng.normal(size=(30, 48))[rng.integers(0, 30, 3000)] + 1.5 * rng.normal(size=(3000, 48))
+    own[:, 0] = 0
+    vectors = np.sqrt(1 - 0.95**2) * own / np.linalg.norm(own, axis=1, keepdims=True)
+    vectors[:, 0] = 0.95
+    vectors = vectors.astype(np.float32)
+    found = nearest(table(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]), F.col("vec_id") % 20 == 0).toPandas()
+    score = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(score, -np.inf)
+    kept = sum(len(set(np.argsort(-score[i])[:20]) & set(rows["vec_id"])) for i, rows in found.groupby("query_id"))
+    assert kept / (150 * 20) >= 0.9
+
+
 def test_few_and_no_vectors(spark):
     few = table(spark, [(0, [1.0, 2.0]), (1, [2.0, 1.0]), (2, [-1.0, 0.5]), (3, None)])
     assert [tuple(r) for r in nearest(few, F.col("vec_id") % 20 == 0).orderBy("rank").collect()] == [(0, 1, 1, 4.0), (0, 2, 2, 0.0)]
