@@ -1,14 +1,16 @@
-"""SentencePiece encoding and decoding as the shortest path through a weighted transducer.
+"""SentencePiece encoding and decoding as a search for the only open path through a transducer.
 
-The transducer reads normalised text (spaces written as a visible mark, one put before
+The transducer reads text (spaces written as a visible mark, one put before
 the text) and writes piece ids. A state is a place in the text with the piece that ended
 there. Its arcs are every piece that the text has at that place, plus a byte fallback for
-characters that no piece has. An arc costs nothing if byte-pair merging, applied to the
-last piece and the new one together, keeps them apart, and infinitely much if merging would
-join or recut them. Byte fallback costs 1. Costs add along a path and the least total wins
-(the tropical semiring). A sequence in which merging keeps every neighbouring pair apart is
-exactly what merging the whole text gives, so the shortest path is SentencePiece's own result,
-in time linear in the text.
+characters that no piece has. An arc is open if byte-pair merging, applied to the last piece
+and the new one together, keeps them apart, and closed if merging would join or recut them.
+A sequence in which merging keeps every neighbouring pair apart is exactly what merging the
+whole text gives, so one path is open from end to end, and it is SentencePiece's own result.
+The depth-first search stops there: no costs are added up or compared.
+
+Only models that keep every character are supported (the identity normaliser). Those with a
+character map are refused.
 """
 
 from __future__ import annotations
@@ -46,7 +48,7 @@ class _Arcs(dict):
 
 
 class _Apart(dict):
-    """Whether the arc for a piece after another costs nothing, rather than infinitely much."""
+    """Whether the arc for a piece after another is open."""
 
     def __init__(self, scores: dict[str, float]):
         super().__init__()
@@ -101,9 +103,9 @@ class PieceTransducer(dict):
         self._written = [written.get(i, b"") for i in range(len(spec.pieces))]
 
     def __missing__(self, unit: str) -> bytes:
-        """The shortest path through one unit.
+        """The open path through one unit.
 
-        Merging a text has one result, so only one path of finite cost leads to each place.
+        Merging a text has one result, so only one open path leads to each place.
         The search follows the longest arc first, returns from places that lead nowhere and
         doesn't enter them again. Byte fallback is needed only where no piece fits."""
         apart, arcs, longest, begun = self._apart, self._arcs, self._longest, self._trie.longest_prefix
