@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger.llm import (
+    angular_negatives,
     decontamination,
     hamming_index,
     jaccard_join,
     language_id,
+    page_archive,
     piece_encoding,
     quality,
     token_counts,
     token_store,
     toxicity,
     url_filter,
+    vectors,
+    whitening,
 )
-from formledger.llm.tables import map_batches, read_table, remainder
+from formledger.llm.tables import map_batches, read_table, remainder, stored
 from formledger.session import work_dir
 
 
@@ -127,3 +131,49 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write every web page to WARC archives, read them back, and describe each record.
+
+    Sizes and digests of responses are taken from the payloads that were read."""
+    path = work_dir(spark, "warc")
+    page_archive.archive_pages(read_table(spark, base, "pages", "page_id", "url", "html"), path)
+    return page_archive.read_pages(spark, path).select(
+        "page_id",
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(page_archive.payload_digest(F.col("payload")), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, in steps of 1/256, with every seventh label off by one.
+
+    The wrong labels make some rows look like others' negatives, as labels of real data do."""
+    rows = read_table(spark, base, "embeddings", "vec_id", "embedding", "label")
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    return angular_negatives.mine_negatives(rows.where(finite).select("vec_id", label.alias("label"), steps.alias("x")), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's first 32 whitened components, in steps of 1/64 about a large offset."""
+    usable = vectors.usable_vectors(read_table(spark, base, "embeddings", "vec_id", "embedding"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = stored(usable.select("vec_id", steps.alias("x")), "whitening")
+    learned = whitening.learn_whitening(rows, components=32)
+    if learned is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*[F.lit(float(s)) for s in learned.shares])
+    return whitening.whiten(rows, learned).select(
+        "vec_id",
+        "component",
+        F.lit(learned.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"),
+        F.lit(whitening.identity_error(rows, learned)).alias("identity_error"),
+    )
