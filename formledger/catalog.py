@@ -14,6 +14,7 @@ FILING_TEXT = "filing_text"
 CONSTITUENT = "constituent"
 TICKER_MAP = "ticker_map"
 PRICE_BAR = "price_bar"
+BULK_ARCHIVE = "bulk_archive"
 
 FILING_TABLES = (SUBMISSION, OWNER, LINE)
 
@@ -51,9 +52,15 @@ SCHEMAS = {
         "symbol string, date date, open double, high double, low double, close double, volume bigint, "
         "loaded_at timestamp"
     ),
+    BULK_ARCHIVE: "file_name string, content binary",
 }
 
 
+def columns(name: str) -> list[str]:
+    """Column names of one raw table, in order."""
+    return [field.split()[0] for field in SCHEMAS[name].split(", ")]
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 

@@ -16,7 +16,7 @@ from formledger.functions import clean_text, digits_to_long, normalize_flag, par
 from formledger.operators import dims, lines, quality, upkeep
 from formledger.operators.mart import MART_COLUMNS, build_mart, filing_fact, universe_owners
 from formledger.session import work_dir
-from formledger.sources import tables
+from formledger.sources import bulk, tables
 
 DEFAULT_PURGE_YEAR = 2023
 DEFAULT_AUDIT_RANGE = (dt.date(2023, 1, 1), dt.date(2025, 12, 31))
@@ -116,7 +116,7 @@ def purge_filing_year(
 ) -> DataFrame:
     """Counts of a purge of one filing year; unless ``dry_run``, rewrite the tables at
     ``target`` (lines, then owners, then submissions) without the purged filings."""
-    raw = _raw(spark, base) if target is None else {n: spark.read.parquet(f"{target}/{n}") for n in upkeep.FILING_KEYS}
+    raw = _raw(spark, base) if target is None else {n: tables.read_stored(spark, f"{target}/{n}") for n in upkeep.FILING_KEYS}
     counts = upkeep.purge_counts(raw, year)
     if dry_run:
         return counts
@@ -150,26 +150,90 @@ def accession_alignment(spark: SparkSession, base: str) -> DataFrame:
     return upkeep.accession_alignment(raw[catalog.SUBMISSION], raw[catalog.OWNER], raw[catalog.LINE])
 
 
-def build_filing_mart(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Build and write the mart (partitioned by trade year, sorted by date and symbol) and
-    its owner rows, run the mart checks, and return the written mart."""
-    target = target or work_dir(spark, "filing_mart")
-    raw = catalog.Raw(spark, base)
-    mart = build_mart(raw.submissions, raw.owners, raw.lines, raw.constituents)
+def write_mart(spark: SparkSession, submissions: DataFrame, owners: DataFrame, line_rows: DataFrame, constituents: DataFrame, target: str) -> DataFrame:
+    """Replace the mart at ``target`` (by trade year, sorted by date and symbol) and its owner
+    rows, run the mart checks, and return the written mart with all its columns.
+
+    A year without filings has no folder left."""
+    mart = build_mart(submissions, owners, line_rows, constituents)
     shards = max(1, spark.sparkContext.defaultParallelism)
     ordered = mart.repartitionByRange(shards, "trans_date", "symbol_norm")
-    tables.write_table(ordered, f"{target}/mart", partition_by=["trans_year"], sort_by=["trans_date", "symbol_norm"])
-    written = spark.read.parquet(f"{target}/mart")
-    tables.write_table(universe_owners(raw.owners, written), f"{target}/mart_owners")
+    written = tables.rewrite_table(ordered, f"{target}/mart", ["trans_year"], ["trans_date", "symbol_norm"])
+    mart_owners = tables.rewrite_table(universe_owners(owners, written), f"{target}/mart_owners")
     report = quality.report(
         [
             quality.null_counts(written, {"mart_acc_not_null": "accession_number"}),
             quality.duplicate_count(written, "accession_number", "mart_acc_unique"),
-            quality.null_counts(spark.read.parquet(f"{target}/mart_owners"), {"mart_owner_cik_not_null": "rptownercik"}),
+            quality.null_counts(mart_owners, {"mart_owner_cik_not_null": "rptownercik"}),
         ]
     )
     quality.enforce(report)
-    return written.select(*MART_COLUMNS)
+    return written
+
+
+def build_filing_mart(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Build the mart from the raw tables, store it at ``target`` and return its published columns."""
+    raw = catalog.Raw(spark, base)
+    target = target or work_dir(spark, "filing_mart")
+    return write_mart(spark, raw.submissions, raw.owners, raw.lines, raw.constituents, target).select(*MART_COLUMNS)
+
+
+def stage_archives(spark: SparkSession, archives: DataFrame, target: str) -> dict[str, DataFrame]:
+    """The rows of landed archives by raw table, with all the columns that the table has.
+
+    Archives are unzipped once, to a table at ``target`` that the three results read.
+    Extracts that an archive lacks are logged as warnings."""
+    lines = bulk.archive_lines(archives)
+    lines = tables.rewrite_table(lines, f"{target}/archive_lines", ["extract"])
+    bulk.warn_of_absent_extracts(lines)
+    found = {}
+    for name, extract in bulk.EXTRACTS.items():
+        names = [c for c in catalog.columns(name) if c != "year"]
+        rows = bulk.table_rows(lines.where((F.col("extract") == extract) & F.col("header").isNotNull()), names)
+        found[name] = bulk.with_archive_year(rows).select(*catalog.columns(name))
+    return found
+
+
+# Columns of the archives' combined listing, after the extract and the year.
+ARCHIVE_COLUMNS = [
+    "accession_number", "filing_date", "period_of_report", "document_type", "issuercik", "issuername",
+    "issuertradingsymbol", "rptownercik", "rptownername", "rptowner_relationship", "rptowner_title",
+    "nonderiv_trans_sk", "trans_date", "trans_code", "trans_acquired_disp_cd", "trans_shares", "trans_pricepershare",
+    "shrs_ownd_folwng_trans",
+]
+
+
+def read_bulk_archives(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the rows of all landed archives to three raw tables at ``target``, and list them together.
+
+    Repeated rows are kept. The tables hold every column; the listing has the main ones."""
+    target = target or work_dir(spark, "bulk_archives")
+    parts = []
+    for name, rows in stage_archives(spark, catalog.read_table(spark, base, catalog.BULK_ARCHIVE), target).items():
+        written = tables.rewrite_table(rows, f"{target}/{name}")
+        listed = [F.col(c) if c in written.columns else F.lit(None).cast("string").alias(c) for c in ARCHIVE_COLUMNS]
+        parts.append(written.select(F.lit(bulk.EXTRACTS[name]).alias("extract"), "year", *listed))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def backfill_mart(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Add all landed archives to the raw filing tables stored at ``target``, then rebuild the mart there.
+
+    A target without raw tables begins with those of ``base``. Each submission keeps the row of
+    its latest archive year; owners and lines are kept once however often they were loaded. So
+    loading the same archives again changes nothing, and a load that stopped can be repeated:
+    every table is either the old one or the new one."""
+    target = target or work_dir(spark, "backfill_mart")
+    stored = {}
+    for name, landed in stage_archives(spark, catalog.read_table(spark, base, catalog.BULK_ARCHIVE), target).items():
+        before = tables.read_or_none(spark, f"{target}/{name}")
+        if before is None:
+            before = catalog.read_table(spark, base, name)
+        rows = before.unionByName(landed)
+        kept = dims.dedupe_latest(rows, upkeep.FILING_KEYS[name]) if name == catalog.SUBMISSION else rows.distinct()
+        stored[name] = tables.rewrite_table(kept, f"{target}/{name}")
+    constituents = catalog.read_table(spark, base, catalog.CONSTITUENT)
+    return write_mart(spark, *(stored[n] for n in catalog.FILING_TABLES), constituents, target).select(*MART_COLUMNS)
 
 
 def read_constituents(spark: SparkSession, base: str) -> DataFrame:

@@ -1,56 +1,88 @@
-"""Writing managed Parquet tables: full rewrites and partition rewrites.
+"""Stored Parquet tables: replaced as a whole, or partition by partition.
 
-Plain Parquet has no MERGE or DELETE, so a rewrite first checkpoints the new
-contents (to the shared checkpoint folder, which survives executor loss and cuts
-the lineage back to the files being replaced) and then overwrites the target.
-Partition rewrites use dynamic partition overwrite, so only the partitions present
-in the new data are replaced.
+A table that jobs replace as a whole is a folder of numbered versions. Writing one never
+touches the others, and it counts only once Spark has marked it complete. So a job may
+compute the new contents from the table itself, and one that stops halfway leaves the last
+complete version in place. Older versions stay until their owner deletes them.
+
+Partition rewrites use dynamic partition overwrite, so only the partitions present in the
+new data are replaced.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formledger.session import ensure_checkpoint_dir
 
+_VERSION = re.compile(r"v[0-9]{8}$")
+
+
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """The file system of ``path`` and its handle there."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, where = _folder(spark, path)
+    return fs.exists(where)
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all versions at ``path``, complete or not, oldest first."""
+    fs, where = _folder(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(where)] if fs.exists(where) else []
+    return sorted(n for n in names if _VERSION.match(n))
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if exists(spark, path) else None
+    """The last complete version of the table, or None without one.
+
+    A folder without versions is read as a plain Parquet table."""
+    versions = _versions(spark, path)
+    if not versions:
+        return spark.read.parquet(path) if exists(spark, path) else None
+    for name in reversed(versions):
+        if exists(spark, f"{path}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/{name}")
+    return None
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The last complete version of the table; its absence is an error."""
+    found = read_or_none(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return found
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-    """Write a new table, optionally partitioned, sorted within files for min/max skipping."""
+    """Write a plain table, optionally partitioned, sorted within files for min/max skipping.
+
+    What ``path`` held before goes as a whole, whichever partitions ``df`` has rows for."""
     if sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def rewrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table with ``df`` even when ``df`` is computed from that same table."""
-    ensure_checkpoint_dir(df.sparkSession)
-    write_table(df.checkpoint(eager=True), path, partition_by)
+def rewrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a stored table with ``df``, which may be computed from it, and return what was written."""
+    spark = df.sparkSession
+    last = (_versions(spark, path) or ["v00000000"])[-1]
+    version = f"{path}/v{int(last[1:]) + 1:08d}"
+    write_table(df, version, partition_by, sort_by)
+    return spark.read.schema(df.schema).parquet(version)
 
 
 def rewrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     staged = df.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)

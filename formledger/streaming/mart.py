@@ -1,22 +1,23 @@
 """Keep the filing mart current as raw filing rows land, rebuilding only touched filings.
 
-One stream carries the new rows of all three raw filing tables, each packed with
-its table name and trimmed accession. Every micro-batch
-
-1. stores its rows under its own epoch folder and records which accessions it
-   saw (both overwritten on replay, so a replayed batch changes nothing);
-2. looks the touched accessions up in that index, reads only the epoch folders
-   holding their rows (partition pruning), and rebuilds their mart rows;
-3. replaces those rows in the stored mart, rewriting only the year partitions
-   involved, and checks the rewritten partitions.
-
-A change of the constituent list rebuilds the whole mart from every stored epoch.
-No watermark is used: a late filing simply touches its accession again.
+One stream carries the new rows of all three raw filing tables, each packed with its table
+name and trimmed accession. Rows and mart are stored in buckets of the accession's hash.
+Every micro-batch
+
+1. stores its rows under its own epoch, so that a replayed batch replaces them;
+2. reads all rows of the accessions it touches, from their buckets alone, and rebuilds
+   their mart rows;
+3. writes the touched buckets of the mart anew beside the old ones, and checks them;
+4. notes which version of each bucket counts. Until then readers see the mart as it was.
+
+A change of the constituent list rebuilds the whole mart from all stored rows. No watermark
+is used: a late filing simply touches its accession again. Versions of buckets that no longer
+count stay until their owner deletes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,9 @@ from formledger.operators.mart import MART_COLUMNS, build_mart
 from formledger.session import ensure_checkpoint_dir
 from formledger.sources import tables
 
+# Buckets of a new store; a store keeps the number that it began with.
+BUCKETS = 32
+
 
 def _landed_stream(spark: SparkSession, landing: dict[str, str]) -> tuple[DataFrame, dict[str, T.StructType]]:
     """New rows of the three tables as (table, trimmed accession, row as JSON), with each table's schema."""
@@ -68,74 +72,88 @@ def _constituents_changed(spark: SparkSession, constituents: DataFrame, target:
     return not (current.exceptAll(seen).isEmpty() and seen.exceptAll(current).isEmpty())
 
 
-def _rebuild_mart(rows: DataFrame, schemas: dict[str, T.StructType], constituents: DataFrame, target: str) -> None:
-    """Write the whole mart anew, then note the constituents that it was built for."""
-    tables.rewrite_table(_rebuild(rows, schemas, constituents), f"{target}/mart", ["trans_year"])
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("accession_number"), F.lit(buckets)).cast("int")
+
+
+def _current(spark: SparkSession, target: str, before: int | None = None) -> list[tuple[int, str | None]]:
+    """The bucket numbers of the mart and where the version of each that counts lies, if it has rows.
+
+    With ``before``, as it was before that epoch. There are as many entries as buckets."""
+    if not tables.exists(spark, f"{target}/current"):
+        return []
+    noted = spark.read.parquet(f"{target}/current")
+    if before is not None:
+        noted = noted.where(F.col("epoch") < before)
+    last = noted.agg(F.max(F.struct("epoch", "revision"))).scalar()
+    return [(r.bucket, r.path) for r in noted.where(F.struct("epoch", "revision") == last).collect()]
+
+
+def _read_buckets(spark: SparkSession, current: list[tuple[int, str | None]], schema: T.StructType) -> DataFrame:
+    paths = [path for _, path in current if path]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _store(mart: DataFrame, current: list[tuple[int, str | None]], touched: list[int], buckets: int, target: str, epoch: int, revision: int) -> None:
+    """Write new versions of the ``touched`` buckets, check them, and note that they count from now on."""
+    spark, path = mart.sparkSession, f"{target}/mart/epoch={epoch}/revision={revision}"
+    spread = mart.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+    tables.write_table(spread, path, ["bucket"], ["trans_date", "symbol_norm"])
+    written = spark.read.schema(spread.schema).parquet(path)
+    # All rows of an accession lie in one bucket, so no other one needs a look.
+    checks = [
+        quality.null_counts(written, {"mart_acc_not_null": "accession_number"}),
+        quality.duplicate_count(written, "accession_number", "mart_acc_unique"),
+    ]
+    quality.enforce(quality.report(checks))
+    noted = dict(current)
+    noted |= {b: f"{path}/bucket={b}" if tables.exists(spark, f"{path}/bucket={b}") else None for b in touched}
+    rows = spark.createDataFrame(sorted(noted.items()), "bucket int, path string")
+    tables.write_table(rows.coalesce(1), f"{target}/current/epoch={epoch}/revision={revision}")
+
+
+def _rebuild_all(spark: SparkSession, schemas: dict[str, T.StructType], constituents: DataFrame, buckets: int, target: str, epoch: int, revision: int) -> None:
+    """Build the whole mart from the rows up to ``epoch``, then note the constituents that it was built for."""
+    rows = spark.read.parquet(f"{target}/rows").where(F.col("epoch") <= epoch)
+    _store(_rebuild(rows, schemas, constituents), [], list(range(buckets)), buckets, target, epoch, revision)
     tables.rewrite_table(dim_company(constituents), f"{target}/constituents_seen")
 
 
 def refresh_batch(
-    spark: SparkSession, batch: DataFrame, epoch: int, schemas: dict[str, T.StructType], constituents: DataFrame, target: str
+    spark: SparkSession,
+    batch: DataFrame,
+    epoch: int,
+    schemas: dict[str, T.StructType],
+    constituents: DataFrame,
+    target: str,
+    buckets: int = BUCKETS,
 ) -> None:
     """Store one micro-batch of raw rows and replace the mart rows of the accessions it touches."""
-    mart_path, rows_path, index_path = f"{target}/mart", f"{target}/rows", f"{target}/accessions"
-    batch.write.mode("overwrite").parquet(f"{rows_path}/epoch={epoch}")
-    touched = (
-        spark.read.parquet(f"{rows_path}/epoch={epoch}")
-        .select("accession_number")
-        .filter(F.col("accession_number").isNotNull())
-        .distinct()
-    )
-    touched.write.mode("overwrite").parquet(f"{index_path}/epoch={epoch}")
-    touched = spark.read.parquet(f"{index_path}/epoch={epoch}").select("accession_number")
-
-    stored = tables.read_or_none(spark, mart_path)
-    rewritten_years = None  # None: the whole mart was rebuilt
-    if stored is None or _constituents_changed(spark, constituents, target):
-        _rebuild_mart(spark.read.parquet(rows_path).filter(F.col("epoch") <= epoch), schemas, constituents, target)
-    else:
-        keys = touched
-        # The epochs holding any row of a touched accession: a short list of integers.
-        epochs = [
-            r.epoch
-            for r in spark.read.parquet(index_path)
-            .filter(F.col("epoch") <= epoch)
-            .join(keys, "accession_number", "left_semi")
-            .select("epoch")
-            .distinct()
-            .collect()
-        ]
-        rows = spark.read.parquet(rows_path).filter(F.col("epoch").isin(epochs)).join(keys, "accession_number", "left_semi")
-        fresh = _rebuild(rows, schemas, constituents).checkpoint(eager=True)
-        old_years = stored.join(keys, "accession_number", "left_semi").select("trans_year")
-        # Materialised before the mart files are replaced; a handful of calendar years.
-        years = old_years.unionByName(fresh.select("trans_year")).distinct().checkpoint(eager=True)
-        rewritten_years = [r.trans_year for r in years.collect()]
-        kept = stored.join(F.broadcast(years), ["trans_year"], "left_semi").join(keys, "accession_number", "left_anti")
-        new_part = kept.unionByName(fresh.select(*stored.columns)).checkpoint(eager=True)
-        emptied = years.join(new_part.select("trans_year").distinct(), ["trans_year"], "left_anti")
-        if emptied.isEmpty():
-            tables.rewrite_partitions(new_part, mart_path, ["trans_year"])
-        else:
-            # A year folder would lose all its rows; dynamic overwrite cannot clear it.
-            rest = stored.join(F.broadcast(years), ["trans_year"], "left_anti")
-            tables.rewrite_table(rest.unionByName(new_part), mart_path, ["trans_year"])
-    written = spark.read.parquet(mart_path)
-    if rewritten_years is not None:
-        # A touched filing can only be duplicated inside the year partitions this
-        # batch rewrote (its old and its new year), so only those are checked.
-        in_years = F.col("trans_year").isin([y for y in rewritten_years if y is not None])
-        if None in rewritten_years:
-            in_years = in_years | F.col("trans_year").isNull()
-        written = written.filter(in_years)
-    quality.enforce(
-        quality.report(
-            [
-                quality.null_counts(written, {"mart_acc_not_null": "accession_number"}),
-                quality.duplicate_count(written, "accession_number", "mart_acc_unique"),
-            ]
-        )
-    )
+    current = _current(spark, target, before=epoch)
+    buckets = len(current) or buckets
+    # Rows without an accession belong to no filing; they are kept in a bucket like any other.
+    tables.write_table(batch.withColumn("bucket", _bucket(buckets)).repartition("bucket"), f"{target}/rows/epoch={epoch}", ["bucket"])
+    if not current or _constituents_changed(spark, constituents, target):
+        _rebuild_all(spark, schemas, constituents, buckets, target, epoch, 0)
+        return
+    rows = spark.read.parquet(f"{target}/rows")
+    landed = rows.where((F.col("epoch") == epoch) & F.col("accession_number").isNotNull())
+    touched = [r.bucket for r in landed.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    keys = landed.select("accession_number").distinct()
+    known = rows.where((F.col("epoch") <= epoch) & F.col("bucket").isin(touched)).join(keys, "accession_number", "left_semi")
+    fresh = _rebuild(known, schemas, constituents)
+    stored = _read_buckets(spark, [entry for entry in current if entry[0] in touched], fresh.schema)
+    _store(stored.join(keys, "accession_number", "left_anti").unionByName(fresh), current, touched, buckets, target, epoch, 0)
+
+
+def read_mart(spark: SparkSession, target: str) -> DataFrame:
+    """The mart as the last completed batch left it."""
+    paths = [path for _, path in _current(spark, target) if path]
+    if not paths:
+        raise FileNotFoundError(f"no filing matches a constituent, or no batch has run, at {target}")
+    return spark.read.parquet(*paths)
 
 
 def stream_mart_refresh(
@@ -153,6 +171,11 @@ def stream_mart_refresh(
         .start()
     )
     query.awaitTermination()
-    if tables.exists(spark, f"{target}/rows") and _constituents_changed(spark, constituents, target):
-        _rebuild_mart(spark.read.parquet(f"{target}/rows"), schemas, constituents, target)
-    return spark.read.parquet(f"{target}/mart").select(*MART_COLUMNS)
+    current = _current(spark, target)
+    if current and _constituents_changed(spark, constituents, target):
+        last = spark.read.parquet(f"{target}/current").agg(F.max(F.struct("epoch", "revision")).alias("last")).first().last
+        _rebuild_all(spark, schemas, constituents, len(current), target, last.epoch, last.revision + 1)
+        current = _current(spark, target)
+    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.items()}
+    schema = build_mart(empty[catalog.SUBMISSION], empty[catalog.OWNER], empty[catalog.LINE], constituents).schema
+    return _read_buckets(spark, current, schema).select(*MART_COLUMNS)

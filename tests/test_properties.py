@@ -12,6 +12,7 @@ from formledger.operators import analytics, upkeep
 from formledger.operators.dedupe import dedupe_latest
 from formledger.operators.mart import match_universe
 from formledger.plans import filings, upkeep as jobs
+from formledger.sources import tables
 
 PROPS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -114,7 +115,7 @@ def test_scans_read_only_the_columns_a_query_needs(spark, small_dir):
 def test_date_range_on_written_mart_prunes_year_partitions(spark, small_dir, tmp_path):
     target = str(tmp_path / "mart")
     jobs.build_filing_mart(spark, small_dir, target=target)
-    written = spark.read.parquet(f"{target}/mart")
+    written = tables.read_stored(spark, f"{target}/mart")
     plan = _plan(written.filter(analytics.in_trade_range("2024-03-01", "2024-06-30")))
     scan = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert scan and "trans_year" in scan[0]

@@ -24,7 +24,7 @@ def test_a_stopped_ingest_leaves_no_duplicates(spark, small_dir, tmp_path, monke
     for _ in range(2):
         feeds.ingest_daily_filings(spark, small_dir, target)
     for name in (catalog.SUBMISSION, "quarantine"):
-        stored = spark.read.parquet(f"{target}/{name}")
+        stored = tables.read_stored(spark, f"{target}/{name}")
         assert stored.count() == stored.select("accession_number").distinct().count() > 0
 
 

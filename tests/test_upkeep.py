@@ -21,12 +21,12 @@ def test_upsert_is_idempotent_and_keeps_other_keys(spark):
 def test_bulk_load_rerun_changes_nothing(spark, small_dir, tmp_path):
     target = str(tmp_path / "bulk")
     first = {r.table: r for r in jobs.load_bulk_filings(spark, small_dir, target).collect()}
-    sizes = {t: spark.read.parquet(f"{target}/{t}").count() for t in upkeep.FILING_KEYS}
+    sizes = {t: tables.read_stored(spark, f"{target}/{t}").count() for t in upkeep.FILING_KEYS}
     assert {t: first[t].keys for t in first} == sizes
     jobs.load_bulk_filings(spark, small_dir, target)
-    assert {t: spark.read.parquet(f"{target}/{t}").count() for t in upkeep.FILING_KEYS} == sizes
+    assert {t: tables.read_stored(spark, f"{target}/{t}").count() for t in upkeep.FILING_KEYS} == sizes
     for t, keys in upkeep.FILING_KEYS.items():
-        df = spark.read.parquet(f"{target}/{t}")
+        df = tables.read_stored(spark, f"{target}/{t}")
         assert df.groupBy(*keys).count().filter("count > 1").count() == 0
 
 
@@ -38,7 +38,7 @@ def test_purge_writes_children_first_and_keeps_unparseable(spark, small_dir, tmp
     jobs.purge_filing_year(spark, small_dir, 2024, dry_run=False, target=target)
     after = {r.table: r.rows_deleted for r in jobs.purge_filing_year(spark, small_dir, 2024, target=target).collect()}
     assert after == {"form_line": 0, "form_owner": 0, "form_submission": 0}
-    left = spark.read.parquet(f"{target}/form_submission").count()
+    left = tables.read_stored(spark, f"{target}/form_submission").count()
     total = spark.read.parquet(f"{small_dir}/form_submission.parquet").count()
     assert left == total - preview["form_submission"]
 
