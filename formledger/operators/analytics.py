@@ -264,7 +264,6 @@ def transactions_page(
     mart: DataFrame,
     start=None,
     end=None,
-    sector: str | None = None,
     min_value=None,
     max_value=None,
     page: int = 1,
@@ -278,8 +277,6 @@ def transactions_page(
     if page < 1 or not 1 <= size <= 1000:
         raise ValueError("page must be >= 1 and size in 1..1000")
     rows = mart.filter(F.col("transaction_type").isNotNull() & in_trade_range(start, end))
-    if sector:
-        rows = rows.filter(F.lower(F.col("issuer_gics_sector")) == F.lit(sector.lower()))
     rows = filter_value_band(rows, notional(), min_value, max_value)
     total = rows.agg(F.count(F.lit(1)).alias("n")).scalar()
     # Trade date with missing dates last; then filing date ascending, missing first
@@ -372,6 +369,27 @@ def filter_sector_role(mart: DataFrame, owners: DataFrame, sectors=(), roles=())
     return out
 
 
+def filter_filings(mart: DataFrame, owners: DataFrame, sectors=(), roles=(), search: str | None = None) -> DataFrame:
+    """Filings that pass the sector, role and search filters; an unset filter keeps everything."""
+    return search_filings(filter_sector_role(mart, owners, sectors, roles), owners, search)
+
+
+def sector_flows(mart: DataFrame) -> DataFrame:
+    """Value and companies bought and sold per month and sector, and the sector's share of the month's buying.
+
+    Each filing counts once, however many owners it has. Filings without a trade date are left out."""
+    sector = F.coalesce(F.nullif(strip_ws(F.col("issuer_gics_sector")), F.lit("")), F.lit("Unknown"))
+    traded = mart.filter(F.col("trans_date").isNotNull() & ((side_value("buy") > 0) | (side_value("sell") > 0)))
+    flows = traded.groupBy(F.trunc("trans_date", "month").alias("month"), sector.alias("sector")).agg(
+        *[F.coalesce(F.sum(F.when(side_value(s) > 0, side_value(s))), F.lit(0.0)).alias(f"{s}_value") for s in SIDES],
+        *[F.count_distinct(F.when(side_value(s) > 0, F.col("symbol_norm"))).cast("long").alias(f"{s}_companies") for s in SIDES],
+    )
+    # One row per month and sector is left, so the months' totals are small windows.
+    total = F.sum("buy_value").over(Window.partitionBy("month"))
+    share = F.when(total > 0, F.col("buy_value") * 100 / total).otherwise(F.lit(0.0))
+    return flows.withColumn("buy_share_pct", share).orderBy("month", "sector")
+
+
 def size_tiers(mart: DataFrame) -> DataFrame:
     n = notional()
     tier = None

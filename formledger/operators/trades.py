@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formledger.functions import strip_ws, upper_trim
-from formledger.operators.indicators import clean_price_bars, index_symbol, latest_close, vendor_symbol
+from formledger.operators.indicators import PRICE_COLUMNS, clean_price_bars, index_symbol, latest_bars, latest_close, vendor_symbol
 
 
 def implied_trade_price(mart: DataFrame) -> DataFrame:
@@ -135,3 +135,92 @@ def stock_directory(constituents: DataFrame, bars: DataFrame) -> DataFrame:
         F.col("symbol").alias("ticker"), "last_close", "last_date"
     )
     return companies.join(closes, "ticker", "left").select("ticker", "company", "sector", "last_close", "last_date").orderBy("ticker")
+
+
+def closes_by_day(bars: DataFrame) -> DataFrame:
+    """(symbol, day, date, close): for each calendar day, the symbol's first close on or after it.
+
+    Lookups as of any day are then equi-joins on (symbol, day), which spread a hot symbol over
+    its days. There are as many rows as calendar days from a symbol's first bar to its last.
+    Bars count if their latest version closed above 0."""
+    closes = latest_bars(bars).filter(F.col("close") > 0).select("symbol", "date", "close")
+    before = F.lag("date").over(Window.partitionBy("symbol").orderBy("date"))
+    spans = closes.withColumn("start", F.coalesce(F.date_add(before, 1), "date"))
+    return spans.select("symbol", F.explode(F.sequence("start", "date")).alias("day"), "date", "close")
+
+
+HORIZONS = (1, 3, 6)
+
+
+def cluster_backtest(clusters: DataFrame, constituents: DataFrame, bars: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Returns of each cluster's stock after the cluster became public, against all constituents.
+
+    A position opens at the first bar after the cluster's last filing date and closes at the first
+    one on or after the same day of a later month. The benchmark is worked out once for each pair of
+    dates, however many clusters share it: the mean return of the constituents with bars on both."""
+    lookup = closes_by_day(bars)
+    months = F.explode(F.array(*[F.lit(m).cast("long") for m in horizons]))
+    rows = clusters.select("symbol_norm", "week", vendor_symbol(F.col("symbol_norm")).alias("symbol"), F.date_add("last_filing", 1).alias("day"), months.alias("months"))
+    # Stocks listed later are looked up from their first bar on.
+    listed = lookup.groupBy("symbol").agg(F.min("date").alias("listed"))
+    rows = rows.join(listed, "symbol", "left").withColumn("day", F.when(F.col("day").isNotNull(), F.greatest("day", "listed"))).drop("listed")
+    opened = rows.join(lookup.withColumnsRenamed({"date": "entry_date", "close": "entry_close"}), ["symbol", "day"], "left")
+    opened = opened.drop("day").withColumn("day", F.add_months("entry_date", F.col("months").cast("int")))
+    closed = opened.join(lookup.withColumnsRenamed({"date": "exit_date", "close": "exit_close"}), ["symbol", "day"], "left")
+
+    members = symbol_universe(constituents).select(F.col("vendor_symbol").alias("symbol")).distinct()
+    closes = latest_bars(bars).filter(F.col("close") > 0).select("symbol", "date", "close").join(members, "symbol")
+    pairs = closed.filter(F.col("exit_date").isNotNull()).select("entry_date", "exit_date").distinct()
+    held = pairs.join(closes.withColumnsRenamed({"date": "entry_date", "close": "entry_close"}), "entry_date")
+    held = held.join(closes.withColumnsRenamed({"date": "exit_date", "close": "exit_close"}), ["symbol", "exit_date"])
+    gain = (F.col("exit_close") / F.col("entry_close") - 1) * 100
+    benchmark = held.groupBy("entry_date", "exit_date").agg(F.avg(gain).alias("benchmark_pct"))
+    return closed.join(benchmark, ["entry_date", "exit_date"], "left").select(
+        "symbol_norm", "week", "months", "entry_date", "exit_date", gain.alias("return_pct"), "benchmark_pct"
+    )
+
+
+def summarise_backtest(returns: DataFrame) -> DataFrame:
+    """Per horizon: clusters with a return, their mean return above the benchmark, and the share that beat it."""
+    excess = F.col("return_pct") - F.col("benchmark_pct")
+    return (
+        returns.groupBy("months")
+        .agg(
+            F.count(excess).cast("long").alias("clusters"),
+            F.avg(excess).alias("mean_excess_pct"),
+            (F.count_if(excess > 0) * 100 / F.nullif(F.count(excess), F.lit(0))).alias("beat_pct"),
+        )
+        .orderBy("months")
+    )
+
+
+def price_coverage(constituents: DataFrame, bars: DataFrame) -> DataFrame:
+    """How complete each constituent's bars are, over the days on which any symbol has one.
+
+    Trading days are numbered, so the days between two bars are a difference of their numbers.
+    A constituent without bars has 0 of them and nothing else."""
+    calendar = bars.select("date").distinct().withColumn("number", F.row_number().over(Window.orderBy("date")))
+    last = F.struct("loaded_at", *PRICE_COLUMNS, "volume")
+    days = bars.groupBy("symbol", "date").agg(F.count("*").alias("sent"), F.max(last).alias("last")).join(calendar, "date")
+    close = F.col("last.close")
+    unusable = close.isNull() | F.isnan(close) | (F.abs(close) == float("inf"))
+    found = days.groupBy(F.col("symbol").alias("vendor_symbol")).agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("*").alias("held"),
+        F.min("number").alias("first"),
+        F.max("number").alias("last"),
+        F.count_if(unusable).alias("no_close"),
+        F.count_if(F.col("sent") > 1).alias("resent"),
+    )
+    newest = calendar.agg(F.max("number")).scalar()
+    return symbol_universe(constituents).join(found, "vendor_symbol", "left").select(
+        "symbol",
+        "first_date",
+        "last_date",
+        F.coalesce("held", F.lit(0)).cast("long").alias("bars"),
+        (F.col("last") - F.col("first") + 1 - F.col("held")).cast("long").alias("missing_days"),
+        (newest - F.col("last")).cast("long").alias("stale_days"),
+        F.col("no_close").cast("long").alias("no_close"),
+        F.col("resent").cast("long").alias("resent"),
+    )

@@ -15,19 +15,25 @@ from pyspark.sql import functions as F
 from formledger import catalog
 from formledger.operators import analytics, dims, directory, rollups, trades
 from formledger.operators.mart import build_mart, publish_columns, universe_owners
+from formledger.sources import tables
 
 # The day the dashboard-style queries are evaluated on when no ``as_of`` is given:
 # the first day after the covered filing history.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
-def mart(spark: SparkSession, base: str) -> DataFrame:
+def mart(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """The mart: built from the raw tables of ``base``, or read from the folder ``stored`` that
+    ``build_filing_mart`` wrote to. A stored mart reads only the trade years that a query needs."""
+    if stored is not None:
+        return tables.read_stored(spark, f"{stored}/mart")
     raw = catalog.Raw(spark, base)
     return build_mart(raw.submissions, raw.owners, raw.lines, raw.constituents)
 
 
-def owners(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.read_table(spark, base, catalog.OWNER)
+def owners(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """Owner rows: all of ``base``, or those of the filings in a ``stored`` mart."""
+    return catalog.read_table(spark, base, catalog.OWNER) if stored is None else tables.read_stored(spark, f"{stored}/mart_owners")
 
 
 def filing_mart(spark: SparkSession, base: str) -> DataFrame:
@@ -36,9 +42,17 @@ def filing_mart(spark: SparkSession, base: str) -> DataFrame:
 
 
 def insider_clusters(
-    spark: SparkSession, base: str, side: str = "buy", start=None, end=None, min_filings: int = 2, limit: int | None = 50
+    spark: SparkSession,
+    base: str,
+    side: str = "buy",
+    start=None,
+    end=None,
+    min_filings: int = 2,
+    limit: int | None = 50,
+    stored: str | None = None,
 ) -> DataFrame:
-    out = analytics.insider_clusters(mart(spark, base), owners(spark, base), side, start, end, min_filings, limit)
+    m, o = mart(spark, base, stored), owners(spark, base, stored)
+    out = analytics.insider_clusters(m, o, side, start, end, min_filings, limit)
     return out.drop("last_filing")
 
 
@@ -56,24 +70,44 @@ def cluster_breakdown(spark: SparkSession, base: str, side: str = "buy", ticker:
     return analytics.cluster_breakdown(m, o, side, ticker, week)
 
 
-def market_summary(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
-    return analytics.market_summary(mart(spark, base), start, end)
+def market_summary(spark: SparkSession, base: str, start=None, end=None, stored: str | None = None) -> DataFrame:
+    return analytics.market_summary(mart(spark, base, stored), start, end)
 
 
-def top_transactions(spark: SparkSession, base: str, start=None, end=None, k: int = 3) -> DataFrame:
-    return analytics.top_transactions(mart(spark, base), start, end, k)
+def top_transactions(spark: SparkSession, base: str, start=None, end=None, k: int = 3, stored: str | None = None) -> DataFrame:
+    return analytics.top_transactions(mart(spark, base, stored), start, end, k)
 
 
-def transactions_page(spark: SparkSession, base: str, start=None, end=None, sector=None, min_value=None, max_value=None, page: int = 1, size: int = 25) -> DataFrame:
-    return analytics.transactions_page(mart(spark, base), start, end, sector, min_value, max_value, page, size)
+def transactions_page(
+    spark: SparkSession,
+    base: str,
+    start=None,
+    end=None,
+    sectors=(),
+    roles=(),
+    search: str | None = None,
+    min_value=None,
+    max_value=None,
+    page: int = 1,
+    size: int = 25,
+    stored: str | None = None,
+) -> DataFrame:
+    """One page of the filings that pass all filters, with their number; an unset filter keeps everything."""
+    found = analytics.filter_filings(mart(spark, base, stored), owners(spark, base, stored), sectors, roles, search)
+    return analytics.transactions_page(found, start, end, min_value, max_value, page, size)
+
+
+def sector_flows(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """What insiders buy and sell in each sector, month by month."""
+    return analytics.sector_flows(mart(spark, base, stored))
 
 
 # A search mixing one ticker term and one name fragment.
 DEFAULT_SEARCH = "DIF; group plc"
 
 
-def search_filings(spark: SparkSession, base: str, search: str | None = DEFAULT_SEARCH) -> DataFrame:
-    return analytics.search_filings(mart(spark, base), owners(spark, base), search).select(
+def search_filings(spark: SparkSession, base: str, search: str | None = DEFAULT_SEARCH, stored: str | None = None) -> DataFrame:
+    return analytics.search_filings(mart(spark, base, stored), owners(spark, base, stored), search).select(
         "accession_number", "symbol_norm"
     )
 
@@ -136,8 +170,8 @@ def filter_sector_role(spark: SparkSession, base: str, sectors=DEFAULT_SECTORS,
     )
 
 
-def filter_date_range(spark: SparkSession, base: str, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return analytics.filter_date_range(mart(spark, base), start, end, as_of).select("accession_number", "trans_date")
+def filter_date_range(spark: SparkSession, base: str, start=None, end=None, as_of=DEFAULT_AS_OF, stored: str | None = None) -> DataFrame:
+    return analytics.filter_date_range(mart(spark, base, stored), start, end, as_of).select("accession_number", "trans_date")
 
 
 def size_tiers(spark: SparkSession, base: str) -> DataFrame:

@@ -110,7 +110,7 @@ FROM mart
 """
 
 
-def clusters_sql(side: str = "buy", limit: int | None = 50) -> str:
+def clusters_sql(side: str = "buy", limit: int | None = 50, keep: str = "true") -> str:
     value = "est_acquire_value" if side == "buy" else "est_dispose_value"
     shares = "shares_acquired" if side == "buy" else "shares_disposed"
     lim = f"LIMIT {limit}" if limit is not None else ""
@@ -119,7 +119,7 @@ WITH {MART_CTES},
 side AS (
   SELECT accession_number, symbol_norm, CAST(date_trunc('week', trans_date) AS DATE) AS week, trans_date,
     filing_date, {value} AS value, {shares} AS shares
-  FROM mart WHERE {value} > 0 AND symbol_norm IS NOT NULL
+  FROM mart WHERE {value} > 0 AND symbol_norm IS NOT NULL AND {keep}
 ),
 money AS (
   SELECT symbol_norm, week, CAST(count(DISTINCT accession_number) AS BIGINT) AS filings, min(trans_date) AS first_trade,
@@ -149,13 +149,27 @@ SELECT symbol_norm, week, filings, insiders, first_trade, last_trade, value, sha
 )
 
 
+SECTOR_FLOWS_SQL = f"""
+WITH {MART_CTES},
+flows AS (
+  SELECT CAST(date_trunc('month', trans_date) AS DATE) AS month,
+    coalesce(nullif({strip_ws('issuer_gics_sector')}, ''), 'Unknown') AS sector,
+    coalesce(sum(est_acquire_value) FILTER (WHERE est_acquire_value > 0), 0) AS buy_value,
+    coalesce(sum(est_dispose_value) FILTER (WHERE est_dispose_value > 0), 0) AS sell_value,
+    count(DISTINCT symbol_norm) FILTER (WHERE est_acquire_value > 0) AS buy_companies,
+    count(DISTINCT symbol_norm) FILTER (WHERE est_dispose_value > 0) AS sell_companies
+  FROM mart WHERE trans_date IS NOT NULL AND (est_acquire_value > 0 OR est_dispose_value > 0) GROUP BY 1, 2
+),
+totals AS (SELECT month, sum(buy_value) AS total FROM flows GROUP BY 1)
+SELECT f.*, CASE WHEN total > 0 THEN buy_value / total * 100 ELSE 0 END AS buy_share_pct
+FROM flows f JOIN totals USING (month)
+"""
+
 # CEO / CFO participation, checked on each raw owner row of a cluster's filings.
 _CEO = "regexp_matches(o.rptowner_title, '\\bceo\\b|chief executive', 'i')"
 _CFO = "regexp_matches(o.rptowner_title, '\\bcfo\\b|chief financial', 'i')"
 
-ANNOTATE_CLUSTERS_SQL = (
-    clusters_sql(limit=None)
-    + f""",
+CLUSTER_PEOPLE = f"""
 members AS (SELECT s.accession_number, s.symbol_norm, s.week FROM side s JOIN clusters c USING (symbol_norm, week)),
 flags AS (
   SELECT m.symbol_norm, m.week,
@@ -165,7 +179,11 @@ flags AS (
       OR {executive_role('o.rptowner_title', 'o.rptowner_relationship')} = 'CFO') AS has_cfo
   FROM members m JOIN form_owner o ON {strip_ws('o.accession_number')} = m.accession_number
   GROUP BY 1, 2
-)
+)"""
+
+ANNOTATE_CLUSTERS_SQL = (
+    clusters_sql(limit=None)
+    + f""",{CLUSTER_PEOPLE}
 SELECT c.symbol_norm, c.week, CAST(greatest(c.last_trade - c.first_trade + 1, 1) AS BIGINT) AS window_days,
   CAST(greatest(DATE '2026-01-01' - c.last_filing, 0) AS BIGINT) AS days_since_filing,
   coalesce(f.has_ceo, false) AS has_ceo, coalesce(f.has_cfo, false) AS has_cfo
@@ -257,13 +275,15 @@ m AS (SELECT coalesce(max(trans_date), max(filing_date), DATE '2026-01-01') AS m
 SELECT accession_number, trans_date FROM mart, m WHERE trans_date BETWEEN m.m - INTERVAL 180 DAY AND m.m
 """
 
+HAS_OFFICER = f"""accession_number IN (
+    SELECT {strip_ws('accession_number')} FROM form_owner
+    WHERE lower({relationship_role(clean_relationship('rptowner_relationship'))}) LIKE '%officer%')"""
+
 FILTER_SECTOR_ROLE_SQL = f"""
 WITH {MART_CTES}
 SELECT accession_number FROM mart
 WHERE lower(issuer_gics_sector) IN ('information technology')
-  AND accession_number IN (
-    SELECT {strip_ws('accession_number')} FROM form_owner
-    WHERE lower({relationship_role(clean_relationship('rptowner_relationship'))}) LIKE '%officer%')
+  AND {HAS_OFFICER}
 """
 
 SEARCH_FILINGS_SQL = f"""

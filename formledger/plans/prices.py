@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formledger import catalog
 from formledger.operators import analytics, bar_store, indicators, trades, upkeep
-from formledger.plans.filings import mart, owners
+from formledger.plans.filings import DEFAULT_AS_OF, mart, owners
 from formledger.session import ensure_checkpoint_dir, work_dir
 from formledger.sources import reference_files, tables
 
@@ -155,3 +155,76 @@ def unpivot_price_panel(spark: SparkSession, base: str) -> DataFrame:
     """The vendor's wide price panel as one row per constituent and date."""
     panel = spark.read.parquet(catalog.table_path(base, "price_panel"))
     return reference_files.panel_price_bars(panel, catalog.read_table(spark, base, catalog.CONSTITUENT))
+
+
+# Role that the cluster screen looks for unless told otherwise; it also matches "Director & Officer".
+DEFAULT_SCREEN_ROLES = ("Officer",)
+
+
+def screen_clusters(
+    spark: SparkSession,
+    base: str,
+    side: str = "buy",
+    start=None,
+    end=None,
+    min_filings: int = 2,
+    sectors=(),
+    roles=DEFAULT_SCREEN_ROLES,
+    search: str | None = None,
+    min_value=None,
+    max_value=None,
+    below_cost: bool = False,
+    stored: str | None = None,
+) -> DataFrame:
+    """Clusters among the filings that pass all filters, with their return since and who took part.
+
+    Filings that fail a filter count nowhere. With ``stored``, the mart is read from that folder."""
+    o = owners(spark, base, stored)
+    kept = analytics.filter_filings(mart(spark, base, stored), o, sectors, roles, search)
+    found = analytics.insider_clusters(kept, o, side, start, end, min_filings, None, min_value, max_value)
+    in_range = kept.filter(analytics.in_trade_range(start, end))
+    people = analytics.annotate_clusters(found, in_range, o, side, DEFAULT_AS_OF).select("symbol_norm", "week", "has_ceo", "has_cfo")
+    returns = trades.cluster_returns(found, bars(spark, base), below_cost).select("symbol_norm", "week", "last_close", "return_pct")
+    keys = ["symbol_norm", "week"]
+    return found.join(returns, keys).join(people, keys).select(
+        *keys, "filings", "insiders", "value", "implied_price", "last_filing", "last_close", "return_pct", "has_ceo", "has_cfo"
+    )
+
+
+def cluster_backtest(spark: SparkSession, base: str, target: str | None = None, stored: str | None = None) -> DataFrame:
+    """How stocks did one, three and six months after a buy cluster became public.
+
+    Stores the returns at ``target`` with a summary per horizon beside them, and returns the former."""
+    target = target or work_dir(spark, "cluster_backtest")
+    clusters = analytics.insider_clusters(mart(spark, base, stored), owners(spark, base, stored), "buy", limit=None)
+    constituents = catalog.read_table(spark, base, catalog.CONSTITUENT)
+    returns = tables.rewrite_table(trades.cluster_backtest(clusters, constituents, bars(spark, base)), f"{target}/returns")
+    tables.rewrite_table(trades.summarise_backtest(returns), f"{target}/summary")
+    return returns
+
+
+def price_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Constituents whose price history is missing, stale or has gaps."""
+    return trades.price_coverage(catalog.read_table(spark, base, catalog.CONSTITUENT), bars(spark, base))
+
+
+def export_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Export daily bars as JSON lines and as CSV, and constituents as JSON lines, and return what they hold.
+
+    The CSV has only bars with all prices and a volume. Each export is read back from its files."""
+    target = target or work_dir(spark, "exports")
+    constituents = reference_files.constituents_for_export(catalog.read_table(spark, base, catalog.CONSTITUENT))
+    exports = {
+        "bars_jsonl": (clean_price_bars(spark, base), "jsonl"),
+        "bars_csv": (clean_price_bars(spark, base, strict=True), "csv"),
+        "constituents_jsonl": (constituents, "jsonl"),
+    }
+    columns = ["symbol", "date", "year", "open", "high", "low", "close", "volume", *reference_files.CONSTITUENT_COLUMNS[1:]]
+    types = {f.name: f.dataType for df, _ in exports.values() for f in df.schema}
+    parts = []
+    for name, (df, fmt) in exports.items():
+        reference_files.export_table(df, f"{target}/{name}", fmt)
+        back = reference_files.read_export(spark, f"{target}/{name}", df.schema, fmt)
+        held = [F.col(c) if c in back.columns else F.lit(None).cast(types[c]).alias(c) for c in columns]
+        parts.append(back.select(F.lit(name).alias("export"), *held))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

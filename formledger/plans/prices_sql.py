@@ -7,7 +7,7 @@ statement of the rule the Spark job computes in one grouped pass.
 
 from __future__ import annotations
 
-from formledger.plans.filings_sql import MART_CTES, clusters_sql
+from formledger.plans.filings_sql import CLUSTER_PEOPLE, HAS_OFFICER, MART_CTES, clusters_sql
 from formledger.plans.sql_text import strip_ws, upper_trim
 
 LATEST_BARS_CTE = """
@@ -267,3 +267,79 @@ SELECT c.symbol_norm, c.week, c.filings, c.insiders, c.first_trade, c.last_trade
 FROM clusters c LEFT JOIN closes l ON replace({upper_trim('c.symbol_norm')}, '.', '-') = l.symbol
 """
 )
+
+
+SCREEN_CLUSTERS_SQL = (
+    clusters_sql(limit=None, keep=HAS_OFFICER)
+    + f""",{CLUSTER_PEOPLE},
+{LATEST_BARS_CTE.strip()},
+closes AS (SELECT symbol, arg_max(close, date) AS last_close FROM bars WHERE close IS NOT NULL GROUP BY symbol)
+SELECT c.symbol_norm, c.week, filings, insiders, value, implied_price, last_filing, l.last_close,
+  (l.last_close - c.implied_price) / c.implied_price * 100 AS return_pct,
+  coalesce(has_ceo, false) AS has_ceo, coalesce(has_cfo, false) AS has_cfo
+FROM clusters c LEFT JOIN flags USING (symbol_norm, week)
+LEFT JOIN closes l ON replace({upper_trim('c.symbol_norm')}, '.', '-') = l.symbol
+"""
+)
+
+CLUSTER_BACKTEST_SQL = (
+    clusters_sql(limit=None)
+    + f""",
+{LATEST_BARS_CTE.strip()},
+held AS (SELECT symbol, date, close FROM bars WHERE close > 0),
+positions AS (
+  SELECT c.symbol_norm, c.week, h.months, replace(c.symbol_norm, '.', '-') AS symbol, c.last_filing,
+    (SELECT min(date) FROM held b WHERE b.symbol = replace(c.symbol_norm, '.', '-') AND b.date > c.last_filing) AS entry_date
+  FROM clusters c, (VALUES (1), (3), (6)) h(months)
+),
+closed AS (
+  SELECT *, (SELECT min(date) FROM held b WHERE b.symbol = p.symbol
+    AND b.date >= CAST(p.entry_date + to_months(CAST(p.months AS INTEGER)) AS DATE)) AS exit_date
+  FROM positions p
+),
+members AS (SELECT DISTINCT replace({upper_trim('symbol')}, '.', '-') AS symbol FROM constituent WHERE {upper_trim('symbol')} <> ''),
+benchmark AS (
+  SELECT p.entry_date, p.exit_date, avg((b.close / a.close - 1) * 100) AS benchmark_pct
+  FROM (SELECT DISTINCT entry_date, exit_date FROM closed) p
+  JOIN held a ON a.date = p.entry_date JOIN held b ON b.date = p.exit_date AND b.symbol = a.symbol
+  JOIN members m ON m.symbol = a.symbol GROUP BY 1, 2
+)
+SELECT c.symbol_norm, c.week, CAST(c.months AS BIGINT) AS months, c.entry_date, c.exit_date,
+  (b.close / a.close - 1) * 100 AS return_pct, benchmark_pct
+FROM closed c LEFT JOIN held a ON a.symbol = c.symbol AND a.date = c.entry_date
+LEFT JOIN held b ON b.symbol = c.symbol AND b.date = c.exit_date
+LEFT JOIN benchmark m ON m.entry_date = c.entry_date AND m.exit_date = c.exit_date
+"""
+)
+
+PRICE_COVERAGE_SQL = f"""
+WITH {LATEST_BARS_CTE},
+days AS (SELECT DISTINCT date FROM price_bar),
+sent AS (SELECT symbol, date, count(*) AS n FROM price_bar GROUP BY 1, 2),
+found AS (
+  SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS bars, count(*) FILTER (WHERE close IS NULL) AS no_close,
+    count(*) FILTER (WHERE n > 1) AS resent
+  FROM bars JOIN sent USING (symbol, date) GROUP BY 1
+),
+members AS (SELECT DISTINCT {upper_trim('symbol')} AS symbol FROM constituent WHERE {upper_trim('symbol')} <> '')
+SELECT m.symbol, first_date, last_date, coalesce(bars, 0) AS bars,
+  CASE WHEN bars > 0 THEN (SELECT count(*) FROM days WHERE date BETWEEN first_date AND last_date) - bars END AS missing_days,
+  CASE WHEN bars > 0 THEN (SELECT count(*) FROM days WHERE date > last_date) END AS stale_days, no_close, resent
+FROM members m LEFT JOIN found f ON f.symbol = replace(m.symbol, '.', '-')
+"""
+
+_CONSTITUENT_TEXTS = "security gics_sector gics_sub_industry headquarters_location date_added cik founded".split()
+
+EXPORT_TABLE_SQL = f"""
+WITH {LATEST_BARS_CTE},
+priced AS (SELECT *, CAST(year(date) AS BIGINT) AS year FROM bars WHERE open IS NOT NULL OR close IS NOT NULL)
+SELECT 'bars_jsonl' AS export, symbol, date, year, open, high, low, close, volume, {", ".join(f"NULL AS {c}" for c in _CONSTITUENT_TEXTS)}
+FROM priced
+UNION ALL
+SELECT 'bars_csv', symbol, date, year, open, high, low, close, volume, {", ".join("NULL" for _ in _CONSTITUENT_TEXTS)}
+FROM priced WHERE open + high + low + close + volume IS NOT NULL
+UNION ALL
+SELECT 'constituents_jsonl', {strip_ws('symbol')}, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  {", ".join(f"coalesce({strip_ws(c)}, '')" for c in _CONSTITUENT_TEXTS)}
+FROM constituent WHERE {strip_ws('symbol')} <> ''
+"""

@@ -135,15 +135,42 @@ def unpivot_price_panel(panel: DataFrame, symbols: Sequence[str], vendor_to_inde
     )
 
 
+# Values keep quotes, commas and line breaks, and an empty text differs from a missing one.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+EMPTY = "\u0001empty"
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "jsonl") -> None:
-    """JSON lines with explicit nulls and no NaN, or a headered CSV."""
+    """Write a new folder of JSON lines with explicit nulls, or of CSV files with a header each.
+
+    NaN and infinite numbers become nulls, which other tools read alike."""
     clean = df.select(
         *[finite_or_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
           for f in df.schema.fields]
     )
     if fmt == "jsonl":
-        clean.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        clean.write.option("ignoreNullFields", "false").json(path)
     elif fmt == "csv":
-        clean.write.mode("overwrite").option("header", "true").csv(path)
+        clean.write.options(**CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unknown export format {fmt!r}")
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "jsonl") -> DataFrame:
+    """Read an export back under the types that it was written from."""
+    if fmt == "csv":
+        # Spark reads an empty text as a missing one, so it gets a name of its own on the way in.
+        back = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=EMPTY).csv(path)
+        return back.replace(EMPTY, "", [f.name for f in schema if isinstance(f.dataType, T.StringType)])
+    return spark.read.schema(schema).json(path)
+
+
+def constituents_for_export(constituents: DataFrame) -> DataFrame:
+    """Constituents with a symbol, repeats kept: all columns trimmed, missing text ``''``. Having none is an error."""
+    clean = constituents.select(*[F.coalesce(strip_ws(F.col(c)), F.lit("")).alias(c) for c in CONSTITUENT_COLUMNS])
+    clean = clean.filter(F.col("symbol") != "")
+    if clean.isEmpty():
+        raise ValueError("the constituent list has no rows with a symbol")
+    return clean

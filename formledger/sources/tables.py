@@ -39,17 +39,18 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if _VERSION.match(n))
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The last complete version of the table, or None without one.
-
-    A folder without versions is read as a plain Parquet table."""
+def _complete(spark: SparkSession, path: str) -> str | None:
+    """Where the last complete version of the table lies. A folder without versions is a plain table."""
     versions = _versions(spark, path)
     if not versions:
-        return spark.read.parquet(path) if exists(spark, path) else None
-    for name in reversed(versions):
-        if exists(spark, f"{path}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{path}/{name}")
-    return None
+        return path if exists(spark, path) else None
+    return next((f"{path}/{name}" for name in reversed(versions) if exists(spark, f"{path}/{name}/_SUCCESS")), None)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last complete version of the table, or None without one."""
+    found = _complete(spark, path)
+    return None if found is None else spark.read.parquet(found)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -81,6 +82,14 @@ def rewrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), so
     return spark.read.schema(df.schema).parquet(version)
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to the last complete version of a stored table."""
+    found = _complete(df.sparkSession, path)
+    if found is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    df.write.mode("append").parquet(found)
+
+
 def rewrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     ensure_checkpoint_dir(df.sparkSession)

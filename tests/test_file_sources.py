@@ -5,7 +5,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from formledger.sources import bulk, reference_files
+from formledger.sources import bulk, extracts, reference_files, tables
 
 SUB_COLS = ["accession_number", "filing_date", "form3_holdings_reported", "issuertradingsymbol"]
 
@@ -91,3 +91,27 @@ def test_price_panel_and_export_round_trip(spark, tmp_path):
     assert brk.close is None and "volume" in back.columns
     bars = reference_files.read_price_bars(spark, str(tmp_path / "bars"))
     assert bars.filter(F.col("symbol") == "AAA").first().close == 1.5 and bars.first().loaded_at is not None
+
+
+def test_exports_keep_every_character(spark, tmp_path):
+    # Made-up texts that delimited files easily lose.
+    texts = ['a "quoted" name', "comma, and\ttab", "line\nbreak", "win\r\nbreak", "lone\rreturn", "", None, " padded ", "back\\slash", '"', "ünïcode 北京", "null"]
+    df = spark.createDataFrame([(i, t, float("nan") if i % 2 else i / 3) for i, t in enumerate(texts)], "n int, t string, x double")
+    for fmt in ("jsonl", "csv"):
+        reference_files.export_table(df, str(tmp_path / fmt), fmt)
+        back = reference_files.read_export(spark, str(tmp_path / fmt), df.schema, fmt)
+        assert [tuple(r) for r in back.orderBy("n").collect()] == [(i, t, None if i % 2 else i / 3) for i, t in enumerate(texts)]
+    first = next((tmp_path / "jsonl").glob("*.json")).read_text().splitlines()[0]
+    assert set(json.loads(first)) == {"n", "t", "x"}
+    assert all(f.read_text().startswith("n,t,x\n") for f in (tmp_path / "csv").glob("*.csv"))
+
+
+def test_a_batch_is_appended_by_name(spark, tmp_path):
+    path = str(tmp_path / "t")
+    tables.rewrite_table(spark.createDataFrame([("1", None, "a\tb", 2024)], "id string, shrs_ownd_folwng_trans string, name string, year long"), path)
+    batch = spark.createDataFrame([("x\ty\r\nz", 1, "7", None), (None, 2, None, None)], "name string, extra int, shares_owned_following_trans string, id string")
+    found = extracts.append_aligned(batch, path)
+    assert found.columns == ["id", "shrs_ownd_folwng_trans", "name", "year"] and dict(found.dtypes)["year"] == "bigint"
+    assert sorted(map(tuple, found.collect()), key=str) == [("", "", "", None), ("", "7", "x y  z", None), ("1", None, "a\tb", 2024)]
+    extracts.append_aligned(batch.withColumn("shrs_ownd_folwng_trans", F.lit("new")), path)
+    assert tables.read_stored(spark, path).where("shrs_ownd_folwng_trans = 'new'").count() == 2
