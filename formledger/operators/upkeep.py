@@ -151,16 +151,10 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Merge ``updates`` into ``stored``: per key the row with the largest ``order_col`` wins.
 
-    Stored rows whose key is not in the updates pass through untouched; rows of the
-    same key are compared, so replaying the same batch changes nothing. Rows tied on
-    ``order_col`` are ranked by their remaining columns, so the winner never depends
-    on row order.
+    Replaying the same batch changes nothing. Rows tied on ``order_col`` are ranked by their
+    remaining columns, so the winner never depends on row order. Both sides are read once and
+    combine before the shuffle on the key.
     """
-    touched = updates.select(*keys).distinct()
-    untouched = stored.join(touched, list(keys), "left_anti")
-    contenders = stored.join(touched, list(keys), "left_semi").unionByName(updates)
-    rest = [c for c in stored.columns if c not in keys and c != order_col]
-    cols = [order_col, *rest]
-    best = contenders.groupBy(*keys).agg(F.max(F.struct(*cols)).alias("__r"))
-    merged = best.select(*keys, *[F.col(f"__r.{c}").alias(c) for c in cols])
-    return untouched.unionByName(merged.select(*stored.columns))
+    cols = [order_col, *[c for c in stored.columns if c not in keys and c != order_col]]
+    best = stored.unionByName(updates).groupBy(*keys).agg(F.max(F.struct(*cols)).alias("__r"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"__r.{c}").alias(c) for c in stored.columns])

@@ -77,8 +77,7 @@ def dedupe_latest(spark: SparkSession, base: str, target: str | None = None) ->
     parts = []
     for name, keys in upkeep.FILING_KEYS.items():
         kept = dims.dedupe_latest(catalog.read_table(spark, base, name), keys)
-        tables.write_table(kept, f"{target}/{name}")
-        written = spark.read.parquet(f"{target}/{name}")
+        written = tables.rewrite_table(kept, f"{target}/{name}")
         parts.append(written.agg(F.count(F.lit(1)).cast("long").alias("rows_kept")).select(F.lit(name).alias("table"), "rows_kept"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -249,15 +248,11 @@ def company_tickers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Each different date text and the date that it means; missing text has a row as well."""
     subs = catalog.read_table(spark, base, catalog.SUBMISSION)
     line_rows = catalog.read_table(spark, base, catalog.LINE)
-    texts = (
-        subs.select(F.col("filing_date").alias("raw"))
-        .unionByName(subs.select(F.col("period_of_report").alias("raw")))
-        .unionByName(subs.select(F.col("date_of_orig_sub").alias("raw")))
-        .unionByName(line_rows.select(F.col("trans_date").alias("raw")))
-        .distinct()
-    )
+    submitted = subs.select(F.explode(F.array("filing_date", "period_of_report", "date_of_orig_sub")).alias("raw"))
+    texts = submitted.unionByName(line_rows.select(F.col("trans_date").alias("raw"))).distinct()
     return texts.select("raw", parse_sec_date(F.col("raw")).alias("parsed"))
 
 

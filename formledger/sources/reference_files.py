@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formledger.functions import finite_or_null, strip_ws, upper_trim
+from formledger.functions import finite_or_null, sanitize_long, strip_ws, upper_trim
 
 CONSTITUENT_COLUMNS = [
     "symbol", "security", "gics_sector", "gics_sub_industry", "headquarters_location", "date_added", "cik", "founded",
@@ -51,32 +50,6 @@ def read_company_tickers(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-BAR_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("sma200", T.DoubleType()),
-        T.StructField("macd", T.DoubleType()),
-        T.StructField("macd_signal", T.DoubleType()),
-        T.StructField("macd_hist", T.DoubleType()),
-        T.StructField("pre_signal", T.LongType()),
-    ]
-)
-
-
-def read_price_bars(spark: SparkSession, path: str) -> DataFrame:
-    """JSONL bars under a pinned schema (all-null indicator columns stay numeric),
-    with the source file and its modification time as the load time."""
-    df = spark.read.schema(BAR_FILE_SCHEMA).json(path)
-    return df.select("*", F.col("_metadata.file_name").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("loaded_at"))
-
-
 STAGED_BAR = (
     "symbol string, date date, year bigint, open double, high double, low double, close double, volume bigint, "
     "SMA200 double, pre_signal bigint, MACD_12_26_9 double, MACDs_12_26_9 double, MACDh_12_26_9 double"
@@ -101,40 +74,12 @@ def panel_price_bars(panel: DataFrame, constituents: DataFrame) -> DataFrame:
     quotes = panel.select(F.col("bar_date").alias("date"), F.explode("quotes").alias("q"))
     found = quotes.join(symbols, F.col("q.ticker") == F.translate("symbol", ".", "-"))
     value = {f.lower(): finite_or_null(F.col(f"q.{f}")) for f in PANEL_FIELDS}
-    return found.select("symbol", "date", *[v.cast("bigint" if k == "volume" else "double").alias(k) for k, v in value.items()])
+    return found.select("symbol", "date", *[(sanitize_long(v) if k == "volume" else v.cast("double")).alias(k) for k, v in value.items()])
 
 
 PANEL_FIELDS = ["Open", "High", "Low", "Close", "Volume"]
 
 
-def unpivot_price_panel(panel: DataFrame, symbols: Sequence[str], vendor_to_index: dict[str, str] | None = None) -> DataFrame:
-    """A wide panel (``date`` plus one struct column of OHLCV per ticker) -> one row per symbol and date.
-
-    Absent fields are NULL; tickers not requested and rows without a date are dropped.
-    """
-    vendor_to_index = vendor_to_index or {}
-    present = [s for s in symbols if s in panel.columns]
-    if not present:
-        return panel.sparkSession.createDataFrame([], "symbol string, date date, open double, high double, low double, close double, volume bigint")
-
-    def field(sym: str, name: str):
-        st = panel.schema[sym].dataType
-        return F.col(f"`{sym}`.{name}") if name in st.fieldNames() else F.lit(None)
-
-    rows = [
-        F.struct(
-            F.lit(vendor_to_index.get(s, s)).alias("symbol"),
-            *[field(s, f).cast("bigint" if f == "Volume" else "double").alias(f.lower()) for f in PANEL_FIELDS],
-        )
-        for s in present
-    ]
-    return (
-        panel.filter(F.col("date").isNotNull())
-        .select(F.col("date").cast("date").alias("date"), F.explode(F.array(*rows)).alias("r"))
-        .select("r.symbol", "date", "r.open", "r.high", "r.low", "r.close", "r.volume")
-    )
-
-
 # Values keep quotes, commas and line breaks, and an empty text differs from a missing one.
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 

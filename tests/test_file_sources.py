@@ -1,4 +1,3 @@
-import datetime as dt
 import io
 import json
 import zipfile
@@ -77,22 +76,6 @@ def test_company_tickers_json(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(100, "AAA", "Acme"), (200, "BRK-B", "")]
 
 
-def test_price_panel_and_export_round_trip(spark, tmp_path):
-    panel = spark.createDataFrame(
-        [(dt.date(2024, 1, 2), (1.0, 2.0, 0.5, 1.5, 10), (3.0, None, None, float("nan"), None)), (None, None, None)],
-        "date date, `AAA` struct<Open:double,High:double,Low:double,Close:double,Volume:bigint>, "
-        "`BRK-B` struct<Open:double,High:double,Low:double,Close:double,Volume:bigint>",
-    )
-    long = reference_files.unpivot_price_panel(panel, ["AAA", "BRK-B", "ZZZ"], {"BRK-B": "BRK.B"})
-    assert long.count() == 2
-    reference_files.export_table(long, str(tmp_path / "bars"))
-    back = spark.read.json(str(tmp_path / "bars"))
-    brk = back.filter(F.col("symbol") == "BRK.B").first()
-    assert brk.close is None and "volume" in back.columns
-    bars = reference_files.read_price_bars(spark, str(tmp_path / "bars"))
-    assert bars.filter(F.col("symbol") == "AAA").first().close == 1.5 and bars.first().loaded_at is not None
-
-
 def test_exports_keep_every_character(spark, tmp_path):
     # Made-up texts that delimited files easily lose.
     texts = ['a "quoted" name', "comma, and\ttab", "line\nbreak", "win\r\nbreak", "lone\rreturn", "", None, " padded ", "back\\slash", '"', "ünïcode 北京", "null"]

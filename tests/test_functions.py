@@ -10,6 +10,7 @@ from formledger.functions import (
     normalize_flag,
     parse_number,
     parse_sec_date,
+    sanitize_long,
 )
 
 DATE_CASES = [
@@ -68,3 +69,9 @@ def test_flags_text_and_identifiers(spark):
 def test_filing_date_text(spark, text, want):
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(filing_date_text(F.col("s"))).first()[0] == want
+
+
+def test_whole_numbers_of_doubles(spark):
+    cases = [(5.0, 5), (4.9999999999, 5), (-4.9999999999, -5), (4.6, 4), (-4.6, -4), (float("nan"), None), (float("inf"), None), (None, None)]
+    df = spark.createDataFrame([(i, x) for i, (x, _) in enumerate(cases)], "i int, x double")
+    assert [r.n for r in df.select("i", sanitize_long(F.col("x")).alias("n")).orderBy("i").collect()] == [n for _, n in cases]
