@@ -69,18 +69,21 @@ class ToxicityModel:
 
 
 def _fit(rows: list[tuple[list[int], int]], size: int, steps: int = 600, rate: float = 0.05) -> tuple[np.ndarray, float]:
-    """Weights and offset of a slightly regularised logistic regression on sets of signs, with Adam."""
-    if not rows:
-        return np.zeros(size), 0.0
+    """Weights and offset of a slightly regularised logistic regression on sets of signs, with Adam.
+
+    Both labels weigh the same in total, however few texts are toxic, so that one strong sign can
+    be enough. Without texts of both labels nothing is learned."""
     label = np.array([r[1] for r in rows], dtype=float)
+    if len(set(label)) < 2:
+        return np.zeros(size), -30.0 if not label.any() else 30.0
+    share = np.where(label == 1, 0.5 / label.sum(), 0.5 / (len(label) - label.sum()))
     # Every row has one more sign, whose weight is the offset.
     row = np.repeat(np.arange(len(rows)), [len(signs) + 1 for signs, _ in rows])
     sign = np.concatenate([[*signs, size] for signs, _ in rows]).astype(np.int64)
     penalty = np.append(np.full(size, 1e-4), 0)
     weights, first, second = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
-    weights[size] = np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5))
     for step in range(1, steps + 1):
-        error = (1 / (1 + np.exp(-np.clip(np.bincount(row, weights[sign]), -30, 30))) - label) / len(rows)
+        error = (1 / (1 + np.exp(-np.clip(np.bincount(row, weights[sign]), -30, 30))) - label) * share
         slope = np.bincount(sign, error[row], size + 1) + penalty * weights
         first += 0.1 * (slope - first)
         second += 0.001 * (slope**2 - second)
