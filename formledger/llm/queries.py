@@ -6,6 +6,7 @@ import os
 import zlib
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +85,13 @@ def stored_documents(spark: SparkSession, base: str) -> DataFrame:
     token_store.write_tokens(docs, tokenizer_file("word_bpe_49k.json").decode(), f"{path}/store", end_id=2)
 
     def make():
-        return lambda batch: {
-            "doc_id": batch.column(0),
-            "start": batch.column(1),
-            "n_tokens": pa.array([len(ids) for ids in batch.column(2)], pa.int64()),
-            "ids_crc32": pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch.column(2)], pa.int64()),
-        }
+        def describe(batch: pa.RecordBatch) -> dict:
+            ids, ends = batch["ids"], batch["ids"].offsets.to_numpy()
+            held = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B")
+            sums = [zlib.crc32(held[4 * a : 4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            return {"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": np.diff(ends).astype(np.int64), "ids_crc32": pa.array(sums, pa.int64())}
+
+        return describe
 
     return map_batches(token_store.read_documents(spark, f"{path}/store"), "doc_id long, start long, n_tokens long, ids_crc32 long", make)
 

@@ -12,6 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,22 +75,23 @@ def _part_starts(shards: DataFrame) -> dict[int, int]:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, ids) for each stored document; ``start`` counts all tokens before it."""
-    kinds = {"doc_id": pa.int64(), "start": pa.int64()}
     shards = spark.read.parquet(path)
     starts = _part_starts(shards)
 
     def make():
         def documents(batch: pa.RecordBatch) -> dict:
-            columns = {"doc_id": [], "start": []}
-            ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-            for row in batch.to_pylist():
-                lengths = np.array(row["lengths"], dtype=np.int64)
-                columns["doc_id"] += row["doc_ids"]
-                columns["start"] += (starts[row["part"]] + row["before"] + np.cumsum(lengths) - lengths).tolist()
-                ids.append(WaveletMatrix.from_bytes(row["planes"]).ids().astype(np.int32))
-                sizes.append(lengths)
-            offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-            return {k: pa.array(v, kinds[k]) for k, v in columns.items()} | {"ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
+            """Whole columns at a time; only shards are visited one by one."""
+            lengths = batch["lengths"].flatten().to_numpy()
+            offsets = np.concatenate(([0], np.cumsum(lengths)))
+            shard = np.repeat(np.arange(len(batch)), pa.compute.list_value_length(batch["lengths"]).to_numpy())
+            first = offsets[np.searchsorted(shard, np.arange(len(batch)))]
+            before = np.array([starts[part] for part in batch["part"].to_pylist()], dtype=np.int64) + batch["before"].to_numpy()
+            ids = [WaveletMatrix.from_bytes(planes.as_buffer()).ids().view(np.int32) for planes in batch["planes"]]
+            return {
+                "doc_id": batch["doc_ids"].flatten(),
+                "start": (before - first)[shard] + offsets[:-1],
+                "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate([np.empty(0, np.int32), *ids])),
+            }
 
         return documents
 

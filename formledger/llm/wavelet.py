@@ -4,8 +4,9 @@ The top bits of all ids, in order, are the first plane. Ids with a 0 there then
 before those with a 1, each kind in its order, and the next bit of this new order is the
 next plane, and so on. Ids are numbered anew within each matrix, so that it has only as many
 planes as its different ids need. Counting ones up to a place in a plane leads from one plane to the
-next, so single ids, counts of an id in a range, and the places of an id are all found
-without unpacking the sequence.
+next, and finding the k-th one leads back. Running counts are stored with the planes, so single
+ids, counts of an id in a range, and the places of an id are all found without unpacking the
+sequence.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import numpy as np
 
 #: A running count of ones is kept for every so many bits.
 _STEP = 512
+#: Places found at a time.
+_SELECTED = 4096
 _HEADER = struct.Struct("<QII")
 
 
@@ -41,16 +44,18 @@ class WaveletMatrix:
         return cls(len(ids), alphabet, planes, ranks)
 
     def to_bytes(self) -> bytes:
-        """The planes only; the running counts are rebuilt when the bytes are read."""
-        return b"".join([_HEADER.pack(self.size, len(self._planes), len(self._alphabet)), self._alphabet.tobytes(), *(p.tobytes() for p in self._planes)])
+        """The different ids, the running counts and the planes, in this order."""
+        return b"".join([_HEADER.pack(self.size, len(self._planes), len(self._alphabet)), *map(np.ndarray.tobytes, (self._alphabet, *self._ranks, *self._planes))])
 
     @classmethod
     def from_bytes(cls, data: bytes) -> WaveletMatrix:
+        """Views into ``data``: nothing is computed or copied."""
         size, bits, different = _HEADER.unpack_from(data)
         alphabet = np.frombuffer(data, np.uint32, different, _HEADER.size)
-        start, width = _HEADER.size + alphabet.nbytes, (size + 7) // 8
-        planes = [np.frombuffer(data, np.uint8, width, start + k * width) for k in range(bits)]
-        return cls(size, alphabet, planes, [_running_ones(p) for p in planes])
+        start, counts, width = _HEADER.size + alphabet.nbytes, -(-size // _STEP) + 1, (size + 7) // 8
+        ranks = [np.frombuffer(data, np.uint32, counts, start + k * counts * 4) for k in range(bits)]
+        start += bits * counts * 4
+        return cls(size, alphabet, [np.frombuffer(data, np.uint8, width, start + k * width) for k in range(bits)], ranks)
 
     def _ones(self, level: int, end: int) -> int:
         """Ones among the first ``end`` bits of a plane."""
@@ -61,6 +66,22 @@ class WaveletMatrix:
             count += int(np.bitwise_count(rest[:-1]).sum()) + (int(rest[-1]) & ((1 << ((end - 1) % 8 + 1)) - 1)).bit_count()
         return count
 
+    def _select(self, level: int, one: bool, order: np.ndarray) -> np.ndarray:
+        """Where the ones (or zeros) of a plane stand that come after ``order`` others of their kind."""
+        before = self._ranks[level].astype(np.int64)
+        if not one:
+            before = np.minimum(np.arange(len(before)) * _STEP, self.size) - before
+        block = np.searchsorted(before, order, side="right") - 1
+        plane, found = self._planes[level], [np.empty(0, np.int64)]
+        bytes_of = np.arange(_STEP // 8)
+        for i in range(0, len(order), _SELECTED):  # only the blocks that hold them are unpacked
+            own = block[i : i + _SELECTED]
+            held = plane[np.minimum(own[:, None] * len(bytes_of) + bytes_of, len(plane) - 1)]
+            bits = np.unpackbits(held, axis=1, bitorder="little") == one
+            earlier = np.cumsum(bits, axis=1, dtype=np.int32) <= (order[i : i + _SELECTED] - before[own])[:, None]
+            found.append(own * _STEP + earlier.sum(axis=1))
+        return np.concatenate(found)
+
     def __len__(self) -> int:
         return self.size
 
@@ -105,9 +126,8 @@ class WaveletMatrix:
         a, b = self._range(number, 0, self.size)
         at = np.arange(a, b)
         for level in range(len(self._planes) - 1, -1, -1):
-            bits = np.unpackbits(self._planes[level], count=self.size, bitorder="little").view(bool)
             one = number >> (len(self._planes) - 1 - level) & 1
-            at = np.flatnonzero(bits if one else ~bits)[at - (self._zeros[level] if one else 0)]
+            at = self._select(level, bool(one), at - (self._zeros[level] if one else 0))
         return at
 
     def ids(self) -> np.ndarray:
@@ -126,4 +146,4 @@ class WaveletMatrix:
 def _running_ones(plane: np.ndarray) -> np.ndarray:
     """Ones before each block of ``_STEP`` bits, and in all."""
     per_block = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), _STEP // 8), dtype=np.int64) if len(plane) else []
-    return np.concatenate(([0], np.cumsum(per_block, dtype=np.int64))).astype(np.int64)
+    return np.concatenate(([0], np.cumsum(per_block, dtype=np.int64))).astype(np.uint32)
