@@ -3,9 +3,10 @@
 Documents with equal shingle sets are one class, and one document speaks for each class.
 Classes that share a signature (see ``signatures``) are candidates. In each group that
 shares one, the classes are first compared with one of them; those that this doesn't join
-are compared with each other by sketches, in blocks, and only pairs that the sketches
-can't rule out are compared exactly. So no link between different sets is lost, while a
-group of very many near copies never turns into all of its pairs.
+are compared with each other by sketches, in blocks, and pairs that the sketches can't rule
+out are compared exactly: first only as many as could join the group, then all that are
+still apart. So no connection between different sets is lost, while a group of very many
+near copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from formledger.llm.signatures import fold, most_apart, set_signatures, set_sket
 from formledger.llm.tables import map_batches, stored
 from formledger.llm.words import blocks, mix, shingle_sets
 
-#: Classes of one signature that are compared with each other at a time, and the elements of their sets.
-_BLOCK, _BLOCK_ELEMENTS = 2048, 1 << 21
+#: Classes of one signature that are compared with each other at a time.
+_BLOCK = 2048
 
 
 def _sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -64,9 +65,9 @@ def _can_link(a: Column, b: Column, percent: int) -> Column:
     return can(a["n"] + b["n"], a["sketch"], b["sketch"])
 
 
-def _elements(needed: DataFrame, docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """(set_id, elements) of the classes in ``needed`` (set_id), read again from one document of each."""
-    needed = stored(needed.distinct().join(classes.select("set_id", "doc_id"), "set_id"), "jaccard")
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes that are linked, by their exact sets."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes.select("set_id", "doc_id"), "set_id"), "jaccard")
 
     def make():
         def elements(batch: pa.RecordBatch) -> dict:
@@ -78,68 +79,47 @@ def _elements(needed: DataFrame, docs: DataFrame, classes: DataFrame, width: int
         return elements
 
     found = map_batches(_of_speakers(docs, needed), "set_id long, elements array<long>", make)
-    return stored(found.join(needed.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "jaccard")
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that are linked, by their exact sets."""
-    found = _elements(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), docs, classes, width)
+    found = stored(found.join(needed.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "jaccard")
     of_a, of_b = (found.select(F.col("set_id").alias(c), F.col("elements").alias(f"of_{c}")) for c in ("a", "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
     return pairs.join(of_a, "a").join(of_b, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
-def joining_links(ids: np.ndarray, component: np.ndarray, left: np.ndarray, right: np.ndarray, sketches: list[np.ndarray], elements: list[np.ndarray], percent: int) -> np.ndarray:
-    """Links between classes of ``left`` and of ``right`` that join components: fewer than there are classes.
-
-    Sketches rule out most pairs, and exact sets decide about the others. Once two components
-    are joined, none of their pairs needs another look."""
-    size, n, component, found = min(map(len, sketches)), np.array([len(e) for e in elements]), component.copy(), []
-    bits = np.stack([fold(s, size) for s in sketches]).view(np.uint64)
-    for i in left:
-        apart = right[component[right] != component[i]]
-        differ = np.bitwise_count(bits[apart] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        for j in apart[differ <= most_apart(n[apart] + n[i], percent)]:
-            if component[i] == component[j]:
-                continue
-            shared = len(np.intersect1d(elements[i], elements[j], assume_unique=True))
-            if 100 * shared >= percent * (n[i] + n[j] - shared):
-                found.append((ids[i], ids[j]))
-                component[component == component[j]] = component[i]
-    return np.array(found, dtype=np.int64).reshape(-1, 2)
-
+def _remaining_pairs(shared: DataFrame, joined: DataFrame, classes: DataFrame, percent: int, joining: bool) -> DataFrame:
+    """Pairs that share a signature, aren't in one component yet, and might be linked.
 
-def _remaining_links(shared: DataFrame, joined: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between classes that share a signature and aren't in one component yet.
-
-    ``shared`` has (signature, first, set_id), ``joined`` has (node, component). Groups are cut
-    into parts of bounded size, and each part is compared with each."""
+    With ``joining``, only those that would join components if all of them were links: fewer than
+    a group has members. ``shared`` has (signature, first, set_id), ``joined`` has (node, component)."""
     labels = shared.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    labels = labels.join(classes.select("set_id", "n", "sketch"), "set_id")
     groups = labels.groupBy("signature").agg(
-        F.count("*").alias("size"),
-        F.sum("n").alias("elements"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"),
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
     )
     # Groups of two were compared already, and of groups with the same members one is enough.
-    open_groups = groups.where("size > 2 and low <> high").groupBy("members", "size", "elements").agg(F.min("signature").alias("signature"))
-    parts = F.ceil(F.greatest(F.col("size") / _BLOCK, F.col("elements") / _BLOCK_ELEMENTS)).cast("int")
-    rows = stored(labels.join(open_groups.select("signature", parts.alias("parts")), "signature"), "jaccard")
-    rows = rows.join(_elements(rows.select("set_id"), docs, classes, width), "set_id")
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("set_id"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = rows.select("signature", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "set_id", "component", "sketch", "elements")
+    open_groups = groups.where("size > 2 and low <> high").groupBy("members", "size").agg(F.min("signature").alias("signature"))
+    parts = F.ceil(F.col("size") / _BLOCK).cast("int")
+    rows = labels.join(open_groups, "signature").join(classes.select("set_id", "n", "sketch"), "set_id")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("set_id"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    rows = rows.select("signature", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "set_id", "first", "component", "n", "sketch")
 
     def compare(table: pa.Table) -> pa.Table:
-        own, ids, component = (table[c].to_numpy() for c in ("own", "set_id", "component"))
-        left, right = (np.flatnonzero(own == table[c][0].as_py()) for c in ("x", "y"))
-        sketches = [np.frombuffer(s.as_buffer(), np.uint8) for s in table["sketch"]]
-        links = joining_links(ids, component, left, right, sketches, [e.values.to_numpy() for e in table["elements"]], percent)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
-
-    return rows.groupBy("signature", "x", "y").applyInArrow(compare, "a long, b long")
+        own, ids, component, n = (table[c].to_numpy().copy() for c in ("own", "set_id", "component", "n"))
+        sketches = [np.frombuffer(s, np.uint8) for s in table["sketch"].to_pylist()]
+        size = min(map(len, sketches))
+        bits = np.stack([fold(s, size) for s in sketches]).view(np.uint64)
+        x, y = table["x"][0].as_py(), table["y"][0].as_py()
+        found = []
+        for i in np.flatnonzero((own == x) & (ids != table["first"][0].as_py())):
+            differ = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+            fits = (own == y) & (component != component[i]) & (differ <= most_apart(n + n[i], percent)) & (ids != table["first"][0].as_py())
+            if joining:
+                fits = np.flatnonzero(fits)[np.unique(component[fits], return_index=True)[1]]
+                component[np.isin(component, component[fits])] = component[i]
+            found.append(np.stack((np.minimum(ids[fits], ids[i]), np.maximum(ids[fits], ids[i])), axis=1))
+        pairs = np.unique(np.concatenate([np.empty((0, 2), np.int64), *found]), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return rows.groupBy("signature", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
 def shingle_components(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -183,9 +163,13 @@ def shingle_components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     stars = stored(stars.join(of_a, "a").join(of_b, "b").where(_can_link(F.col("about_a"), F.col("about_b"), percent)).select("a", "b"), "jaccard")
     links = stored(_verified(stars, docs, classes, width, percent), "jaccard")
     joined = connected_components(links)
-    more = stored(_remaining_links(shared, joined, docs, classes, width, percent), "jaccard")
-    if not more.isEmpty():
-        joined = connected_components(links.unionByName(more))
+    # First the pairs that would join components, then all those that are still apart.
+    for joining in (True, False):
+        rest = stored(_remaining_pairs(shared, joined, classes, percent, joining), "jaccard")
+        more = stored(_verified(rest, docs, classes, width, percent), "jaccard")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            joined = connected_components(links)
 
     # Each class with the smallest document of its component.
     grouped = classes.select("set_id", "doc_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
