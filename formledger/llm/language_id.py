@@ -8,6 +8,7 @@ over the text's own most frequent n-grams, how far out of place each stands in t
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formledger.llm.tables import map_batches
+from formledger.llm.tables import map_batches, release_memory
 
 #: N-grams in a profile, of a language and of a text.
 PROFILE_SIZE = 300
@@ -113,7 +114,9 @@ def identify_language(text: Column, profiles: Profiles) -> Column:
     Null texts and texts without letters are ``und`` with score 0."""
 
     @F.pandas_udf("lang_pred string, score double")
-    def identified(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([profiles.identify(t) for t in texts], columns=["lang_pred", "score"])
+    def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([profiles.identify(t) for t in texts], columns=["lang_pred", "score"])
+        release_memory()
 
     return identified(text)

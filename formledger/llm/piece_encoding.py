@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from formledger.llm.piece_transducer import worker_transducer
+from formledger.llm.piece_transducer import PieceTransducer
+from formledger.llm.tables import release_memory
 
 
 def encode_pieces(spark: SparkSession, text: Column, model: bytes) -> Column:
@@ -17,11 +20,14 @@ def encode_pieces(spark: SparkSession, text: Column, model: bytes) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        transducer = worker_transducer(shared.value)
-        codes = [transducer.encode(t.as_py()) for t in texts]
-        offsets = np.cumsum([0, *map(len, codes)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *codes]))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = PieceTransducer(shared.value)
+        for texts in batches:
+            codes = [transducer.encode(t.as_py()) for t in texts]
+            offsets = np.cumsum([0, *map(len, codes)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *codes]))
+        del transducer
+        release_memory()
 
     return encoded(text)
 
@@ -31,8 +37,11 @@ def decode_pieces(spark: SparkSession, ids: Column, model: bytes) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        transducer = worker_transducer(shared.value)
-        return pa.array([transducer.decode(i.values.to_numpy()) if i.is_valid else "" for i in lists], pa.string())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = PieceTransducer(shared.value)
+        for lists in batches:
+            yield pa.array([transducer.decode(i.values.to_numpy()) if i.is_valid else "" for i in lists], pa.string())
+        del transducer
+        release_memory()
 
     return decoded(ids)

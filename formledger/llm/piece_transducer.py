@@ -15,7 +15,6 @@ character map are refused.
 
 from __future__ import annotations
 
-import functools
 import re
 from array import array
 
@@ -24,7 +23,7 @@ import numpy as np
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
-#: Text units and pairs of pieces that a worker remembers; a full cache starts anew.
+#: Text units and pairs of pieces that a task remembers; a full cache starts anew.
 CACHED_UNITS, CACHED_PAIRS = 150_000, 200_000
 #: The longest unit that it remembers.
 CACHED_LENGTH = 64
@@ -150,9 +149,3 @@ class PieceTransducer(dict):
         written = self._written
         data = b"".join([written[i] for i in (ids.tolist() if isinstance(ids, np.ndarray) else ids)])
         return data[1 if self._prefix and data[:1] == b" " else 0 :].decode("utf-8", "replace")
-
-
-@functools.lru_cache(maxsize=1)
-def worker_transducer(model: bytes) -> PieceTransducer:
-    """This worker's transducer and cache, kept from one task to the next."""
-    return PieceTransducer(model)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formledger.llm.deobfuscation import apart_letters, character_costs, restored
-from formledger.llm.tables import different_labelled_texts, map_batches, stored
+from formledger.llm.tables import different_labelled_texts, map_batches, release_memory, stored
 
 #: Different labelled texts that the classifier is fitted on.
 LEARNED_DOCUMENTS = 10_000
@@ -130,5 +130,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
         signs = model.scorer()
         for texts in batches:
             yield pd.Series([model.score(signs.of(t)) for t in texts], dtype=float)
+        del signs
+        release_memory()
 
     return scored(text)
