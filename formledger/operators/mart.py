@@ -101,10 +101,9 @@ def company_lookups(constituents: DataFrame) -> tuple[DataFrame, DataFrame]:
 def match_universe(fact: DataFrame, constituents: DataFrame) -> DataFrame:
     """Keep filings whose issuer matches a constituent by symbol, else by numeric CIK.
 
-    The reference expresses this as one OR join, which Spark could only run as a
-    nested loop; two left equi-joins against lookups made unique per key give the
-    same answer with hash joins. The lookups are bounded by the index size and are
-    broadcast after a row-count check.
+    As one OR join Spark could only run this as a nested loop; two left equi-joins
+    against lookups made unique per key give the same answer with hash joins. Spark
+    broadcasts the lookups if they are below its size threshold.
     """
     by_symbol, by_cik = company_lookups(constituents)
     keyed = fact.withColumn("__sym", upper_trim(F.col("issuertradingsymbol"))).withColumn(
