@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from formledger.llm.piece_transducer import PieceTransducer
+from formledger.llm.piece_transducer import PieceReader, PieceTransducer
 from formledger.llm.tables import release_memory
 
 
@@ -38,10 +38,10 @@ def decode_pieces(spark: SparkSession, ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = PieceTransducer(shared.value)
+        reader = PieceReader(shared.value)
         for lists in batches:
-            yield pa.array([transducer.decode(i.values.to_numpy()) if i.is_valid else "" for i in lists], pa.string())
-        del transducer
+            yield reader.decode(lists)
+        del reader
         release_memory()
 
     return decoded(ids)

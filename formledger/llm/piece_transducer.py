@@ -1,13 +1,16 @@
-"""SentencePiece encoding and decoding as a search for the only open path through a transducer.
+"""SentencePiece encoding and decoding as a shortest path through a weighted transducer.
 
-The transducer reads text (spaces written as a visible mark, one put before
-the text) and writes piece ids. A state is a place in the text with the piece that ended
-there. Its arcs are every piece that the text has at that place, plus a byte fallback for
-characters that no piece has. An arc is open if byte-pair merging, applied to the last piece
-and the new one together, keeps them apart, and closed if merging would join or recut them.
-A sequence in which merging keeps every neighbouring pair apart is exactly what merging the
-whole text gives, so one path is open from end to end, and it is SentencePiece's own result.
-The depth-first search stops there: no costs are added up or compared.
+Three parts are compiled from a model. The normaliser writes spaces as a visible mark and puts
+one before the text. An automaton over all pieces gives, for each place in a text, every piece
+that ends there: these are the arcs of the text composed with the pieces. Characters that no
+piece has go through byte fallback.
+
+Costs are those of the tropical semiring: they add up along a path, and the cheapest path wins.
+- Unigram models: an arc costs the piece's negative log probability.
+- Byte-pair models: an arc depends on the piece before it. It is free if merging, applied to
+  both together, keeps them apart, and infinitely dear if it would join or recut them. A
+  sequence in which merging keeps all neighbours apart is what merging the whole text gives,
+  so the path of finite cost is SentencePiece's own result.
 
 Only models that keep every character are supported (the identity normaliser). Those with a
 character map are refused.
@@ -17,119 +20,169 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Collection
+from math import inf
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
-#: Text units and pairs of pieces that a task remembers; a full cache starts anew.
-CACHED_UNITS, CACHED_PAIRS = 150_000, 200_000
+#: Text units that a task remembers; when full, the cache starts anew.
+CACHED_UNITS = 300_000
 #: The longest unit that it remembers.
 CACHED_LENGTH = 64
 
 _MODEL = sentencepiece_model_pb2.ModelProto
-_PIECE = _MODEL.SentencePiece
+_PIECE, _TRAINER = _MODEL.SentencePiece, sentencepiece_model_pb2.TrainerSpec
+
+
+class _Merges(dict):
+    """For each piece, the merges that build it from characters, in order.
+
+    Each is (rank, first part, last part), with the parts as they are after it; an infinite rank
+    ends the list. Pieces that merging never builds have None."""
+
+    def __init__(self, ranks: dict[str, float]):
+        super().__init__()
+        self._ranks = ranks
+
+    def __missing__(self, piece: str) -> list[tuple[float, str, str]] | None:
+        parts, steps = list(piece), []
+        while len(parts) > 1:
+            rank, k = min((self._ranks.get(a + b, inf), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == inf:
+                self[piece] = None
+                return None
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            steps.append((rank, parts[0], parts[-1]))
+        self[piece] = steps = [*steps, (inf, "", "")]
+        return steps
+
+    def keep_apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are.
+
+        The merges of both run in order of rank, until one across their border comes first."""
+        before, after = self[left], self[right]
+        if not left or after is None:
+            return after is not None
+        i = j = 0
+        last, first = left[-1], right[0]
+        while True:
+            across, a, b = self._ranks.get(last + first, inf), before[i][0], after[j][0]
+            if across < a and across <= b:  # of equal merges the leftmost comes first
+                return False
+            if a == b == inf:
+                return True
+            if a <= b:
+                last = before[i][2]
+                i += 1
+            else:
+                first = after[j][1]
+                j += 1
 
 
-class _Arcs(dict):
-    """For each beginning of a piece, the pieces that it begins with, longest first; then
-    byte fallback, as an empty piece, if its first character is no piece."""
+class _ArcsAfter(dict):
+    """The cost of each piece after ``left``: nothing if merging keeps the two apart, else infinite."""
 
-    def __init__(self, pieces: dict[str, int]):
+    def __init__(self, left: str, merges: _Merges):
         super().__init__()
-        self._pieces = pieces
+        self._left, self._merges = left, merges
 
-    def __missing__(self, start: str) -> list[str]:
-        found = [start[:n] for n in range(len(start), 0, -1) if start[:n] in self._pieces]
-        self[start] = found if start[:1] in self._pieces else [*found, ""]
-        return self[start]
+    def __missing__(self, piece: str) -> float:
+        self[piece] = cost = 0.0 if self._merges.keep_apart(self._left, piece) else inf
+        return cost
 
 
-class _Apart(dict):
-    """Whether the arc for a piece after another is open."""
+class _MergeCosts(dict):
+    """For each piece, the costs of the pieces after it, in a byte-pair model."""
 
     def __init__(self, scores: dict[str, float]):
         super().__init__()
-        self._scores = scores
+        self._merges = _Merges({piece: -score for piece, score in scores.items()})
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text by byte-pair merging: best score first, then leftmost."""
-        parts = list(text)
-        while True:
-            joins = [(-self._scores[j], k) for k, j in enumerate(map("".join, zip(parts, parts[1:]))) if j in self._scores]
-            if not joins:
-                return parts
-            _, k = min(joins)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+    def __missing__(self, left: str) -> _ArcsAfter:
+        self[left] = arcs = _ArcsAfter(left, self._merges)
+        return arcs
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= CACHED_PAIRS:
-            self.clear()
-        # Nothing merges with bytes.
-        self[pair] = known = not pair[1] or self._merged("".join(pair)) == [p for p in pair if p]
-        return known
+
+class _UnigramCosts(dict):
+    """For each piece, the costs of the pieces after it, in a unigram model: always the same."""
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__()
+        self._same = {piece: -score for piece, score in scores.items()}
+
+    def __missing__(self, left: str) -> dict[str, float]:
+        return self._same
+
+
+_COSTS = {_TRAINER.BPE: _MergeCosts, _TRAINER.UNIGRAM: _UnigramCosts}
+
+
+def _alphabets(pieces: Collection[str]) -> list[str]:
+    """The characters of all pieces but the mark, parted so that no piece has characters of two parts."""
+    parts = {c: {c} for c in set("".join(pieces)) - {MARK}}
+    for left, right in set().union(*(zip(p, p[1:]) for p in pieces)):
+        if MARK not in (left, right) and parts[left] is not parts[right]:
+            parts[left] |= parts[right]
+            parts.update(dict.fromkeys(parts[right], parts[left]))
+    return ["".join(sorted(part)) for c, part in sorted(parts.items()) if c == min(part)]
 
 
 class PieceTransducer(dict):
     """Ids, as 32-bit integers, of each unit of text seen so far.
 
-    A unit is a word with the spaces before it, or a line break: no piece reaches across
-    the edge of a unit, so a text's path is that of its units in order."""
+    A unit is a run of characters that pieces combine, such as letters or signs, with the spaces
+    before it. No piece reaches across the edge of a unit, so a text's path is that of its units in
+    order. A character that no piece has is a unit of its own."""
 
     def __init__(self, model: bytes):
         super().__init__()
         spec = _MODEL.FromString(model)
         rules = spec.normalizer_spec
-        if spec.trainer_spec.model_type != spec.trainer_spec.BPE or not spec.trainer_spec.byte_fallback:
-            raise ValueError("only byte-pair models with byte fallback are supported")
+        if spec.trainer_spec.model_type not in _COSTS or not spec.trainer_spec.byte_fallback:
+            raise ValueError("only byte-pair and unigram models with byte fallback are supported")
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
             raise ValueError("only models that keep every character are supported")
         self._prefix = MARK if rules.add_dummy_prefix else ""
-        self._pieces = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == _PIECE.NORMAL}
-        if any(MARK in p.lstrip(MARK) or "\n" in p for p in self._pieces):
-            raise ValueError("only models whose pieces stay inside a word are supported")
-        self._arcs = _Arcs(self._pieces)
-        self._apart = _Apart({p.piece: p.score for p in spec.pieces if p.type == _PIECE.NORMAL})
+        normal = [(i, p.piece, p.score) for i, p in enumerate(spec.pieces) if p.type == _PIECE.NORMAL]
+        self._pieces = {piece: i for i, piece, _ in normal}
+        if any(MARK in p.lstrip(MARK) for p in self._pieces) or not set("".join(self._pieces)) <= self._pieces.keys():
+            raise ValueError("only models whose pieces stay inside a word, and that have each character as a piece, are supported")
+        self._costs = _COSTS[spec.trainer_spec.model_type]({piece: score for _, piece, score in normal})
         self._bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == _PIECE.BYTE}
-        self._longest = max(map(len, self._pieces))
-        self._trie = ahocorasick.Automaton()
+        self._arcs = ahocorasick.Automaton()
         for piece in self._pieces:
-            self._trie.add_word(piece, None)
-        self._units = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
-        written = {i: p.encode().replace(MARK.encode(), b" ") for p, i in self._pieces.items()}
-        written |= {i: bytes([b]) for b, i in self._bytes.items()}
-        self._written = [written.get(i, b"") for i in range(len(spec.pieces))]
+            self._arcs.add_word(piece, (len(piece), piece))
+        self._arcs.make_automaton()
+        alphabets = _alphabets(self._pieces)
+        runs = [f"[{re.escape(a)}]+" for a in sorted(alphabets, key=len, reverse=True) if len(a) > 1]
+        runs += [f"[{re.escape(''.join(a for a in alphabets if len(a) == 1))}]"] * (len(runs) < len(alphabets))
+        self._units = re.compile(f"{MARK}*(?:{'|'.join(runs)})|{MARK}+|.", re.DOTALL)
 
     def __missing__(self, unit: str) -> bytes:
-        """The open path through one unit.
-
-        Merging a text has one result, so only one open path leads to each place.
-        The search follows the longest arc first, returns from places that lead nowhere and
-        doesn't enter them again. Byte fallback is needed only where no piece fits."""
-        apart, arcs, longest, begun = self._apart, self._arcs, self._longest, self._trie.longest_prefix
-        path, closed, at = [""], set(), 0
-        ahead = unit[:longest]
-        open_arcs = [iter(arcs[ahead[: begun(ahead)]])]
-        while at < len(unit):
-            for piece in open_arcs[-1]:
-                end = at + (len(piece) or 1)
-                if end not in closed and apart[path[-1], piece]:
-                    path.append(piece)
-                    at = end
-                    ahead = unit[at : at + longest]
-                    open_arcs.append(iter(arcs[ahead[: begun(ahead)]]))
-                    break
-            else:
-                closed.add(at)
-                open_arcs.pop()
-                at -= len(path.pop()) or 1
+        """The cheapest path through one unit.
+
+        Arcs come in the order of the places where they end, so each place's cost is final
+        before an arc leaves it. No arc lowers a cost, so one from a dearer place is passed over."""
+        costs, path = [0.0, *[inf] * len(unit)], [""] * (len(unit) + 1)
+        for end, (length, piece) in self._arcs.iter(unit):
+            end += 1
+            cost = costs[end - length]
+            if cost < costs[end]:
+                cost += self._costs[path[end - length]][piece]
+                if cost < costs[end]:
+                    costs[end], path[end] = cost, piece
         ids: list[int] = []
-        at = 0
-        for piece in path[1:]:
-            ids += [self._pieces[piece]] if piece else [self._bytes[b] for b in unit[at].encode()]
-            at += len(piece) or 1
-        code = array("i", ids).tobytes()
+        at = len(unit)
+        if costs[at] == inf:  # a character that no piece has
+            ids, at = [self._bytes[b] for b in reversed(unit.encode())], 0
+        while at:
+            ids.append(self._pieces[path[at]])
+            at -= len(path[at])
+        code = array("i", reversed(ids)).tobytes()
         if len(unit) <= CACHED_LENGTH:
             if len(self) >= CACHED_UNITS:
                 self.clear()
@@ -143,9 +196,39 @@ class PieceTransducer(dict):
         units = self._units.findall(self._prefix + text.replace(" ", MARK))
         return np.frombuffer(b"".join(map(self.__getitem__, units)), dtype=np.int32)
 
-    def decode(self, ids: list[int] | np.ndarray) -> str:
-        """The text that ids stand for. The mark reads back as a space; bytes that aren't
-        valid UTF-8 read back as replacement characters."""
-        written = self._written
-        data = b"".join([written[i] for i in (ids.tolist() if isinstance(ids, np.ndarray) else ids)])
-        return data[1 if self._prefix and data[:1] == b" " else 0 :].decode("utf-8", "replace")
+
+def _written(piece: _PIECE) -> bytes:
+    """What a piece stands for in a text; control pieces stand for nothing."""
+    if piece.type == _PIECE.BYTE:
+        return bytes([int(piece.piece[3:5], 16)])
+    return piece.piece.replace(MARK, " ").encode() if piece.type == _PIECE.NORMAL else b""
+
+
+class PieceReader:
+    """The transducer read backwards: from ids to text."""
+
+    def __init__(self, model: bytes):
+        spec = _MODEL.FromString(model)
+        written = [_written(p) for p in spec.pieces]
+        first = [w.removeprefix(b" ") for w in written] if spec.normalizer_spec.add_dummy_prefix else written
+        # The second half has each piece as it reads at the start of a text.
+        self._written = pa.array([*written, *first], pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text that each list of ids stands for; null and empty lists have an empty text.
+
+        The mark reads back as a space; bytes that aren't valid UTF-8 read back as replacement
+        characters."""
+        ends = lists.offsets.to_numpy()
+        ids = lists.values.to_numpy()[ends[0] : ends[-1]].copy()
+        ends = ends - ends[0]
+        ids[ends[:-1][np.diff(ends) > 0]] += len(self._written) // 2
+        pieces = self._written.take(pa.array(ids))
+        if not len(ids):
+            return pa.array([""] * len(lists), pa.string())
+        edges = np.frombuffer(pieces.buffers()[1], np.int32)[: len(ids) + 1][ends]
+        texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges), pieces.buffers()[2]])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
