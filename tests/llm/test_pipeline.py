@@ -1,8 +1,10 @@
 """The corpus pipeline on small made-up documents, stage by stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from formledger.llm.tables import stored
-from tests.llm.rows import documents
+from tests.llm.rows import documents, odd_texts
 
 
 def test_stages_keep_the_columns_and_drop_what_they_should(spark, tmp_path):
@@ -22,6 +24,23 @@ def test_stages_keep_the_columns_and_drop_what_they_should(spark, tmp_path):
     assert result.count() == 60 and result.where("size(ids) = 0").count() == 0
 
 
+def test_repeated_rows_odd_texts_and_clashing_columns(spark, tmp_path):
+    clean = [(i, f"Boat {i} passes the old mill number {i * 7} and child {i * 13} counts {i * 3} grey herons there.") for i in range(40)]
+    odd = [(100 + i, t) for i, t in enumerate(odd_texts())]
+    docs = documents(spark, [*clean, *clean[:3], clean[0], (5, "The second text of this document tells of bridges, towns and wooden boats."), *odd])
+    docs = docs.select("*", *(F.lit("other").alias(c) for c in ("lang", "text_hash", "group_id", "kept", "count", "found", "n_hit")))
+    spark.createDataFrame([(1, "ten words that no document of this table has in it")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, str(tmp_path)), name)
+        assert docs.columns == columns
+    kept = sorted((r["doc_id"], r["text"]) for r in docs.collect())
+    assert [r for r in kept if r in set(clean)] == clean  # each once
+    assert sum(i == 5 for i, _ in kept) == 2  # another text with the same id is another document
+    assert odd[-1] in kept and not {100, 101, 102, 104} & {i for i, _ in kept}
+
+
 def test_no_documents(spark, tmp_path):
     for name, schema in {"documents": "doc_id long, text string, lang string, source string, n_chars long", "benchmark": "item_id long, text string", "labels": "doc_id long, quality int, toxic int"}.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
