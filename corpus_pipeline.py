@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, base), with ``base`` the folder of the other tables, and
 returns the documents that it keeps with all their columns; the last returns their tokens.
+An empty table stays empty. Repeated rows are treated alike; only the stage for near copies
+makes one of them. Null texts and texts without letters go in the first stage.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop toxic texts, as the table ``labels`` marks them."""
+    """Drop toxic texts, as the table ``labels`` marks them. Null texts are scored as empty ones."""
     model = learn_toxicity(docs, read_table(spark, base, "labels", "doc_id", "toxic"), docs)
     return docs.where(toxicity_score(F.col("text"), model) < TOXIC)
 
@@ -44,6 +46,7 @@ def _without(docs: DataFrame, rows: DataFrame, how: str = "left_anti") -> DataFr
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document, with the smallest id, of each group linked by near copies.
 
+    Rows that repeat both id and text count as one document, as do exact copies.
     Near copies have at least four fifths of their five-word shingles in common. Documents
     without words are all kept: they have nothing to share."""
     found = stored(shingle_components(docs, width=5, percent=80).where("n_shingles > 0"), "near_copies")
@@ -57,7 +60,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts hold nothing and stay."""
     found = find_contamination(docs, read_table(spark, base, "benchmark", "item_id", "text"))
     return _without(docs, found.where("n_hit > 0").select("doc_id", "text_hash").distinct())
 
