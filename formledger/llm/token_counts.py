@@ -1,9 +1,9 @@
 """Token counts of documents, by looking up each word's length in tokens.
 
-Two tiers answer a lookup. A table of at most ``FREQUENT_WORDS`` frequent words is broadcast to
-every task. Other words are encoded and remembered in the Python worker that meets them. The
-frequent words are learned from ``SAMPLED_TEXTS`` texts, however large the corpus is, so no
-words are shuffled but theirs. The table only decides which tier answers, never a count.
+Two tiers answer a lookup. A table of the corpus's most frequent words, at most
+``FREQUENT_WORDS`` of them, is broadcast to every task. Other words are encoded and
+remembered in the Python worker that meets them. The frequent words are counted over all
+texts. The table only decides which tier answers, never a count.
 """
 
 from __future__ import annotations
@@ -16,39 +16,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formledger.llm.tables import map_batches
-from formledger.llm.word_codes import WordCodes, worker_codes
+from formledger.llm.tables import map_batches, stored
+from formledger.llm.word_codes import CACHED_LENGTH, WordCodes, worker_codes
 
 #: Words in the broadcast table (about 2 MB).
 FREQUENT_WORDS = 20_000
-#: Documents whose words are counted to fill it.
-SAMPLED_TEXTS = 2_000
-#: A task counts so many different words before it drops its rarest.
+#: A task hands on its counts when it holds so many different words.
 _COUNTED_WORDS = 400_000
 
 
-def frequent_words(docs: DataFrame, kept: int = FREQUENT_WORDS, texts: int = SAMPLED_TEXTS) -> list[str]:
-    """The most frequent lower-cased words of ``texts`` documents, most frequent first.
+def frequent_words(docs: DataFrame, kept: int = FREQUENT_WORDS) -> list[str]:
+    """The ``kept`` most frequent lower-cased words of all texts, most frequent first, then by name.
 
-    Documents are chosen by a hash of their id and text: the same in every run, and spread over
-    the table. A task that meets very many different words forgets its rarest now and then, so
-    ranks near the end are approximate."""
-    hashed = docs.select("text", F.xxhash64("doc_id", "text").alias("row_hash")).where(F.col("text").isNotNull())
-    sample = hashed.join(F.broadcast(hashed.select("row_hash").orderBy("row_hash").limit(texts)), "row_hash", "left_semi")
+    Words too long to be remembered are left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            found = [(w, n) for w, n in counts.items() if len(w) <= CACHED_LENGTH]
+            return pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], names=["word", "n"])
+
         counts: Counter[str] = Counter()
         for batch in batches:
             texts = [t for t in batch.column(0).to_pylist() if t]
             for start in range(0, len(texts), 500):
                 counts.update(chain.from_iterable(t.lower().split() for t in texts[start : start + 500]))
                 if len(counts) > _COUNTED_WORDS:
-                    counts = Counter(dict(counts.most_common(_COUNTED_WORDS // 4)))
-        top = [(w, n) for w, n in counts.most_common(kept) if len(w) <= 64]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["word", "n"])
-
-    top = sample.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in top.orderBy(F.desc("n"), "word").limit(kept).collect()]
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = stored(words.withColumn("digits", F.length(F.bin("n"))), "token_counts")
+    # Only words with as many binary digits in their count as the last one kept can be among them.
+    least, found = 0, 0
+    for r in words.groupBy("digits").count().orderBy(F.desc("digits")).collect():
+        if found < kept:
+            least, found = r["digits"], found + r["count"]
+    top = words.where(F.col("digits") >= least).orderBy(F.desc("n"), "word").limit(kept)
+    return [r["word"] for r in top.collect()]
 
 
 class _Lengths(dict):

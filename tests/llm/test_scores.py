@@ -74,5 +74,11 @@ def test_attention_scores_are_those_of_a_plain_loop():
 def test_frequent_words_come_from_so_many_documents(spark):
     docs = documents(spark, [(i, f"Common common word{i}") for i in range(50)] + [(None, None), (51, "")])
     assert frequent_words(docs)[0] == "common" and len(frequent_words(docs)) == 51
-    assert len(frequent_words(docs.where(F.col("doc_id") < 50), texts=10)) == 11
+    assert len(frequent_words(docs.where(F.col("doc_id") < 50))) == 51
     assert frequent_words(docs, kept=1) == ["common"]
+
+
+def test_frequent_words_are_counted_over_all_texts(spark):
+    """A word is in the table by its count over the whole corpus, however few texts hold it."""
+    docs = documents(spark, [(i, f"word{i}") for i in range(3000)] + [(3000, "rare " * 9), (3001, "seldom " * 8)])
+    assert frequent_words(docs, kept=3) == ["rare", "seldom", "word0"]
