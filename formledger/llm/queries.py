@@ -27,7 +27,7 @@ from formledger.llm import (
     vectors,
     whitening,
 )
-from formledger.llm.tables import map_batches, read_table, remainder, stored
+from formledger.llm.tables import read_table, remainder, stored
 from formledger.session import work_dir
 
 
@@ -85,15 +85,15 @@ def stored_documents(spark: SparkSession, base: str) -> DataFrame:
     token_store.write_tokens(docs, tokenizer_file("word_bpe_49k.json").decode(), f"{path}/store", end_id=2)
 
     def make():
-        def describe(batch: pa.RecordBatch) -> dict:
-            ids, ends = batch["ids"], batch["ids"].offsets.to_numpy()
+        def describe(docs: dict) -> dict:
+            ids, ends = docs["ids"], docs["ids"].offsets.to_numpy()
             held = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B")
             sums = [zlib.crc32(held[4 * a : 4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            return {"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": np.diff(ends).astype(np.int64), "ids_crc32": pa.array(sums, pa.int64())}
+            return {"doc_id": docs["doc_id"], "start": docs["start"], "n_tokens": np.diff(ends).astype(np.int64), "ids_crc32": pa.array(sums, pa.int64())}
 
         return describe
 
-    return map_batches(token_store.read_documents(spark, f"{path}/store"), "doc_id long, start long, n_tokens long, ids_crc32 long", make)
+    return token_store.map_documents(spark, f"{path}/store", "doc_id long, start long, n_tokens long, ids_crc32 long", make)
 
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:

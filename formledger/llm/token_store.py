@@ -7,7 +7,7 @@ lost executor leaves no half-written shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -75,10 +75,20 @@ def _part_starts(shards: DataFrame) -> dict[int, int]:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, ids) for each stored document; ``start`` counts all tokens before it."""
+    return map_documents(spark, path, "doc_id long, start long, ids array<int>", lambda: lambda docs: docs)
+
+
+def map_documents(spark: SparkSession, path: str, schema: str, make_convert: Callable[[], Callable[[dict], dict]]) -> DataFrame:
+    """Turn the stored documents into other columns in the tasks that read them.
+
+    The ids then needn't leave the task. As in ``map_batches``, ``make_convert`` runs once a task;
+    its function gets the columns of ``read_documents`` by name, for many documents at a time."""
     shards = spark.read.parquet(path)
     starts = _part_starts(shards)
 
     def make():
+        convert = make_convert()
+
         def documents(batch: pa.RecordBatch) -> dict:
             """Whole columns at a time; only shards are visited one by one."""
             lengths = batch["lengths"].flatten().to_numpy()
@@ -87,15 +97,16 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             first = offsets[np.searchsorted(shard, np.arange(len(batch)))]
             before = np.array([starts[part] for part in batch["part"].to_pylist()], dtype=np.int64) + batch["before"].to_numpy()
             ids = [WaveletMatrix.from_bytes(planes.as_buffer()).ids().view(np.int32) for planes in batch["planes"]]
-            return {
+            docs = {
                 "doc_id": batch["doc_ids"].flatten(),
                 "start": (before - first)[shard] + offsets[:-1],
                 "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate([np.empty(0, np.int32), *ids])),
             }
+            return convert(docs)
 
         return documents
 
-    return map_batches(shards.drop("n_tokens"), "doc_id long, start long, ids array<int>", make)
+    return map_batches(shards.drop("n_tokens"), schema, make)
 
 
 def count_token(spark: SparkSession, path: str, token: int) -> int:

@@ -40,7 +40,7 @@ class WaveletMatrix:
             plane = np.packbits(ones, bitorder="little")
             planes.append(plane)
             ranks.append(_running_ones(plane))
-            order = np.concatenate((order[~ones], order[ones]))
+            order = np.concatenate((order.compress(~ones), order.compress(ones)))  # masks as indices take four times as long
         return cls(len(ids), alphabet, planes, ranks)
 
     def to_bytes(self) -> bytes:
@@ -136,9 +136,10 @@ class WaveletMatrix:
         order = np.zeros(self.size, dtype=kind)
         for level in range(len(self._planes) - 1, -1, -1):
             ones = np.unpackbits(self._planes[level], count=self.size, bitorder="little").view(bool)
-            above = np.empty_like(order)
-            above[~ones] = order[: self._zeros[level]]
-            above[ones] = order[self._zeros[level] :] | kind(1 << (len(self._planes) - 1 - level))
+            zeros, above = self._zeros[level], np.empty_like(order)
+            order[zeros:] |= kind(1 << (len(self._planes) - 1 - level))
+            above[np.flatnonzero(~ones)] = order[:zeros]
+            above[np.flatnonzero(ones)] = order[zeros:]
             order = above
         return self._alphabet[order]
 

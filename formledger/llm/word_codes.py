@@ -9,10 +9,11 @@ that isn't in composed form) go through the library as a whole.
 
 from __future__ import annotations
 
+import codecs
 import functools
+import itertools
 import json
 import unicodedata
-from array import array
 
 import numpy as np
 import regex
@@ -29,12 +30,37 @@ _CONTROLS = "\x1c\x1d\x1e\x1f"
 _OLD_SCRIPTS_END = "԰"
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level tokenizers write each byte: printable Latin-1 characters stand for
-    themselves, the others for the characters from 256 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+def _byte_letters() -> str:
+    """How byte-level tokenizers write each of the 256 bytes: printable Latin-1 characters stand
+    for themselves, the others for the characters from 256 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = itertools.count(256)
+    return "".join(chr(b if b in plain else next(others)) for b in range(256))
+
+
+class _Pieces(dict):
+    """Token ids of each pre-token seen so far in words that have several, as bytes of type ``dtype``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        size = max(tokenizer.get_vocab().values(), default=0) + 1
+        self.dtype = np.dtype("u2" if size <= 1 << 16 else "u4")
+        self._tokenize = tokenizer.model.tokenize  # each look at ``model`` would make a new object
+        self._codes = [i.tobytes() for i in np.arange(size, dtype=self.dtype)]
+        self._letters = _byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        code = self.encode(piece)
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[piece] = code
+        return code
+
+    def encode(self, piece: str) -> bytes:
+        """The ids of a pre-token, which isn't remembered."""
+        text = piece if piece.isascii() and piece.isprintable() else codecs.charmap_decode(piece.encode(), "strict", self._letters)[0]
+        return b"".join([self._codes[t.id] for t in self._tokenize(text)])
 
 
 class WordCodes(dict):
@@ -43,40 +69,27 @@ class WordCodes(dict):
     def __init__(self, model: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
-        self.dtype = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
+        self._pieces = _Pieces(self.tokenizer)
+        self.dtype = self._pieces.dtype
         spec = json.loads(model)
         self._special = [t["content"] for t in spec.get("added_tokens", [])]
         self._pattern = _word_pattern(spec)
-        self._letters = _byte_letters()
-        self._pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if not word.isascii() and max(word) >= _OLD_SCRIPTS_END:
             code = self._whole(word)
         elif word.isalpha():
-            return self._piece(word, self)
+            code = self._pieces.encode(word)
         elif word[-1] in ".," and word[:-1].isalpha():
-            code = self._piece(word[:-1], self) + self._piece(word[-1], self)
+            code = self[word[:-1]] + self._pieces[word[-1]]
         else:
-            code = b"".join([self._piece(p, self._pieces) for p in self._pattern.findall(word)])
+            code = b"".join([self._pieces[p] for p in self._pattern.findall(word)])
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = code
         return code
 
-    def _piece(self, piece: str, known: dict[str, bytes]) -> bytes:
-        """The ids of a pre-token, which ``known`` remembers."""
-        code = known.get(piece)
-        if code is None:
-            text = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self._letters)
-            code = array(self.dtype.char, [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
-            if len(piece) <= CACHED_LENGTH:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                known[piece] = code
-        return code
-
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 

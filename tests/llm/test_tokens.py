@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from formledger.llm.piece_encoding import decode_pieces, encode_pieces
 from formledger.llm.piece_transducer import PieceTransducer
 from formledger.llm.token_counts import count_tokens
-from formledger.llm.token_store import count_token, find_token, read_documents, write_tokens
+from formledger.llm.token_store import count_token, find_token, map_documents, read_documents, write_tokens
 from formledger.llm.wavelet import WaveletMatrix
 from tests.llm.rows import documents, no_documents, odd_texts, sentence
 
@@ -76,6 +77,34 @@ def test_wavelet_matrix(size):
         assert found.count(token, size // 3, size) == (ids[size // 3 :] == token).sum()
 
 
+def test_planes_cost_a_few_passes_over_the_ids():
+    """A pass is one split of all ids by a bit, with masks as indices; there are twelve planes."""
+    ids = np.random.default_rng(5).integers(0, 1 << 12, 1 << 19).astype(np.uint16)
+    odd = (ids & 1) != 0
+    matrix = WaveletMatrix.build(ids)
+
+    def seconds(job) -> float:
+        spans = []
+        for _ in range(9):
+            start = time.process_time()
+            job()
+            spans.append(time.process_time() - start)
+        return min(spans)
+
+    one_pass = seconds(lambda: np.concatenate((ids[~odd], ids[odd])))
+    assert seconds(lambda: WaveletMatrix.build(ids)) < 7 * one_pass
+    assert seconds(matrix.ids) < 7 * one_pass
+
+
+def test_documents_are_mapped_where_they_are_read(spark, model, tmp_path):
+    rows = list(enumerate(texts()))
+    write_tokens(documents(spark, rows), model, str(tmp_path / "store"), end_id=2)
+    found = map_documents(
+        spark, str(tmp_path / "store"), "doc_id long, n long", lambda: lambda docs: {"doc_id": docs["doc_id"], "n": np.diff(docs["ids"].offsets.to_numpy()).astype(np.int64)}
+    )
+    assert sorted(map(tuple, found.collect())) == sorted((r["doc_id"], len(r["ids"])) for r in read_documents(spark, str(tmp_path / "store")).collect())
+
+
 def test_pieces_are_the_library_s_and_read_back(spark, pieces):
     rows = list(enumerate(texts()))
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces)
