@@ -4,9 +4,9 @@ Documents with equal shingle sets are one class, and one document speaks for eac
 Classes that share a signature (see ``signatures``) are candidates. In each group that
 shares one, the classes are first compared with one of them; those that this doesn't join
 are compared with each other by sketches, in blocks, and pairs that the sketches can't rule
-out are compared exactly: first only as many as could join the group, then all that are
-still apart. So no connection between different sets is lost, while a group of very many
-near copies never turns into all of its pairs.
+out are compared exactly: first only as many as could join the group, then, in groups that
+have more, all that are still apart. So no connection between different sets is lost, while
+a group of very many near copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,10 +88,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int,
 
 
 def _remaining_pairs(shared: DataFrame, joined: DataFrame, classes: DataFrame, percent: int, joining: bool) -> DataFrame:
-    """Pairs that share a signature, aren't in one component yet, and might be linked.
+    """(a, b, unfinished): pairs that share a signature, aren't in one component yet, and might be linked.
 
     With ``joining``, only those that would join components if all of them were links: fewer than
-    a group has members. ``shared`` has (signature, first, set_id), ``joined`` has (node, component)."""
+    a group has members. Where that leaves pairs out, a row without a pair has the group's signature
+    in ``unfinished``. ``shared`` has (signature, first, set_id), ``joined`` has (node, component)."""
     labels = shared.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     groups = labels.groupBy("signature").agg(
         F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
@@ -103,23 +105,33 @@ def _remaining_pairs(shared: DataFrame, joined: DataFrame, classes: DataFrame, p
     rows = rows.select("signature", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "set_id", "first", "component", "n", "sketch")
 
     def compare(table: pa.Table) -> pa.Table:
-        own, ids, component, n = (table[c].to_numpy().copy() for c in ("own", "set_id", "component", "n"))
+        x, y, first, signature = (table[c][0].as_py() for c in ("x", "y", "first", "signature"))
+        table = table.filter(pc.not_equal(table["set_id"], first))
+        own, ids, component, n = (table[c].to_numpy() for c in ("own", "set_id", "component", "n"))
         sketches = [np.frombuffer(s, np.uint8) for s in table["sketch"].to_pylist()]
-        size = min(map(len, sketches))
-        bits = np.stack([fold(s, size) for s in sketches]).view(np.uint64)
-        x, y = table["x"][0].as_py(), table["y"][0].as_py()
-        found = []
-        for i in np.flatnonzero((own == x) & (ids != table["first"][0].as_py())):
-            differ = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
-            fits = (own == y) & (component != component[i]) & (differ <= most_apart(n + n[i], percent)) & (ids != table["first"][0].as_py())
-            if joining:
-                fits = np.flatnonzero(fits)[np.unique(component[fits], return_index=True)[1]]
-                component[np.isin(component, component[fits])] = component[i]
+        size = min(map(len, sketches), default=8)
+        bits = np.array([fold(s, size) for s in sketches], np.uint8).reshape(-1, size).view(np.uint64)
+        others = np.flatnonzero(own == y)
+        other_bits, other_n, other_component = bits[others], n[others], component[others]
+        found, merged, unfinished = [], component.copy(), False
+        for k, i in enumerate(np.flatnonzero(own == x)):
+            start = k + 1 if x == y else 0  # each pair once
+            differ = np.bitwise_count(other_bits[start:] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            fits = others[start:][(differ <= most_apart(other_n[start:] + n[i], percent)) & (other_component[start:] != component[i])]
+            if joining and len(fits):
+                apart = fits[merged[fits] != merged[i]]
+                apart = apart[np.unique(merged[apart], return_index=True)[1]]
+                merged[np.isin(merged, merged[apart])] = merged[i]
+                unfinished |= len(apart) < len(fits)
+                fits = apart
             found.append(np.stack((np.minimum(ids[fits], ids[i]), np.maximum(ids[fits], ids[i])), axis=1))
-        pairs = np.unique(np.concatenate([np.empty((0, 2), np.int64), *found]), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
+        left = [signature] if unfinished else []
+        none = pa.nulls(len(left), pa.int64())
+        columns = [pa.chunked_array([pairs[:, 0], none]), pa.chunked_array([pairs[:, 1], none]), pa.chunked_array([pa.nulls(len(pairs), pa.int64()), pa.array(left, pa.int64())])]
+        return pa.table(columns, names=["a", "b", "unfinished"])
 
-    return rows.groupBy("signature", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+    return rows.groupBy("signature", "x", "y").applyInArrow(compare, "a long, b long, unfinished long").distinct()
 
 
 def shingle_components(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -163,10 +175,11 @@ def shingle_components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     stars = stored(stars.join(of_a, "a").join(of_b, "b").where(_can_link(F.col("about_a"), F.col("about_b"), percent)).select("a", "b"), "jaccard")
     links = stored(_verified(stars, docs, classes, width, percent), "jaccard")
     joined = connected_components(links)
-    # First the pairs that would join components, then all those that are still apart.
+    # First the pairs that would join components, then, where that left some out, all those that are still apart.
     for joining in (True, False):
         rest = stored(_remaining_pairs(shared, joined, classes, percent, joining), "jaccard")
-        more = stored(_verified(rest, docs, classes, width, percent), "jaccard")
+        more = stored(_verified(rest.where("a is not null").select("a", "b"), docs, classes, width, percent), "jaccard")
+        shared = shared.join(rest.where("unfinished is not null").select(F.col("unfinished").alias("signature")), "signature", "left_semi")
         if not more.isEmpty():
             links = links.unionByName(more)
             joined = connected_components(links)

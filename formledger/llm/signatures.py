@@ -58,7 +58,7 @@ def set_sketch(elements: np.ndarray, percent: int) -> bytes:
     """Whether the set has an odd number of elements in each of many parts, a bit for each part."""
     ends = band_ends(percent)
     apart = most_apart(2 * int(ends[np.searchsorted(ends, max(1, len(elements)))]), percent)
-    parts = 1 << max(6, (8 * apart).bit_length())
+    parts = 1 << max(6, (4 * apart).bit_length())
     odd = np.bincount((elements >> np.uint64(20) & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 

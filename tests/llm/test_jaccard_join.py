@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from formledger.llm import jaccard_join
 from formledger.llm.jaccard_join import shingle_components
 from tests.llm.rows import documents, no_documents, odd_texts, sentence
 
@@ -67,6 +68,21 @@ def test_a_large_group_of_near_copies_stays_one_component(spark):
     assert found == {i: 5 if i == 5 else 10 for i, _ in rows}
 
 
+def test_groups_without_pairs_left_out_are_compared_once(spark, monkeypatch):
+    compared, pairs = [], jaccard_join._remaining_pairs
+
+    def counted(shared, *others):
+        compared.append(shared.count())
+        return pairs(shared, *others)
+
+    monkeypatch.setattr(jaccard_join, "_remaining_pairs", counted)
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 80)) for i in range(40)]
+    found = shingle_components(documents(spark, rows), 5, 80).select("doc_id", "component_id")
+    assert sorted(map(tuple, found.collect())) == [(i, i) for i in range(40)]
+    assert compared[0] > 0 and compared[1] == 0
+
+
 def test_no_documents(spark):
     assert shingle_components(no_documents(spark), 3, 90).count() == 0
 
