@@ -3,10 +3,11 @@
 Documents with equal shingle sets are one class, and one document speaks for each class.
 Classes that share a signature (see ``signatures``) are candidates. In each group that
 shares one, the classes are first compared with one of them; those that this doesn't join
-are compared with each other by sketches, in blocks, and pairs that the sketches can't rule
-out are compared exactly: first only as many as could join the group, then, in groups that
-have more, all that are still apart. So no connection between different sets is lost, while
-a group of very many near copies never turns into all of its pairs.
+are compared with each other by sketches, in blocks, and of the pairs that the sketches
+can't rule out, only as many as could join the group are compared exactly. Where that leaves
+pairs out, the sets themselves are brought together and compared in place, and only links
+that join components come out. So no connection between different sets is lost, while a
+group of very many near copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from formledger.llm.words import blocks, mix, shingle_sets
 
 #: Classes of one signature that are compared with each other at a time.
 _BLOCK = 2048
+#: Elements of sets that are compared exactly with as many others at a time (1 MB).
+_ELEMENTS = 1 << 17
 
 
 def _sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -66,9 +69,8 @@ def _can_link(a: Column, b: Column, percent: int) -> Column:
     return can(a["n"] + b["n"], a["sketch"], b["sketch"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that are linked, by their exact sets."""
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes.select("set_id", "doc_id"), "set_id"), "jaccard")
+def _elements(needed: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(set_id, elements) of the classes ``needed`` (set_id, doc_id)."""
 
     def make():
         def elements(batch: pa.RecordBatch) -> dict:
@@ -80,20 +82,46 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int,
         return elements
 
     found = map_batches(_of_speakers(docs, needed), "set_id long, elements array<long>", make)
-    found = stored(found.join(needed.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "jaccard")
+    return stored(found.join(needed.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "jaccard")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes that are linked, by their exact sets."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes.select("set_id", "doc_id"), "set_id"), "jaccard")
+    found = _elements(needed, docs, width)
     of_a, of_b = (found.select(F.col("set_id").alias(c), F.col("elements").alias(f"of_{c}")) for c in ("a", "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
     return pairs.join(of_a, "a").join(of_b, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
-def _remaining_pairs(shared: DataFrame, joined: DataFrame, classes: DataFrame, percent: int, joining: bool) -> DataFrame:
+def _labelled(nodes: DataFrame, joined: DataFrame, name: str, label: str) -> DataFrame:
+    """``nodes`` with the component of the class in column ``name`` as ``label``; a class without links is its own."""
+    found = nodes.join(joined.select(F.col("node").alias(name), F.col("component").alias(label)), name, "left")
+    return found.withColumn(label, F.coalesce(label, name))
+
+
+def _one_of_each(rows: np.ndarray, merged: np.ndarray, i: int) -> np.ndarray:
+    """One of ``rows`` for each label in ``merged`` other than row ``i``'s; these labels then become row ``i``'s."""
+    apart = rows[merged[rows] != merged[i]]
+    apart = apart[np.unique(merged[apart], return_index=True)[1]]
+    if len(apart):
+        merged[np.isin(merged, merged[apart])] = merged[i]
+    return apart
+
+
+def _ordered(ids: np.ndarray, rows: np.ndarray, i: int) -> np.ndarray:
+    """The pairs of row ``i`` with each of ``rows``, the smaller id first."""
+    return np.stack((np.minimum(ids[rows], ids[i]), np.maximum(ids[rows], ids[i])), axis=1)
+
+
+def _remaining_pairs(shared: DataFrame, joined: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """(a, b, unfinished): pairs that share a signature, aren't in one component yet, and might be linked.
 
-    With ``joining``, only those that would join components if all of them were links: fewer than
-    a group has members. Where that leaves pairs out, a row without a pair has the group's signature
-    in ``unfinished``. ``shared`` has (signature, first, set_id), ``joined`` has (node, component)."""
-    labels = shared.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    Only those that would join components if all of them were links: fewer than a group has
+    members. Where that leaves pairs out, ``unfinished`` is the group's signature, else null.
+    ``shared`` has (signature, first, set_id), ``joined`` has (node, component)."""
+    labels = _labelled(shared, joined, "set_id", "component")
     groups = labels.groupBy("signature").agg(
         F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
     )
@@ -118,22 +146,58 @@ def _remaining_pairs(shared: DataFrame, joined: DataFrame, classes: DataFrame, p
             start = k + 1 if x == y else 0  # each pair once
             differ = np.bitwise_count(other_bits[start:] ^ bits[i]).sum(axis=1, dtype=np.int64)
             fits = others[start:][(differ <= most_apart(other_n[start:] + n[i], percent)) & (other_component[start:] != component[i])]
-            if joining and len(fits):
-                apart = fits[merged[fits] != merged[i]]
-                apart = apart[np.unique(merged[apart], return_index=True)[1]]
-                merged[np.isin(merged, merged[apart])] = merged[i]
-                unfinished |= len(apart) < len(fits)
-                fits = apart
-            found.append(np.stack((np.minimum(ids[fits], ids[i]), np.maximum(ids[fits], ids[i])), axis=1))
+            joins = _one_of_each(fits, merged, i)
+            unfinished |= len(joins) < len(fits)
+            found.append(_ordered(ids, joins, i))
         pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
-        left = [signature] if unfinished else []
-        none = pa.nulls(len(left), pa.int64())
-        columns = [pa.chunked_array([pairs[:, 0], none]), pa.chunked_array([pairs[:, 1], none]), pa.chunked_array([pa.nulls(len(pairs), pa.int64()), pa.array(left, pa.int64())])]
-        return pa.table(columns, names=["a", "b", "unfinished"])
+        left = pa.array([signature if unfinished else None] * len(pairs), pa.int64())
+        return pa.table([pairs[:, 0], pairs[:, 1], left], names=["a", "b", "unfinished"])
 
     return rows.groupBy("signature", "x", "y").applyInArrow(compare, "a long, b long, unfinished long").distinct()
 
 
+def _joining_links(pairs: DataFrame, joined: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b): links that join all components that are linked, among those that ``pairs`` (a, b) connect.
+
+    Components that pairs connect make a cluster. In each cluster, the classes outside its
+    largest component are compared with all others, by their exact sets. Each comparison of a
+    part with a part returns fewer links than it has classes."""
+    ends = _labelled(_labelled(pairs, joined, "a", "of_a"), joined, "b", "of_b")
+    clusters = connected_components(ends.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    clusters = clusters.select(F.col("component").alias("cluster"), F.col("node").alias("component"))
+    members = stored(_labelled(classes.select("set_id", "doc_id", "n"), joined, "set_id", "component").join(clusters, "component"), "jaccard")
+    sizes = members.groupBy("cluster", "component").agg(F.sum("n").alias("n"))
+    sizes = sizes.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("outside"))
+
+    rows = members.select("cluster", "component", "set_id").join(sizes, "cluster").join(_elements(members, docs, width), "set_id")
+    parts = {c: F.ceil(F.col(c) / _ELEMENTS).cast("int") for c in ("all", "outside")}
+    own = {c: F.pmod(F.xxhash64("set_id"), p).cast("int") for c, p in parts.items()}
+    every = {c: F.explode(F.sequence(F.lit(0), p - 1)) for c, p in parts.items()}
+    about = ["set_id", "component", "largest", "elements"]
+    asking = rows.where("component <> largest").select("cluster", own["outside"].alias("x"), every["all"].alias("y"), F.lit(True).alias("asks"), *about)
+    asked = rows.select("cluster", every["outside"].alias("x"), own["all"].alias("y"), F.lit(False).alias("asks"), *about)
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks, ids, component, largest = (table[c].to_numpy() for c in ("asks", "set_id", "component", "largest"))
+        n = pc.list_value_length(table["elements"]).to_numpy().astype(np.int64)
+        different, elements = np.unique(pc.list_flatten(table["elements"]).to_numpy(), return_inverse=True)
+        starts = np.cumsum(n) - n
+        found, merged, others = [], component.copy(), np.flatnonzero(~asks)
+        for i in np.flatnonzero(asks):
+            # Of two classes outside the largest component, only one asks for the other.
+            apart = others[(merged[others] != merged[i]) & ((component[others] == largest[i]) | (ids[others] > ids[i]))]
+            if len(apart):
+                has = np.zeros(len(different), np.int64)
+                has[elements[starts[i] : starts[i] + n[i]]] = 1
+                shared = np.add.reduceat(has[elements], starts)[apart]
+                linked = apart[100 * shared >= percent * (n[apart] + n[i] - shared)]
+                found.append(_ordered(ids, _one_of_each(linked, merged, i), i))
+        links = np.concatenate([np.empty((0, 2), np.int64), *found])
+        return pa.table([links[:, 0], links[:, 1]], names=["a", "b"])
+
+    return asking.unionByName(asked).groupBy("cluster", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+
+
 def shingle_components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, component_id, group_id, text_hash) for each row of ``docs`` (doc_id, text).
 
@@ -175,14 +239,18 @@ def shingle_components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     stars = stored(stars.join(of_a, "a").join(of_b, "b").where(_can_link(F.col("about_a"), F.col("about_b"), percent)).select("a", "b"), "jaccard")
     links = stored(_verified(stars, docs, classes, width, percent), "jaccard")
     joined = connected_components(links)
-    # First the pairs that would join components, then, where that left some out, all those that are still apart.
-    for joining in (True, False):
-        rest = stored(_remaining_pairs(shared, joined, classes, percent, joining), "jaccard")
-        more = stored(_verified(rest.where("a is not null").select("a", "b"), docs, classes, width, percent), "jaccard")
-        shared = shared.join(rest.where("unfinished is not null").select(F.col("unfinished").alias("signature")), "signature", "left_semi")
+    # What the first round joins leaves fewer pairs to the second, and few classes to compare in place.
+    for _ in range(2):
+        rest = stored(_remaining_pairs(shared, joined, classes, percent), "jaccard")
+        more = stored(_verified(rest.select("a", "b").distinct(), docs, classes, width, percent), "jaccard")
+        left_out = rest.where("unfinished is not null")
+        shared = shared.join(left_out.select(F.col("unfinished").alias("signature")), "signature", "left_semi")
         if not more.isEmpty():
             links = links.unionByName(more)
             joined = connected_components(links)
+    if not left_out.isEmpty():
+        links = links.unionByName(stored(_joining_links(left_out.select("a", "b").distinct(), joined, docs, classes, width, percent), "jaccard"))
+        joined = connected_components(links)
 
     # Each class with the smallest document of its component.
     grouped = classes.select("set_id", "doc_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -68,6 +68,29 @@ def test_a_large_group_of_near_copies_stays_one_component(spark):
     assert found == {i: 5 if i == 5 else 10 for i, _ in rows}
 
 
+def test_texts_just_outside_a_large_group_are_not_paired_with_all_of_it(spark, monkeypatch):
+    checked, verified = [], jaccard_join._verified
+
+    def counted(pairs, *others):
+        checked.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    monkeypatch.setattr(jaccard_join, "_ELEMENTS", 20_000)  # so that the group is compared in several parts
+    rng = random.Random(11)
+    first = sentence(rng, 300)
+    texts = [f"{first} end{i}" for i in range(250)]
+    texts += [edited(rng, first, 7) for _ in range(40)]  # too far from nearly all others
+    for _ in range(10):  # linked to the group by one text between
+        between = edited(rng, first, 4)
+        texts += [between, edited(rng, between, 4)]
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    found = shingle_components(documents(spark, rows), 5, 80).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, found.collect())) == expected(rows, 5, 80)
+    assert sum(checked) < 6 * len(rows)
+
+
 def test_groups_without_pairs_left_out_are_compared_once(spark, monkeypatch):
     compared, pairs = [], jaccard_join._remaining_pairs
 
