backfill_mart: remove repeated lines once instead of twice

Symptom: backfill_mart shuffled about ten times as much as it read; whole transaction lines crossed the network twice.
Evidence: Over 0.02 GB it wrote 234 MB and read 274 MB of shuffle data. The load stores distinct lines, and the mart build then shuffled every column of them again to remove repeats.
Fix: The backfill tells the mart build that its lines are distinct, so that only their totals by filing are shuffled and unused columns aren't read. Other callers still remove repeats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 795 s, shuffle 2.16 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3453 -> 2664 s, shuffle 15.01 -> 11.84 GB, spill 2.65 -> 0.00 GB, read 3.87 -> 3.71 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 908 -> 745 s, shuffle 2.15 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -107,16 +107,17 @@ def dim_company(constituents: DataFrame) -> DataFrame:
     )
 
 
-def line_facts(lines: DataFrame) -> DataFrame:
+def line_facts(lines: DataFrame, repeated: bool = True) -> DataFrame:
     """Distinct whole line rows projected to typed per-line measures.
 
     The whole-row ``distinct`` combines copies map-side and shuffles on the whole
     row, so neither a flood of copies nor a filing with very many lines lands in
     one task. The per-filing rollups that follow aggregate partially before their
     own shuffle on the accession, which then carries about one row per filing.
+    Lines known to be distinct already (not ``repeated``) skip that shuffle.
     """
     keyed = lines.withColumn("__acc", strip_ws(F.col("accession_number")))
-    distinct_rows = keyed.distinct()
+    distinct_rows = keyed.distinct() if repeated else keyed
     return distinct_rows.select(
         F.col("__acc").alias("accession_number"),
         upper_trim(F.col("trans_code")).alias("code"),

@@ -34,7 +34,7 @@ def latest_submissions(submissions: DataFrame) -> DataFrame:
     return dedupe_latest(trimmed, ["accession_number"])
 
 
-def filing_fact(submissions: DataFrame, lines: DataFrame, owners: DataFrame) -> DataFrame:
+def filing_fact(submissions: DataFrame, lines: DataFrame, owners: DataFrame, repeated_lines: bool = True) -> DataFrame:
     """Left-join each filing to its line and owner rollups (aggregate first, then join)."""
     subs = latest_submissions(submissions).select(
         "accession_number",
@@ -47,7 +47,7 @@ def filing_fact(submissions: DataFrame, lines: DataFrame, owners: DataFrame) ->
         "issuertradingsymbol",
         "no_securities_owned",
     )
-    fact = subs.join(line_rollup(lines), "accession_number", "left").join(
+    fact = subs.join(line_rollup(lines, repeated_lines), "accession_number", "left").join(
         mart_owner_rollup(owners), "accession_number", "left"
     )
     zero = F.lit(0.0)
@@ -119,9 +119,13 @@ def match_universe(fact: DataFrame, constituents: DataFrame) -> DataFrame:
     return matched.withColumn("trans_year", F.year("trans_date").cast("long"))
 
 
-def build_mart(submissions: DataFrame, owners: DataFrame, lines: DataFrame, constituents: DataFrame) -> DataFrame:
-    """The analyst mart: every filing fact column plus ``symbol_norm``, sector and ``trans_year``."""
-    return match_universe(filing_fact(submissions, lines, owners), constituents)
+def build_mart(
+    submissions: DataFrame, owners: DataFrame, lines: DataFrame, constituents: DataFrame, repeated_lines: bool = True
+) -> DataFrame:
+    """The analyst mart: every filing fact column plus ``symbol_norm``, sector and ``trans_year``.
+
+    Pass ``repeated_lines=False`` for a line table without repeated rows, to save removing them."""
+    return match_universe(filing_fact(submissions, lines, owners, repeated_lines), constituents)
 
 
 def publish_columns(mart: DataFrame) -> DataFrame:

@@ -21,9 +21,11 @@ def _side_sum(is_side: Column, value: Column) -> Column:
     return F.sum(F.when(is_side, value).otherwise(F.lit(0.0)))
 
 
-def line_rollup(lines: DataFrame) -> DataFrame:
-    """One row per accession having any line: open-market totals, trade date, types."""
-    facts = line_facts(lines)
+def line_rollup(lines: DataFrame, repeated: bool = True) -> DataFrame:
+    """One row per accession having any line: open-market totals, trade date, types.
+
+    ``repeated`` says whether a whole row may come more than once; it counts once."""
+    facts = line_facts(lines, repeated)
     ps = F.col("code").isin(OPEN_MARKET_CODES)
     acq = ps & (F.col("flag") == "A")
     disp = ps & (F.col("flag") == "D")

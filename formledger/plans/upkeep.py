@@ -149,12 +149,12 @@ def accession_alignment(spark: SparkSession, base: str) -> DataFrame:
     return upkeep.accession_alignment(raw[catalog.SUBMISSION], raw[catalog.OWNER], raw[catalog.LINE])
 
 
-def write_mart(spark: SparkSession, submissions: DataFrame, owners: DataFrame, line_rows: DataFrame, constituents: DataFrame, target: str) -> DataFrame:
+def write_mart(spark: SparkSession, submissions: DataFrame, owners: DataFrame, line_rows: DataFrame, constituents: DataFrame, target: str, repeated_lines: bool = True) -> DataFrame:
     """Replace the mart at ``target`` (by trade year, sorted by date and symbol) and its owner
     rows, run the mart checks, and return the written mart with all its columns.
 
     A year without filings has no folder left."""
-    mart = build_mart(submissions, owners, line_rows, constituents)
+    mart = build_mart(submissions, owners, line_rows, constituents, repeated_lines)
     shards = max(1, spark.sparkContext.defaultParallelism)
     ordered = mart.repartitionByRange(shards, "trans_date", "symbol_norm")
     written = tables.rewrite_table(ordered, f"{target}/mart", ["trans_year"], ["trans_date", "symbol_norm"])
@@ -232,7 +232,8 @@ def backfill_mart(spark: SparkSession, base: str, target: str | None = None) ->
         kept = dims.dedupe_latest(rows, upkeep.FILING_KEYS[name]) if name == catalog.SUBMISSION else rows.distinct()
         stored[name] = tables.rewrite_table(kept, f"{target}/{name}")
     constituents = catalog.read_table(spark, base, catalog.CONSTITUENT)
-    return write_mart(spark, *(stored[n] for n in catalog.FILING_TABLES), constituents, target).select(*MART_COLUMNS)
+    mart = write_mart(spark, *(stored[n] for n in catalog.FILING_TABLES), constituents, target, repeated_lines=False)
+    return mart.select(*MART_COLUMNS)
 
 
 def read_constituents(spark: SparkSession, base: str) -> DataFrame:

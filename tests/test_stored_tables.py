@@ -117,3 +117,21 @@ def test_a_batch_reads_and_writes_its_own_buckets(spark, folder, tmp_path):
     assert again == {"a1": "2023-02-01", "a2": "2021-05-03"}
     after = set(read_mart(spark, f"{tmp_path}/store").inputFiles())
     assert len(before & after) == len(before) - 1 == len(after) - 1
+
+
+def test_a_backfill_removes_repeated_lines_once(spark, tmp_path, monkeypatch):
+    twice = filing("a1", "AA", "2023-02-01")
+    twice[catalog.LINE] = [*twice[catalog.LINE] * 3, twice[catalog.LINE][0] | {"nonderiv_trans_sk": "2"}]
+    landed = [{"file_name": "in/2022q1_form345.zip", "content": archive(FIRST)}] * 2
+    base = write_folder(spark, str(tmp_path / "raw"), [twice, filing(" a1", "AA", "2023-02-01"), filing(None, "AA", "2023-02-01")], {"AA": "Energy"}, bulk_archive=landed)
+    plans, write = {}, tables.write_table
+
+    def keep_plan(df, path, *rest):
+        plans[path.split("/")[-2]] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *rest)
+
+    monkeypatch.setattr(tables, "write_table", keep_plan)
+    found = upkeep.backfill_mart(spark, base, str(tmp_path / "out"))
+    assert sorted((r.accession_number, r.line_count, r.shares_acquired) for r in found.collect()) == [("a1", 3, 30.0), ("z1", 1, 0.0)]
+    assert "nonderiv_trans_sk" in plans["form_line"]
+    assert "Aggregate [accession_number" in plans["mart"] and not any("Aggregate" in step and "nonderiv_trans_sk" in step for step in plans["mart"].splitlines())
