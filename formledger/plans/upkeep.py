backfill_mart: write the mart without computing it twice

Symptom: backfill_mart read more shuffle data than it wrote, and joined filings, lines and owners twice.
Evidence: The mart was split into date ranges before its write. Spark finds ranges by sampling, which ran the whole join once more: over 0.02 GB a stage read 38 MB of shuffle data only to find the ranges.
Fix: The mart is balanced by trade year instead, which needs no sample. Spark splits large years and merges small ones, so the number of files follows the data. Files are sorted by date and symbol as before, but files of one year may now overlap in dates. build_filing_mart writes its mart in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 795 s, shuffle 2.16 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3453 -> 2664 s, shuffle 15.01 -> 11.84 GB, spill 2.65 -> 0.00 GB, read 3.87 -> 3.71 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 908 -> 745 s, shuffle 2.15 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -155,9 +155,9 @@ def write_mart(spark: SparkSession, submissions: DataFrame, owners: DataFrame, l
 
     A year without filings has no folder left."""
     mart = build_mart(submissions, owners, line_rows, constituents, repeated_lines)
-    shards = max(1, spark.sparkContext.defaultParallelism)
-    ordered = mart.repartitionByRange(shards, "trans_date", "symbol_norm")
-    written = tables.rewrite_table(ordered, f"{target}/mart", ["trans_year"], ["trans_date", "symbol_norm"])
+    # Unlike ranges, which are found by computing the mart once more, this needs no sample. Spark splits large years.
+    by_year = mart.hint("rebalance", "trans_year")
+    written = tables.rewrite_table(by_year, f"{target}/mart", ["trans_year"], ["trans_date", "symbol_norm"])
     mart_owners = tables.rewrite_table(universe_owners(owners, written), f"{target}/mart_owners")
     report = quality.report(
         [

@@ -135,3 +135,26 @@ def test_a_backfill_removes_repeated_lines_once(spark, tmp_path, monkeypatch):
     assert sorted((r.accession_number, r.line_count, r.shares_acquired) for r in found.collect()) == [("a1", 3, 30.0), ("z1", 1, 0.0)]
     assert "nonderiv_trans_sk" in plans["form_line"]
     assert "Aggregate [accession_number" in plans["mart"] and not any("Aggregate" in step and "nonderiv_trans_sk" in step for step in plans["mart"].splitlines())
+
+
+def test_the_mart_is_computed_once_and_large_years_are_split(spark, tmp_path, monkeypatch):
+    held = [filing(f"a{i}", "AA", f"2023-02-{i % 28 + 1:02d}") for i in range(200)] + [filing("b", "AA", None, filing_date=None)]
+    base, plans, write = write_folder(spark, str(tmp_path / "raw"), held, {"AA": "Energy"}), [], tables.write_table
+
+    def keep_plan(df, path, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path, *rest)
+
+    monkeypatch.setattr(tables, "write_table", keep_plan)
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        assert upkeep.build_filing_mart(spark, base, str(tmp_path / "out")).count() == 201
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    assert "RepartitionByExpression" not in plans[0]  # ranges need a sample, and so the whole mart beforehand
+    files = tables.read_stored(spark, f"{tmp_path}/out/mart").inputFiles()
+    assert sum("trans_year=2023" in f for f in files) > 1 and sum("trans_year=__HIVE_DEFAULT_PARTITION__" in f for f in files) == 1
