nearest_vectors: score only rows that can be among the nearest

Symptom: Finding nearest vectors took 865 CPU seconds a GB, most of it in Python.
Evidence: For every query, all rows whose codes lay within the radius were copied, multiplied, summed and sorted, though 20 of them are kept. Counting different bits row by row took as long again.
Fix: A matrix product, with room for its rounding, rules out rows that can't be among the nearest; only the others are scored exactly and sorted. Bits are counted word by word, and the lookup of near substrings grows one bit at a time. Ids, scores and ties stay the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 184 -> 155 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5676 -> 1963 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 173 -> 57 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 186 -> 147 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -28,6 +28,8 @@ LEARNED_VECTORS = 20_000
 LEAST_RADIUS, HELD, PROBES = 60, 0.99, 500
 #: Rows and queries that one task compares at a time.
 ROWS, QUERIES = 16_384, 4_096
+#: Share of the product of two lengths that rounding may add to an inner product, with room to spare.
+ROUNDING = 1e-9
 
 _WORDS = BITS // 64
 _VALUES = np.arange(1 << SUBSTRING, dtype=np.uint8)
@@ -96,30 +98,42 @@ def _lookup(codes: np.ndarray, radius: int) -> np.ndarray:
     for s in range(substrings):
         exact = np.zeros((1 << SUBSTRING, len(codes)), dtype=bool)
         exact[codes[:, s], np.arange(len(codes))] = True
-        exact = np.packbits(exact, axis=1)
-        for value in _VALUES:
-            rows[s, value] = np.bitwise_or.reduce(exact[np.bitwise_count(_VALUES ^ value) <= near], axis=0)
+        rows[s] = np.packbits(exact, axis=1)
+        for _ in range(min(near, SUBSTRING)):  # each time, values take in the rows of those that differ in one bit
+            closer = rows[s].copy()
+            for bit in range(SUBSTRING):
+                rows[s] |= closer[_VALUES ^ (1 << bit)]
     return rows
 
 
+def _apart(words: np.ndarray, at: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """In how many bits the codes ``at`` differ from one. Codes are held by word: the first words of all, then the second."""
+    return sum(np.bitwise_count(word[at] ^ value) for word, value in zip(words, own))
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, coder: Coder, radius: int, k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` nearest rows of a block to each query: query ids, row ids, inner products.
 
     Where fewer than ``k`` codes lie within the radius, it widens to the ``k``-th nearest code."""
     row_codes, query_codes = coder.rows(vectors), coder.queries(queries)
-    lookup, wide = _lookup(row_codes, radius), row_codes.view(np.uint64)
+    lookup, words = _lookup(row_codes, radius), np.ascontiguousarray(row_codes.view(np.uint64).T)
     found = [[], [], []]
     for query_id, query, code in zip(query_ids, queries, query_codes):
         bitmap = np.bitwise_or.reduce(lookup[np.arange(len(code)), code], axis=0)
         at = np.flatnonzero(np.unpackbits(bitmap, count=len(ids)))
         own = code.view(np.uint64)
-        at = at[(np.bitwise_count(wide[at] ^ own).sum(axis=1) <= radius) & (ids[at] != query_id)]
+        at = at[_apart(words, at, own) <= radius]
+        at = at[ids[at] != query_id]
         if len(at) < k:
             at = np.flatnonzero(ids != query_id)
-            apart = np.bitwise_count(wide[at] ^ own).sum(axis=1)
+            apart = _apart(words, at, own)
             if len(at) > k:
                 at = at[apart <= np.partition(apart, k - 1)[k - 1]]
-        score = (vectors[at] * query).sum(axis=1)  # the same for equal vectors, unlike a matrix product
+        if len(at) > k:  # a matrix product is fast and rules out most rows, but may score equal vectors differently
+            rough = (vectors @ query)[at]
+            slack = ROUNDING * coder.longest * np.linalg.norm(query)
+            at = at[rough >= np.partition(rough, len(at) - k)[len(at) - k] - slack]
+        score = (vectors[at] * query).sum(axis=1)
         best = np.lexsort((ids[at], -score))[:k]
         for held, values in zip(found, (np.full(len(best), query_id), ids[at][best], score[best])):
             held.append(values)

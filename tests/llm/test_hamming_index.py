@@ -1,9 +1,12 @@
 """Nearest vectors against the inner products of all pairs."""
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from formledger.llm.hamming_index import nearest
+from formledger.llm.hamming_index import nearest, search_block
 
 SCHEMA = "vec_id long, embedding array<float>, rank string, score string, x string, y string"
 
@@ -54,3 +57,29 @@ def test_few_and_no_vectors(spark):
     assert [tuple(r) for r in nearest(few, F.col("vec_id") % 20 == 0).orderBy("rank").collect()] == [(0, 1, 1, 4.0), (0, 2, 2, 0.0)]
     assert nearest(few.limit(0), F.col("vec_id") % 20 == 0).count() == 0
     assert nearest(few, F.col("vec_id") > 50).count() == 0
+
+
+def test_only_the_best_rows_are_copied_for_their_exact_scores():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(2000, 1000))
+    vectors[300:400] = vectors[300]  # more ties than places
+    vectors[900:960] = -vectors[300]
+    ids, codes = rng.permutation(2000), rng.integers(0, 256, (2000, 16), dtype=np.uint8)
+    asked = np.array([5, 300, 900, 1999])
+    coder = SimpleNamespace(longest=np.linalg.norm(vectors, axis=1).max(), rows=lambda v: codes, queries=lambda v: codes[asked])
+    for radius, k in ((128, 20), (128, 3000), (60, 20), (0, 20)):
+        tracemalloc.start()
+        found = search_block(ids, vectors, ids[asked], vectors[asked], coder, radius, k)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert k > 20 or most < vectors.nbytes / 2
+        for at in asked:
+            apart = np.bitwise_count(codes ^ codes[at]).sum(axis=1, dtype=int)
+            others = np.delete(np.arange(2000), at)
+            within = others[apart[others] <= radius]
+            if len(within) < k:
+                within = others[apart[others] <= np.sort(apart[others])[min(k, 1999) - 1]]
+            score = (vectors[within] * vectors[at]).sum(axis=1)
+            best = np.lexsort((ids[within], -score))[:k]
+            own = found[0] == ids[at]
+            assert found[1][own].tolist() == ids[within][best].tolist() and found[2][own].tolist() == score[best].tolist()
