hard_negatives: bound and score rows without rearranging them

Symptom: Finding hard negatives took 834 CPU seconds a GB, most of it in Python.
Evidence: Two thirds of the search for negatives went into comparing angles row by row, 16 at a time. Most of the rest went into copying the rows that the bounds let through, about nine in ten on the embeddings table.
Fix: Angles to one direction now lie side by side in memory, so all rows are compared with each direction at once. Where many rows are within reach, the block is scored as it lies instead of being copied first. Scores are exact integers in either case, so results stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 223 -> 204 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6562 -> 3246 s, shuffle 5.04 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 178 -> 90 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 200 -> 202 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -64,7 +64,8 @@ class Block:
     def __init__(self, rows: pa.Table):
         order = np.argsort(rows["label"].to_numpy(), kind="stable")
         self.ids, self.labels, self.norms = (rows[name].to_numpy()[order] for name in ("vec_id", "label", "norm"))
-        self.x, self.angles = matrix(rows["x"])[order], matrix(rows["angles"])[order]
+        # Angles are compared direction by direction, so those to one direction lie side by side.
+        self.x, self.angles = matrix(rows["x"])[order], np.asfortranarray(matrix(rows["angles"])[order])
         self.exact = self.x.astype(float) if len(rows) and self.norms.max() ** 2 < _EXACT else self.x
 
     def of_label(self, label: int) -> slice:
@@ -73,14 +74,16 @@ class Block:
     def bounds(self, at: slice, norm: float, angles: np.ndarray) -> Found:
         """The least and the greatest inner product that each row may have with an anchor."""
         apart, together = np.abs(self.angles[at] - angles).max(axis=1), self.angles[at] + angles
-        apart_at_most = np.minimum(together, 2 * np.pi - together).min(axis=1)
+        apart_at_most = np.minimum(together.min(axis=1), 2 * np.pi - together.max(axis=1))
         size = self.norms[at] * norm
         return size * (np.cos(apart_at_most) - SLACK) - SLACK, size * (np.cos(apart) + SLACK) + SLACK
 
     def score(self, at: np.ndarray, anchor: np.ndarray, norm: float) -> np.ndarray:
         """Exact inner products of the rows ``at`` with an anchor."""
         if self.exact.dtype == float and norm**2 < _EXACT:
-            return (self.exact[at] @ anchor.astype(float)).astype(np.int64)
+            anchor = anchor.astype(float)
+            many = len(at) > len(self.exact) // 4  # copying them would take longer than scoring all rows
+            return ((self.exact @ anchor)[at] if many else self.exact[at] @ anchor).astype(np.int64)
         return self.x[at] @ anchor
 
 

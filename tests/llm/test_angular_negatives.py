@@ -1,10 +1,14 @@
 """Hard negatives against the inner products of all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from formledger.llm import angular_negatives as an
+from formledger.llm.vectors import arrays
 
 SCHEMA = "vec_id long, label int, x array<long>, norm string, score string, rank string, positives string"
 
@@ -61,6 +65,28 @@ def test_bounds_hold_every_score():
         assert ((low <= x @ v) & (x @ v <= high)).all()
 
 
+def test_many_rows_are_scored_without_a_copy_of_them():
+    rng = np.random.default_rng(3)
+    x = rng.integers(-50, 50, (2000, 500))
+    x[:, 0] += 300  # all rows lie within reach of each other
+    x[40:90] = x[40]
+    labels = np.where(np.arange(2000) % 10 == 0, 1, 2)
+    norms, angles = an.find_angles(x.astype(float), an.choose_directions(x.astype(float), 4))
+    block = an.Block(pa.table({"vec_id": np.arange(2000), "label": labels, "norm": norms, "x": arrays(x), "angles": arrays(angles)}))
+    for anchor in (0, 40, 41):
+        asked = {"vec_id": anchor, "label": labels[anchor], "norm": norms[anchor], "x": x[anchor], "angles": angles[anchor]}
+        scores = x @ x[anchor]
+        top = int(np.sort(scores)[-2])
+        tracemalloc.start()
+        [(positive, score, found, found_scores)] = an.nearest_unlike(block, asked | {"positives": [{"vec_id": 7, "score": top}]}, 1, 99, 5)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        inside = np.flatnonzero((labels != labels[anchor]) & (100 * scores >= top) & (100 * scores <= 99 * top))
+        best = inside[np.lexsort((inside, -scores[inside]))[:5]]
+        assert (positive, score, found.tolist(), found_scores.tolist()) == (7, top, best.tolist(), scores[best].tolist())
+        assert labels[anchor] == 2 or most < block.exact.nbytes / 4
+
+
 def test_too_few_rows(spark):
     none = table(spark, [])
     assert an.mine_negatives(none, F.col("vec_id") == 0).count() == 0
