nearest_vectors: turn the learned vectors to their directions once

Symptom: The driver spent 102 seconds of Python a GB on finding nearest vectors, much of it on learning codes.
Evidence: Each of the 30 steps that fit a rotation multiplied all learned vectors by the same principal directions again.
Fix: That product is computed once, before the first step. The learned codes are the same to the last bit, so results don't change and the tests of recall and scores cover them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 184 -> 155 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5676 -> 1963 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 173 -> 57 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 186 -> 147 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -67,11 +67,11 @@ def learn_codes(vectors: np.ndarray, longest: float, rounds: int = 30) -> Coder:
     mean = lifted.mean(axis=0)
     centred, size, rng = lifted - mean, lifted.shape[1], np.random.default_rng(11)
     _, directions = np.linalg.eigh(centred.T @ centred)
-    found = []
+    found, projected = [], centred @ directions
     for _ in range(-(-BITS // size)):
         turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
         for _ in range(rounds):
-            left, _, right = np.linalg.svd(np.where(centred @ directions @ turn > 0, 1.0, -1.0).T @ centred @ directions)
+            left, _, right = np.linalg.svd(np.where(projected @ turn > 0, 1.0, -1.0).T @ centred @ directions)
             turn = (left @ right).T
         found.append(directions @ turn)
     return Coder(longest, mean, np.concatenate(found, axis=1)[:, :BITS])
